@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.collections import count_positions, position_block
 from jobtide.operators.dedup import ORDER_IN_RUN, first_arrivals, keep_first, keep_last
-from jobtide.operators.validation import check_records, oversized, oversized_values, valid_records
+from jobtide.operators.validation import check_records, oversized_values, valid_records
 from jobtide.schemas import CONTENT, HIT_KEY, PAGE_KEY, RAW_FIELDS
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
@@ -22,10 +22,10 @@ def overlong_hits(hits: DataFrame) -> DataFrame:
     Such values are rare. They are found first, and only their ids are then checked for an earlier
     copy, so the feed's text is scanned once and never shuffled.
     """
-    values = oversized_values(check_records(hits.withColumn("raw_id", F.col("id"))))
-    suspects = materialize(values.select(*HIT_KEY, "raw_id", "field", "ad_id", "size", "max_size"), "overlong")
-    copies = hits.select(*HIT_KEY, F.col("id").alias("raw_id")).join(suspects, ["run_id", "raw_id"], "left_semi")
-    return suspects.join(keep_first(copies, ["run_id", "raw_id"], ORDER_IN_RUN), HIT_KEY, "left_semi").drop("raw_id")
+    values = oversized_values(check_records(hits))
+    suspects = materialize(values.select(*HIT_KEY, "id", "field", "ad_id", "size", "max_size"), "overlong")
+    copies = hits.select(*HIT_KEY, "id").join(suspects, ["run_id", "id"], "left_semi")
+    return suspects.join(keep_first(copies, ["run_id", "id"], ORDER_IN_RUN), HIT_KEY, "left_semi").drop("id")
 
 
 def funnel(hits: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def funnel(hits: DataFrame) -> DataFrame:
         .groupBy("run_id")
         .agg(F.sum("delivered").alias("delivered"), F.sum("hits").alias("hits"))
     )
-    checked = check_records(hits.withColumn("raw_id", F.col("id")))
-    verdicts = checked.select(*HIT_KEY, "raw_id", "ad_id", "valid", "invalid_date")
-    kept = keep_first(verdicts, ["run_id", "raw_id"], ORDER_IN_RUN, F.bool_or("valid").alias("any_valid"))
+    checked = check_records(hits)
+    verdicts = checked.select(*HIT_KEY, "id", "ad_id", "valid", "invalid_date")
+    kept = keep_first(verdicts, ["run_id", "id"], ORDER_IN_RUN, F.bool_or("valid").alias("any_valid"))
     per_advert = kept.groupBy("run_id", "ad_id").agg(
         F.count("*").alias("unique_postings"),
         F.count_if(~F.col("valid")).alias("invalid_rows"),

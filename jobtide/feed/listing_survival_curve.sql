@@ -4,7 +4,8 @@ WITH listings AS (
     HAVING min(day) > (SELECT min(day) FROM valid_hits)
 ),
 steps AS (
-    SELECT step.query, step.days, count(*) AS at_risk, count(*) FILTER (is_closed AND listings.days = step.days) AS closed
+    SELECT step.query, step.days, count(*) AS at_risk,
+           count(*) FILTER (is_closed AND listings.days = step.days) AS closed
     FROM (SELECT DISTINCT query, days FROM listings) AS step
     JOIN listings ON listings.query = step.query AND listings.days >= step.days
     GROUP BY step.query, step.days

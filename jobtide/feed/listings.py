@@ -92,7 +92,8 @@ def term_overlap(hits: DataFrame) -> DataFrame:
     return (
         pairs.join(shared, ["query_a", "query_b"], "left")
         .fillna(0)
-        .select("query_a", "query_b", "ads_a", "ads_b", "shared", jaccard.alias("jaccard"), "exclusive_a", "exclusive_b")
+        .withColumn("jaccard", jaccard)
+        .select("query_a", "query_b", "ads_a", "ads_b", "shared", "jaccard", "exclusive_a", "exclusive_b")
     )
 
 

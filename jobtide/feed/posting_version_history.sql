@@ -3,7 +3,8 @@ WITH observations AS (
 ),
 stretches AS (
     SELECT *, row_number() OVER (PARTITION BY ad_id ORDER BY run_id)
-            - row_number() OVER (PARTITION BY ad_id, title, company, location, url, posted_at ORDER BY run_id) AS stretch
+            - row_number() OVER (PARTITION BY ad_id, title, company, location, url, posted_at
+                                 ORDER BY run_id) AS stretch
     FROM observations
 ),
 versions AS (

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.fields import parse_ad_id
-from jobtide.functions.text import trimmed
 from jobtide.operators.paging import parse_pages
 from jobtide.operators.validation import is_header, split_records
 from jobtide.sources.tables import read_table
@@ -38,7 +37,7 @@ def reconcile(pages: DataFrame, hits: DataFrame, records: DataFrame, postings: D
 
 
 def _ad_id() -> Column:
-    return parse_ad_id(trimmed("id")).alias("ad_id")
+    return parse_ad_id(F.col("id")).alias("ad_id")
 
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:

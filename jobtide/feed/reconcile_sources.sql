@@ -4,7 +4,8 @@ WITH raw_ids AS (
     UNION ALL SELECT 'staging', id FROM staged_fields
 ),
 named AS (
-    SELECT origin, try_cast(regexp_extract(trim(id, controls), '^[+-]?[0-9]+$') AS BIGINT) AS ad_id FROM raw_ids, patterns
+    SELECT origin, try_cast(regexp_extract(trim(id, controls), '^[+-]?[0-9]+$') AS BIGINT) AS ad_id
+    FROM raw_ids, trim_sets
     UNION ALL SELECT 'table', ad_id FROM job_postings
 ),
 adverts AS (

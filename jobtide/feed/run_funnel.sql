@@ -1,5 +1,6 @@
 WITH delivery AS (
-    SELECT run_id, count(*) AS delivered, count(DISTINCT (query_rank, page, pos)) AS hits FROM search_hits GROUP BY run_id
+    SELECT run_id, count(*) AS delivered, count(DISTINCT (query_rank, page, pos)) AS hits
+    FROM search_hits GROUP BY run_id
 ),
 kept AS (
     SELECT run_id, count(*) AS unique_postings, count(*) FILTER (NOT valid) AS invalid_rows,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?[0-9]+\z"
+_PADDED_INTEGER = r"^[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
 
 # ISO-8601 with a mandatory offset of at most 18 hours. Seconds and their fraction are optional.
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -16,8 +16,8 @@ _CSV_FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 
 def parse_ad_id(text: Column) -> Column:
-    """An optional sign and ASCII digits as a bigint; null for anything else, or out of range."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    """An optional sign and ASCII digits, padded or not, as a bigint; null for anything else or out of range."""
+    return F.when(text.rlike(_PADDED_INTEGER), text.try_cast("bigint"))
 
 
 def written_date(text: Column) -> Column:

@@ -14,7 +14,8 @@ def city_of(location: Column | str) -> Column:
 
 def province_of(location: Column | str) -> Column:
     """The stripped text after the first comma, further commas included; '' without a comma."""
-    return stripped(F.get(F.split(location, ",", 2), 1))
+    comma = F.instr(location, ",")
+    return stripped(F.when(comma > 0, F.substr(location, comma + 1)))
 
 
 def geo_level(

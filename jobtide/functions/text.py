@@ -19,6 +19,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(F.coalesce(text, F.lit("")), F.lit(CONTROLS_AND_SPACE))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether ``trimmed`` would leave nothing, found without the cost of trimming."""
+    return ~F.rlike(F.coalesce(text, F.lit("")), F.lit(r"[^\x00-\x20]"))
+
+
 def stripped(text: Column | str) -> Column:
     """The reports' rule: null becomes '', and Unicode white space goes from both ends."""
     return F.btrim(F.coalesce(text, F.lit("")), F.lit(UNICODE_WHITE_SPACE))

@@ -14,6 +14,7 @@ from jobtide.functions.dates import month_number, month_of, posted_within
 from jobtide.functions.text import blank_to_null
 from jobtide.market.postings import read_cleaned
 from jobtide.operators.cleaning import dated, in_named_city, with_company
+from jobtide.operators.joins import broadcast_if_small
 from jobtide.operators.ranking import top_per_group
 from jobtide.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def monthly_leaders(cleaned: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     standing = F.struct((-F.col("previous_postings")).alias("negated"), "company")
     previous_ranks = (
         before.select("first_day", standing.alias("rival"))
-        .join(leaders.where(F.col("previous_postings").isNotNull()), "first_day")
+        .join(broadcast_if_small(leaders.dropna(subset="previous_postings"), leaders.count()), "first_day")
         .groupBy("first_day", "rank")
         .agg((F.count_if(F.col("rival") < standing) + 1).alias("previous_rank"))
     )

@@ -1,6 +1,6 @@
 WITH cells AS (
     SELECT column_name, raw, trim(raw, spaces) AS value
-    FROM job_postings UNPIVOT INCLUDE NULLS (raw FOR column_name IN (source, title, company, location, url)), patterns
+    FROM job_postings UNPIVOT INCLUDE NULLS (raw FOR column_name IN (source, title, company, location, url)), trim_sets
 )
 SELECT names.column_name, count(cells.column_name) AS total_rows, total_rows - count(raw) AS null_rows,
        count(*) FILTER (value = '') AS blank_rows, count(*) FILTER (value <> '' AND value <> raw) AS padded_rows,

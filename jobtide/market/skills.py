@@ -16,7 +16,7 @@ def monthly_skill_demand(postings: DataFrame, skill_terms: DataFrame) -> DataFra
     titles = dated(postings).select("title", F.trunc("posted_at", "month").alias("first_day"))
     tagged = Vocabulary(skill_terms, "skill").tag(titles, "title", "skills")
     # Every posting also counts under a null skill, which gives the month's total in the same pass.
-    mentions = tagged.select("first_day", F.explode(F.array_append("skills", F.lit(None).cast("string"))).alias("skill"))
+    mentions = tagged.withColumn("skill", F.explode(F.array_append("skills", F.lit(None).cast("string"))))
     counts = mentions.groupBy("first_day", "skill").agg(F.count("*").alias("postings"))
 
     month = Window.partitionBy("first_day")

@@ -55,7 +55,8 @@ def discovery_lag(postings: DataFrame) -> DataFrame:
     loaded = F.to_date("created_at")
     histogram = (
         postings.where(F.col("posted_at").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy(F.trunc(loaded, "month").alias("first_day"), F.datediff(loaded, "posted_at").cast("bigint").alias("lag"))
+        .withColumns({"first_day": F.trunc(loaded, "month"), "lag": F.datediff(loaded, "posted_at").cast("bigint")})
+        .groupBy("first_day", "lag")
         .count()
     )
 

@@ -5,7 +5,8 @@ WITH RECURSIVE spellings AS (
 -- Two keys are one edit apart if a wildcard, put in or over one character of each, makes them equal.
 wildcards AS (
     SELECT company, letters[1:i] || '?' || letters[i + 1 + replaced:] AS pattern
-    FROM (SELECT *, unnest(range(length(letters) + 1)) AS i FROM spellings WHERE length(letters) >= 8), range(2) AS r(replaced)
+    FROM (SELECT *, unnest(range(length(letters) + 1)) AS i FROM spellings WHERE length(letters) >= 8),
+         range(2) AS r(replaced)
     UNION
     SELECT company, letters FROM spellings WHERE letters <> ''
 ),

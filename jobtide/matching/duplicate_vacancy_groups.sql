@@ -1,7 +1,8 @@
 WITH RECURSIVE traits AS (
     SELECT ad_id, posted_at, nullif(split_part(split_part(trim(url, spaces), '?', 1), '#', 1), '') AS landing_page,
-           nullif(lower(title), '') AS title, nullif(lower(company), '') AS company, nullif(lower(location), '') AS location
-    FROM cleaned, patterns
+           nullif(lower(title), '') AS title, nullif(lower(company), '') AS company,
+           nullif(lower(location), '') AS location
+    FROM cleaned, trim_sets
 ),
 links AS (
     SELECT a.ad_id AS one, b.ad_id AS other FROM traits AS a JOIN traits AS b USING (landing_page)

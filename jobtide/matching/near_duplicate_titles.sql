@@ -7,4 +7,5 @@ pairs AS (
            len(list_intersect(a.words, b.words)) AS in_both, len(a.words) + len(b.words) - in_both AS in_either
     FROM titles AS a JOIN titles AS b ON a.company = b.company AND a.title < b.title
 )
-SELECT company, title_a, title_b, in_both / in_either AS similarity FROM pairs WHERE in_both > 0 AND 5 * in_both >= 4 * in_either
+SELECT company, title_a, title_b, in_both / in_either AS similarity
+FROM pairs WHERE in_both > 0 AND 5 * in_both >= 4 * in_either

@@ -62,9 +62,9 @@ def _signatures_as_longer() -> Column:
 
 def _signatures_as_shorter() -> Column:
     size = F.col("size")
-    longest_partner = F.floor(size * 5 / 4)
-    part_counts = F.sequence(_parts_needed(F.greatest(size, F.lit(MAX_SHORT_WORDS + 1))), _parts_needed(longest_partner))
-    for_long_partners = F.flatten(F.transform(part_counts, lambda parts: _part_signatures(parts)))
+    shortest_long_partner, longest_partner = F.greatest(size, F.lit(MAX_SHORT_WORDS + 1)), F.floor(size * 5 / 4)
+    part_counts = F.sequence(_parts_needed(shortest_long_partner), _parts_needed(longest_partner))
+    for_long_partners = F.flatten(F.transform(part_counts, _part_signatures))
     return F.concat(
         *(_subset_signatures(own, own, size.between(9 * own, MAX_SHORT_WORDS)) for own in range(2)),
         F.when(longest_partner > MAX_SHORT_WORDS, for_long_partners).otherwise(F.array()),

@@ -25,9 +25,10 @@ def listing_outcomes(hits: DataFrame, long_days: int = LONG_DAYS) -> DataFrame:
     feed began or that appeared too close to its end.
     """
     sightings = valid_records(hits).select("ad_id", "fetched_at", *HIT_KEY, "query", "title", "posted_at")
-    firsts = keep_first(sightings, ["ad_id"], ["fetched_at", *HIT_KEY], F.max(F.to_date("fetched_at")).alias("last_day"))
+    last_day = F.max(F.to_date("fetched_at")).alias("last_day")
+    firsts = keep_first(sightings, ["ad_id"], ["fetched_at", *HIT_KEY], last_day)
     adverts = materialize(firsts.withColumn("first_day", F.to_date("fetched_at")).drop(*HIT_KEY), "adverts")
-    feed_start, feed_end = (F.lit(day).cast("date") for day in adverts.agg(F.min("first_day"), F.max("last_day")).first())
+    feed_start, feed_end = map(F.lit, adverts.agg(F.min("first_day"), F.max("last_day")).first())
 
     observable = (F.col("first_day") > feed_start) & (F.datediff(feed_end, "first_day") >= long_days)
     return adverts.withColumns(

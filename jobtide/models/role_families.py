@@ -48,7 +48,8 @@ def classify_titles(postings: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _with_features(titles: DataFrame) -> DataFrame:
-    terms = titles.withColumn("words", words("title")).withColumn("terms", F.concat("words", word_pairs(F.col("words"))))
+    split = titles.withColumn("words", words("title"))
+    terms = split.withColumn("terms", F.concat("words", word_pairs(F.col("words"))))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)
 
 

@@ -2,7 +2,7 @@
 
 A role is an occupation and, mostly, a field. English puts the field first (*Data Engineer*) and
 Italian last (*Ingegnere dei Dati*). Two short glossaries thus cover every combination, and skills,
-sectors, contract terms and posting codes fall away because they are in neither.
+sectors, working hours and posting codes fall away because they are in neither.
 """
 
 from collections.abc import Mapping
@@ -110,14 +110,17 @@ def title_dictionary(cleaned: DataFrame) -> DataFrame:
 
 def rank_roles(cleaned: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
     """The commonest standard roles. Titles that name no known role are left out."""
-    counts = title_dictionary(cleaned).groupBy("role").agg(F.sum("postings").alias("count"))
-    return rank_counts(counts.where(F.col("role") != OTHER_ROLE), "role", size)
+    # A filter on the role itself would be pushed to the scan, and be worked out for every posting.
+    recognised = F.sum(F.when(F.col("role") != OTHER_ROLE, F.col("postings")))
+    return rank_counts(title_dictionary(cleaned).groupBy("role").agg(recognised.alias("count")).dropna(), "role", size)
 
 
 def monthly_role_demand(cleaned: DataFrame) -> DataFrame:
     """Per month and standard role: its postings, their split by seniority, and their share of the month."""
     titles = with_standard_title(dated(cleaned).groupBy("month", "title").count())
-    by_level = (F.sum(F.when(F.col("seniority") == level, F.col("count")).otherwise(0)).alias(level) for level in SENIORITIES)
+    by_level = [
+        F.sum(F.when(F.col("seniority") == level, F.col("count")).otherwise(0)).alias(level) for level in SENIORITIES
+    ]
     roles = titles.groupBy("month", "role").agg(F.sum("count").alias("postings"), *by_level)
     return roles.withColumn("share", F.col("postings") / F.sum("postings").over(Window.partitionBy("month")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import folded, word_set
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import cached, materialize
 from jobtide.sources.tables import read_table
 
 FEATURES = 1 << 12
@@ -20,13 +20,17 @@ def cluster_titles(postings: DataFrame, clusters: int = 15, iterations: int = 10
     """
     counts = postings.groupBy(folded("title").alias("title")).agg(F.count("*").alias("postings"))
     titles = materialize(counts.withColumn("words", word_set("title")), "titles").where(F.size("words") > 0)
-    if titles.isEmpty():
-        return titles.select("title", "postings", F.lit(0).cast("bigint").alias("cluster_id"))
-
     present = HashingTF(inputCol="words", outputCol="present", numFeatures=FEATURES, binary=True).transform(titles)
     vectors = Normalizer(inputCol="present", outputCol="features").transform(present)
-    model = KMeans(k=clusters, maxIter=iterations, seed=seed).fit(vectors)
-    return model.transform(vectors).select("title", "postings", F.col("prediction").cast("bigint").alias("cluster_id"))
+
+    with cached(vectors.groupBy("features").count()) as points:
+        # K-means needs at least two clusters, and no more than there are distinct points.
+        k = min(clusters, points.count())
+        if k < 2:
+            assigned = vectors.withColumn("prediction", F.lit(0))
+        else:
+            assigned = KMeans(k=k, maxIter=iterations, seed=seed, weightCol="count").fit(points).transform(vectors)
+    return assigned.select("title", "postings", F.col("prediction").cast("bigint").alias("cluster_id"))
 
 
 def cluster_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:

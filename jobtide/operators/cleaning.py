@@ -24,8 +24,9 @@ def clean_postings(
             "url",
             F.col("posted_at").try_cast("date"),
             F.col("created_at").try_cast("timestamp_ntz"),
+            city_of("location").alias("city"),
+            province_of("location").alias("province"),
         )
-        .withColumns({"city": city_of("location"), "province": province_of("location")})
         .withColumn("geo_level", geo_level(F.col("city"), F.col("province"), country_prefix, province_prefix))
         .withColumn("month", month_of("posted_at"))
     )

@@ -14,12 +14,12 @@ ORDER_IN_RUN = ["query_rank", "page", "pos"]
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key's first row in ``order``, with further ``aggregates`` over all its rows."""
-    return _keep(F.min_by, rows, keys, order, aggregates)
+    return _keep(F.min, rows, keys, order, aggregates)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key's last row in ``order``, with further ``aggregates`` over all its rows."""
-    return _keep(F.max_by, rows, keys, order, aggregates)
+    return _keep(F.max, rows, keys, order, aggregates)
 
 
 def first_arrivals(hits: DataFrame, *aggregates: Column) -> DataFrame:
@@ -31,13 +31,13 @@ def first_arrivals(hits: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def _keep(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     aggregates: Sequence[Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"), *aggregates)
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    chosen = rows.groupBy(*keys).agg(choose(F.struct(*order, *others)).alias("_row"), *aggregates)
     restored = [name if name in keys else f"_row.{name}" for name in rows.columns]
     return chosen.select(*restored, *chosen.columns[len(keys) + 1 :])

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.defaults import MAX_PAGES
+from jobtide.operators.projection import with_computed_once
 from jobtide.schemas import PAGE_KEY, SEARCH_RESULT
 
 # The result type for callers that only count results: the parser then skips all their fields.
@@ -36,7 +37,7 @@ def parse_pages(pages: DataFrame, result_type: str = SEARCH_RESULT, results_key:
     """
     envelope = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "closed": true}'))
     schema = f"bodies array<struct<`{results_key}`: array<{result_type}>>>, closed boolean, malformed string"
-    parsed = pages.withColumn("_parsed", F.when(~http_error(), F.from_json(envelope, schema, _STRICT_JSON)))
+    parsed = with_computed_once(pages, "_parsed", F.when(~http_error(), F.from_json(envelope, schema, _STRICT_JSON)))
 
     body = F.get("_parsed.bodies", 0)
     whole = F.col("_parsed.malformed").isNull() & F.col("_parsed.closed")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import WORD_CHARACTERS
 from jobtide.operators.joins import hot_keys, salted_join
+from jobtide.operators.projection import with_computed_once
 
 MAX_INLINE_TERMS = 256
 
@@ -37,8 +38,7 @@ class Vocabulary:
         pairs = sorted({(row.label, row.marked_term) for row in self._inline})
         marked = F.col("_marked")
         found = F.array(*(F.when(marked.contains(term), label) for label, term in pairs)).cast("array<string>")
-        # The one-row generator keeps the text from being marked again for every term.
-        with_marks = rows.withColumn("_marked", F.explode(F.array(_mark_boundaries(text))))
+        with_marks = with_computed_once(rows, "_marked", _mark_boundaries(text))
         return with_marks.withColumn("_labels", F.array_compact(F.array_distinct(found)))
 
     def _tag_by_join(self, rows: DataFrame, text: str) -> DataFrame:

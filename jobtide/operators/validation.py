@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.fields import csv_fields, csv_value, parse_ad_id, written_date
-from jobtide.functions.text import trimmed
+from jobtide.functions.text import is_blank, trimmed
 from jobtide.operators.joins import without
+from jobtide.operators.projection import with_computed_once
 from jobtide.schemas import RAW_FIELDS, RECORD_KEY
 
 # A file or run is loaded whole or, if any of its valid records does not fit the table, not at all.
@@ -41,32 +42,32 @@ def is_header() -> Column:
 
 def split_records(records: DataFrame) -> DataFrame:
     """Add ``field_count`` and the six raw fields of ``csv_text``, null where empty or missing."""
-    # A one-row generator stops later filters from being rewritten to split the text once per field.
-    split = records.withColumn("_fields", F.explode(F.array(csv_fields("csv_text"))))
+    split = with_computed_once(records, "_fields", csv_fields("csv_text"))
     fields = {name: csv_value("_fields", index) for index, name in enumerate(RAW_FIELDS)}
     return split.withColumns({"field_count": F.size("_fields").cast("bigint"), **fields}).drop("_fields")
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Trim and type the six raw fields, and judge each record.
+    """Type the six raw fields, and say whether each record can be loaded.
 
-    Adds ``ad_id``, ``url`` (in place of ``redirect_url``), ``posted_at`` and three flags. A record
-    is ``valid`` with an integer id, a title, a location and a url. A valid record may still have
-    a ``blank_date`` or an ``invalid_date``; it is then loaded without ``posted_at``.
+    ``title``, ``company`` and ``location`` are trimmed, ``redirect_url`` becomes the trimmed ``url``,
+    and ``id`` and ``created`` give ``ad_id`` and ``posted_at``. A record is ``valid`` with an integer
+    id, a title, a location and a url. A valid record may still have a ``blank_date`` or an
+    ``invalid_date``; it is then loaded without ``posted_at``.
     """
-    typed = (
-        records.withColumns({name: trimmed(name) for name in RAW_FIELDS})
-        .withColumnRenamed("redirect_url", "url")
-        .withColumns({"ad_id": parse_ad_id(F.col("id")), "posted_at": written_date(F.col("created"))})
-    )
-    valid = F.col("ad_id").isNotNull() & ~_any_blank("title", "location", "url")
-    return typed.withColumns(
+    ad_id, posted_at = parse_ad_id(F.col("id")), written_date(trimmed("created"))
+    valid = ad_id.isNotNull() & ~_any_blank("title", "location", "redirect_url")
+    typed = records.withColumns(
         {
+            **{name: trimmed(name) for name in ("title", "company", "location", "redirect_url")},
+            "ad_id": ad_id,
+            "posted_at": posted_at,
             "valid": valid,
-            "blank_date": valid & _any_blank("created"),
-            "invalid_date": valid & ~_any_blank("created") & F.col("posted_at").isNull(),
         }
     )
+    undated = F.col("valid") & F.col("posted_at").isNull()
+    date_flags = {"blank_date": undated & is_blank("created"), "invalid_date": undated & ~is_blank("created")}
+    return typed.withColumnRenamed("redirect_url", "url").withColumns(date_flags)
 
 
 def valid_records(records: DataFrame) -> DataFrame:
@@ -139,4 +140,4 @@ def _count_flags(flags: DataFrame, unit: str) -> DataFrame:
 
 
 def _any_blank(*names: str) -> Column:
-    return reduce(or_, (F.col(name) == "" for name in names))
+    return reduce(or_, map(is_blank, names))

@@ -6,9 +6,13 @@ WITH figures AS (
     FROM cleaned
 ),
 cities AS (
-    SELECT row_number() OVER (ORDER BY count(*) DESC, city) AS rank, city, count(*) AS city_count FROM cleaned GROUP BY city
+    SELECT row_number() OVER (ORDER BY count(*) DESC, city) AS rank, city, count(*) AS city_count
+    FROM cleaned GROUP BY city
 ),
 titles AS (
-    SELECT row_number() OVER (ORDER BY count(*) DESC, title) AS rank, title, count(*) AS title_count FROM cleaned GROUP BY title
+    SELECT row_number() OVER (ORDER BY count(*) DESC, title) AS rank, title, count(*) AS title_count
+    FROM cleaned GROUP BY title
 )
-SELECT * FROM (SELECT unnest(range(1, 11)) AS rank, * FROM figures) LEFT JOIN cities USING (rank) LEFT JOIN titles USING (rank)
+SELECT * FROM (SELECT unnest(range(1, 11)) AS rank, * FROM figures)
+LEFT JOIN cities USING (rank)
+LEFT JOIN titles USING (rank)

@@ -31,7 +31,8 @@ def sound_runs(pages: DataFrame, store: Store, max_pages: int = MAX_PAGES) -> It
     Those are recorded in the store's ``failed_runs``. Every body is parsed only once.
     """
     with cached(reached_pages(pages.drop("country", "landed_at"), max_pages=max_pages)) as reached:
-        failures, failed = store.upsert(FAILED_RUNS, run_failures(reached), ["run_id"])
+        failures = store.replace(FAILED_RUNS, run_failures(reached))
+        failed = failures.count()
         if failed:
             log.warning("%d runs reach a failed page; see %s in %s", failed, FAILED_RUNS, store.root)
         sound = reached.join(broadcast_if_small(failures.select("run_id"), failed), "run_id", "left_anti")

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.dates import month_or_undated
 from jobtide.operators.joins import without
-from jobtide.operators.upsert import TRACKED_POSTINGS, batch_from_hits, changed_postings
+from jobtide.operators.upsert import (
+    TRACKED_COLUMNS,
+    TRACKED_POSTINGS,
+    batch_from_hits,
+    changed_postings,
+    describe_batch,
+    highest_id,
+)
 from jobtide.operators.validation import valid_records
 from jobtide.sources import files
 from jobtide.sources.scratch import cached, materialize, scratch_folder
@@ -37,19 +44,16 @@ def upsert_months(table: Store, batch: DataFrame) -> DataFrame:
     """Apply a batch with one row per advert. Returns ``(ad_id, old_month, month)`` for each changed posting."""
     stored = read_months(table)
     with cached(batch):
-        upserted = changed_postings(stored, batch, batch.count())
-        months = {
-            "month": month_or_undated("posted_at"),
-            "old_month": F.when(F.col("old").isNotNull(), month_or_undated("old.posted_at")),
-        }
-        differing = upserted.where(~F.struct(*stored.columns).eqNullSafe(F.col("old")))
-        changes = materialize(differing.withColumns(months).drop("old"), "changes")
+        adverts, oldest_run = describe_batch(batch)
+        matches = materialize(stored.join(adverts, "ad_id", "left_semi"), "matches")
+        upserted = changed_postings(matches, batch, highest_id(stored), oldest_run)
+        changes = materialize(_differences(matches, upserted), "changes")
 
     named_months = changes.select(F.explode(F.array_compact(F.array("month", "old_month")))).distinct()
     touched = [month for (month,) in named_months.collect()]
     if touched:
         staying = without(read_months(table, touched), changes.select("ad_id"))
-        _replace_months(table, touched, staying.unionByName(changes.select(*stored.columns)))
+        _replace_months(table, touched, staying.unionByName(changes.select(*TRACKED_COLUMNS)))
     return changes.select("ad_id", "old_month", "month")
 
 
@@ -68,6 +72,17 @@ def month_balance(before: DataFrame, changes: DataFrame, after: DataFrame) -> Da
     return reduce(DataFrame.unionByName, labelled).groupBy("month").agg(*counts)
 
 
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``after`` that are new or changed, with their ``month`` and any ``old_month``."""
+    row, old = F.struct(*TRACKED_COLUMNS), F.col("old")
+    months = {
+        "month": month_or_undated("posted_at"),
+        "old_month": F.when(old.isNotNull(), month_or_undated(old["posted_at"])),
+    }
+    paired = after.join(before.select("ad_id", row.alias("old")), "ad_id", "left")
+    return paired.where(~row.eqNullSafe(old)).withColumns(months).drop("old")
+
+
 def _replace_months(table: Store, months: Iterable[str], postings: DataFrame) -> None:
     folder = table.new_folder("months")
     # Rebalancing gathers a small month into one file and spreads a large one over many tasks.

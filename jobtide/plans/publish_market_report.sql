@@ -9,7 +9,8 @@ WITH ranked AS (
     QUALIFY row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, label) <= 15
 ),
 recent AS (
-    SELECT strftime(effective_at, '%Y-%m-%d') AS day, in_focus_region FROM cleaned WHERE effective_at >= '2024-01-01 12:00:00'
+    SELECT strftime(effective_at, '%Y-%m-%d') AS day, in_focus_region
+    FROM cleaned WHERE effective_at >= '2024-01-01 12:00:00'
 )
 SELECT * FROM ranked
 UNION ALL SELECT 'months', month, count(*) FROM cleaned WHERE month IS NOT NULL GROUP BY month

@@ -8,6 +8,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of cached batches by their data, not by the shuffle setting.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A stream plans the same steps for every batch: keep their compiled code, and build them
+    # without recording the Python call site of each column expression.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

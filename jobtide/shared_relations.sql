@@ -1,6 +1,6 @@
 -- The loader's and the reports' rules, restated for DuckDB. Each query's own file continues from here.
 WITH
-patterns AS NOT MATERIALIZED (
+trim_sets AS NOT MATERIALIZED (
     SELECT
         array_to_string(list_transform(range(33), lambda code: chr(code::INT)), '') AS controls,
         array_to_string(list_transform(
@@ -16,7 +16,7 @@ stripped_postings AS (
            trim(coalesce(location, ''), spaces) AS location,
            trim(split_part(coalesce(job_postings.location, ''), ',', 1), spaces) AS city,
            trim(regexp_extract(coalesce(job_postings.location, ''), '(?s),(.*)', 1), spaces) AS province
-    FROM job_postings, patterns
+    FROM job_postings, trim_sets
 ),
 cleaned AS (
     SELECT *,
@@ -29,15 +29,23 @@ cleaned AS (
     FROM stripped_postings
 ),
 
--- The word lists, as whole-word patterns.
-region_patterns AS (
-    SELECT DISTINCT region_name, term, '(?i)(^|[^\pL\pN_])' || regexp_escape(term) || '($|[^\pL\pN_])' AS pattern
-    FROM region_terms WHERE term <> ''
+-- Where a term of either word list stands in a text with no letter, digit or underscore next to it.
+term_matches AS (
+    SELECT DISTINCT word_list, label, text
+    FROM (
+        SELECT *, unnest(range(1, length(text) + 1)) AS i
+        FROM (SELECT 'skills' AS word_list, title AS text FROM job_postings
+              UNION SELECT 'regions', location FROM job_postings
+              UNION SELECT 'regions', trim(location, controls) FROM search_hits, trim_sets)
+        JOIN (SELECT 'skills' AS word_list, skill AS label, term FROM skill_terms
+              UNION SELECT 'regions', region_name, term FROM region_terms) USING (word_list)
+        WHERE term <> '' AND contains(lower(text), lower(term))
+    )
+    WHERE lower(substr(text, i, length(term))) = lower(term)
+      AND NOT regexp_matches(text[i - 1] || text[i + length(term)], '[\pL\pN_]')
 ),
 posting_skills AS (
-    SELECT DISTINCT ad_id, posted_at, skill
-    FROM job_postings JOIN skill_terms ON CASE WHEN term <> '' AND contains(lower(title), lower(term))
-        THEN regexp_matches(title, '(?i)(^|[^\pL\pN_])' || regexp_escape(term) || '($|[^\pL\pN_])') END
+    SELECT ad_id, posted_at, label AS skill FROM job_postings JOIN term_matches ON text = title AND word_list = 'skills'
 ),
 
 -- The landed responses, once each. A failed page has null results.
@@ -96,7 +104,7 @@ trimmed_records AS NOT MATERIALIZED (
            trim(coalesce(location, ''), controls) AS location,
            trim(coalesce(created, ''), controls) AS created,
            trim(coalesce(redirect_url, ''), controls) AS url
-    FROM raw_records, patterns
+    FROM raw_records, trim_sets
 ),
 checked_records AS NOT MATERIALIZED (
     SELECT *,
@@ -106,7 +114,8 @@ checked_records AS NOT MATERIALIZED (
                 THEN try_cast(left(created, 10) AS DATE) END AS posted_at,
            ad_id IS NOT NULL AND title <> '' AND location <> '' AND url <> '' AS valid,
            valid AND created <> '' AND posted_at IS NULL AS invalid_date,
-           valid AND (greatest(length(title), length(company), length(location)) > 255 OR strlen(url) > 65535) AS too_long
+           valid AND (greatest(length(title), length(company), length(location)) > 255
+                      OR strlen(url) > 65535) AS too_long
     FROM trimmed_records
 ),
 checked_hits AS (SELECT * FROM checked_records WHERE shape = 'hits'),

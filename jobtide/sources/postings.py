@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.operators.upsert import TRACKED_POSTINGS, changed_postings, merge_postings
+from jobtide.operators.upsert import TRACKED_POSTINGS, changed_postings, describe_batch, highest_id
 from jobtide.schemas import POSTING_COLUMNS
 from jobtide.sources.scratch import cached
 from jobtide.sources.store import Store
@@ -37,9 +37,11 @@ def apply_batch(table: Store, batch: DataFrame, incremental: bool = False) -> No
     By default the merged table is written whole, which is the fastest to report from.
     ``incremental`` writes only the changed rows, which suits frequent small loads.
     """
-    stored = table.read(POSTINGS)
+    last_id = highest_id(table.read_with_superseded(POSTINGS))
     with cached(batch):
+        adverts, oldest_run = describe_batch(batch)
+        changes = changed_postings(table.read(POSTINGS, only=adverts), batch, last_id, oldest_run)
         if incremental:
-            table.upsert(POSTINGS, changed_postings(stored, batch, batch.count()).drop("old"), ["ad_id"])
+            table.upsert(POSTINGS, changes, ["ad_id"])
         else:
-            table.replace(POSTINGS, merge_postings(stored, batch, batch.count()))
+            table.replace(POSTINGS, changes.unionByName(table.read(POSTINGS).join(adverts, "ad_id", "left_anti")))

@@ -23,12 +23,14 @@ from pyspark.sql import functions as F
 from jobtide.operators.joins import broadcast_if_small
 from jobtide.sources import files
 
+# Beyond this many, change sets are merged into one; into the base, once they amount to this share of it.
 MAX_CHANGE_SETS = 8
+MAX_CHANGED_SHARE = 0.2
 
 
 @dataclass
 class _DataSet:
-    """A base folder, then the change sets laid over it, oldest first."""
+    """A base folder, then the change sets laid over it. The store's own folders are relative to its root."""
 
     folders: list[str]
     schema: str | None = None
@@ -41,8 +43,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
-        commits = files.list_names(spark, f"{root}/commits")
+        self.root = files.qualified(spark, root)
+        commits = self._commits()
         self.version = int(commits[-1].removesuffix(".json")) if commits else 0
         self._data_sets = self._read_commit(commits[-1]) if commits else {}
 
@@ -55,20 +57,27 @@ class Store:
 
     def folder(self, name: str) -> str:
         """The folder of a data set that was written whole."""
-        (folder,) = self._find(name).folders
+        (folder,) = self._paths(self._find(name))
         return folder
 
     def schema(self, name: str) -> str | None:
         """The schema that a data set was registered with."""
         return self._find(name).schema
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a Parquet data set, with its change sets applied."""
+    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
+        """The rows of a Parquet data set, with its change sets applied.
+
+        With ``only``, a table of keys, every folder is narrowed to those before anything else is done.
+        """
         data_set = self._find(name)
-        layers = [self.spark.read.schema(data_set.schema).parquet(folder) for folder in data_set.folders]
-        if not data_set.key:
-            return reduce(DataFrame.unionByName, layers)
-        return _overlay(layers, data_set.key, data_set.changed_rows)
+        layers = self._layers(data_set)
+        if only is not None:
+            layers = [rows.join(only, only.columns, "left_semi").select(*rows.columns) for rows in layers]
+        return _overlay(layers, data_set)
+
+    def read_with_superseded(self, name: str) -> DataFrame:
+        """The rows of a data set, including those that change sets have replaced. This needs no join."""
+        return reduce(DataFrame.unionByName, self._layers(self._find(name)))
 
     def new_folder(self, label: str) -> str:
         """An unused path to write to. It becomes a data set through ``register``."""
@@ -76,7 +85,7 @@ class Store:
 
     def register(self, name: str, folder: str, schema: str | None = None) -> None:
         """Make an existing folder the whole content of a data set, without copying it."""
-        self._data_sets[name] = _DataSet([folder], schema)
+        self._data_sets[name] = _DataSet([self._relative(folder)], schema)
 
     def register_empty(self, name: str, schema: str) -> None:
         """Start a Parquet data set without rows."""
@@ -97,8 +106,7 @@ class Store:
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
         """Let ``rows`` replace all stored rows with their keys. Returns them as written, and their number.
 
-        Only the given rows are written. Once ``MAX_CHANGE_SETS`` have piled up they are folded
-        into a new base, so a stream rewrites its table that much less often than once a batch.
+        They are stored as a change set, so the cost follows the size of the batch, not of the data set.
         """
         if name not in self:
             written = self.replace(name, rows)
@@ -107,11 +115,11 @@ class Store:
         count = written.count()
         data_set = self._data_sets[name]
         if count:
-            data_set.folders.append(folder)
+            data_set.folders.append(self._relative(folder))
             data_set.key = list(key)
             data_set.changed_rows += count
-        if len(data_set.folders) > MAX_CHANGE_SETS:
-            self.replace(name, self.read(name))
+        if len(data_set.folders) - 1 > MAX_CHANGE_SETS:
+            self._compact(name, data_set)
         return written, count
 
     def append(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
@@ -130,10 +138,19 @@ class Store:
         """The folders under ``root`` that only older commits use, for a retention job to remove."""
         if keep_commits < 1:
             raise ValueError("at least the newest commit must be kept")
-        commits = files.list_names(self.spark, f"{self.root}/commits")
+        commits = self._commits()
         expired = self._folders_of(commits[:-keep_commits]) - self._folders_of(commits[-keep_commits:])
         return sorted(folder for folder in expired if folder.startswith(f"{self.root}/data/"))
 
+    def _compact(self, name: str, data_set: _DataSet) -> None:
+        base, *changes = self._layers(data_set)
+        if data_set.changed_rows >= MAX_CHANGED_SHARE * base.count():
+            self.replace(name, self.read(name))
+        else:
+            folder, merged = self._write(name, _overlay(changes, data_set))
+            data_set.folders[1:] = [self._relative(folder)]
+            data_set.changed_rows = merged.count()
+
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = self.new_folder(name)
         rows.write.parquet(folder)
@@ -144,21 +161,35 @@ class Store:
             raise FileNotFoundError(f"{self.root} holds no data set named {name!r}")
         return self._data_sets[name]
 
+    def _layers(self, data_set: _DataSet) -> list[DataFrame]:
+        return [self.spark.read.schema(data_set.schema).parquet(folder) for folder in self._paths(data_set)]
+
+    def _relative(self, folder: str) -> str:
+        return files.qualified(self.spark, folder).removeprefix(f"{self.root}/")
+
+    def _paths(self, data_set: _DataSet) -> list[str]:
+        return [folder if ":/" in folder else f"{self.root}/{folder}" for folder in data_set.folders]
+
+    def _commits(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/commits")
+
     def _read_commit(self, commit: str) -> dict[str, _DataSet]:
         content = json.loads(files.read_text(self.spark, f"{self.root}/commits/{commit}"))
         return {name: _DataSet(**fields) for name, fields in content.items()}
 
     def _folders_of(self, commits: list[str]) -> set[str]:
         data_sets = (data_set for commit in commits for data_set in self._read_commit(commit).values())
-        return {folder for data_set in data_sets for folder in data_set.folders}
+        return {folder for data_set in data_sets for folder in self._paths(data_set)}
 
 
-def _overlay(layers: list[DataFrame], key: list[str], changed_rows: int) -> DataFrame:
+def _overlay(layers: list[DataFrame], data_set: _DataSet) -> DataFrame:
     """Each key's rows from the last layer that has it. The base is not shuffled while changes are few."""
+    if not data_set.key:
+        return reduce(DataFrame.unionByName, layers)
     base, *changes = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
     changed = reduce(DataFrame.unionByName, changes)
-    newest = broadcast_if_small(changed.groupBy(*key).agg(F.max("_layer").alias("_layer")), changed_rows)
-    same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in key]
+    newest = changed.groupBy(*data_set.key).agg(F.max("_layer").alias("_layer")).alias("newest")
+    same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in data_set.key]
     superseded = [*same_key, F.col("stored._layer") < F.col("newest._layer")]
     stored = base.unionByName(changed).alias("stored")
-    return stored.join(newest.alias("newest"), superseded, "left_anti").drop("_layer")
+    return stored.join(broadcast_if_small(newest, data_set.changed_rows), superseded, "left_anti").drop("_layer")

@@ -16,12 +16,12 @@ from jobtide.sources.tables import read_table
 from jobtide.streaming.replay import replay
 from jobtide.streaming.runner import start_stream
 
-ANNOUNCEMENTS = "region_name string, ad_id bigint, title string, location string, fetched_at timestamp_ntz, batch bigint"
+_SCHEMA = "region_name string, ad_id bigint, title string, location string, fetched_at timestamp_ntz, batch bigint"
 
 
 def read_announcements(spark: SparkSession, output: str) -> DataFrame:
     """Everything announced so far, with the number of the ``batch`` that did."""
-    return spark.read.schema(ANNOUNCEMENTS).parquet(f"{output}/announcements")
+    return spark.read.schema(_SCHEMA).parquet(f"{output}/announcements")
 
 
 def announce(hits: DataFrame, batch_id: int, output: str, postings: DataFrame, regions: Vocabulary) -> None:
@@ -34,7 +34,8 @@ def announce(hits: DataFrame, batch_id: int, output: str, postings: DataFrame, r
     files.make_folder(spark, f"{output}/announcements")
     sightings = valid_records(hits).select("ad_id", "title", "location", "fetched_at")
     places = keep_first(sightings, ["ad_id", "location"], ["fetched_at", "title"])
-    located = regions.tag(places, "location", "regions").select(F.explode("regions").alias("region_name"), *places.columns)
+    tagged = regions.tag(places, "location", "regions")
+    located = tagged.select(F.explode("regions").alias("region_name"), *places.columns)
 
     with cached(keep_first(located, ["region_name", "ad_id"], ["fetched_at", "title", "location"])) as candidates:
         # Both large tables are narrowed to this batch's adverts, so neither is shuffled whole.

@@ -46,17 +46,16 @@ def start_daily_trend(
 
     def in_place_of_stored(adverts: DataFrame) -> DataFrame:
         """An advert of the feed counts where its last hit puts it, and no longer where it was stored."""
-        stored = postings.select("ad_id", F.struct("location", "posted_at", "created_at").alias("stored"))
-        named = stored.join(adverts.where(F.col("sign") > 0), "ad_id", "left_semi")
         created_at = F.when(F.col("stored").isNull(), F.col("first_seen")).otherwise(F.col("stored.created_at"))
         now = F.struct("location", "posted_at", created_at.alias("created_at"), "sign")
         before = F.col("stored").withField("sign", -F.col("sign"))
-        return in_trend(adverts.join(named, "ad_id", "left").select(F.inline(F.array(now, before))))
+        return in_trend(adverts.select(F.inline(F.array(now, before))))
 
     sightings = valid_records(hits).select("ad_id", *HIT_KEY, "fetched_at", "location", "posted_at")
     latest = keep_last(sightings, ["ad_id"], HIT_KEY, F.min("fetched_at").alias("first_seen"))
     opening = in_trend(postings.withColumn("sign", F.lit(1))).drop("sign")
-    trends = LiveTotals(["ad_id"], ["day"], ["postings", "regional_postings"], in_place_of_stored, opening)
+    stored = postings.select("ad_id", F.struct("location", "posted_at", "created_at").alias("stored"))
+    trends = LiveTotals(["ad_id"], ["day"], ["postings", "regional_postings"], in_place_of_stored, stored, opening)
     return trends.start(latest.select("ad_id", "location", "posted_at", "first_seen"), output, interval)
 
 

@@ -59,7 +59,7 @@ def spells(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
 def update_spells(hits: DataFrame, store: Store, max_gap_days: int = MAX_GAP_DAYS) -> None:
     """Commit a batch of hits: their sightings, and new spells in place of those of their adverts."""
     added, count = store.append(SIGHTINGS, daily_sightings(hits))
-    history = store.read(SIGHTINGS).join(broadcast_if_small(added.select("ad_id").distinct(), count), "ad_id", "left_semi")
+    history = store.read(SIGHTINGS, only=broadcast_if_small(added.select("ad_id").distinct(), count))
     store.upsert(RESULT, spells(history, max_gap_days), ["ad_id"])
     store.commit()
 

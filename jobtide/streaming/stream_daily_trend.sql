@@ -5,6 +5,7 @@ WITH adverts AS (
     FROM last_valid_hits AS hit LEFT JOIN job_postings AS stored USING (ad_id)
 )
 SELECT coalesce(posted_at, created_at::DATE) AS day, count(*) AS postings,
-       count(*) FILTER (regexp_matches(location, '(?i)(^|[^\pL\pN_])(Rome|Roma|Lazio)($|[^\pL\pN_])')) AS regional_postings
+       count(*) FILTER (regexp_matches(location, '(?i)(^|[^\pL\pN_])(Rome|Roma|Lazio)($|[^\pL\pN_])'))
+           AS regional_postings
 FROM adverts WHERE coalesce(posted_at::TIMESTAMP, created_at) >= '2024-01-31 12:00:00'
 GROUP BY day

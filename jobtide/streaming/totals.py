@@ -8,7 +8,7 @@ their earlier versions added to the totals, and adds what the new versions do.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,31 +24,37 @@ TOTALS = "totals"
 class LiveTotals:
     """Sums of ``measures`` per ``groups``, over the latest row for each ``key``.
 
-    A group lasts as long as its first measure is not zero. ``contributions`` derives the groups and
-    measures where the rows lack them, and must keep their ``sign`` column. ``opening`` holds the
-    totals before the first batch, and ``present`` turns the totals into the published ``result``.
+    A group lasts as long as its first measure is not zero. The optional parts are:
+
+    * ``contributions`` derives groups and measures that the rows lack, and keeps their ``sign``.
+    * ``context`` is a fixed table with the same key, whose columns ``contributions`` also gets.
+    * ``opening`` holds the totals before the first batch.
+    * ``present`` turns the totals into the published ``result``.
     """
 
     key: Sequence[str]
     groups: Sequence[str]
     measures: Sequence[str]
     contributions: Callable[[DataFrame], DataFrame] | None = None
+    context: DataFrame | None = None
     opening: DataFrame | None = None
     present: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, updates: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
         """Start applying a stream of updated rows to the store at ``output``."""
         spark = updates.sparkSession
-        return start_stream(updates, output, lambda rows, _: self.apply(rows, Store(spark, output)), interval)
+        return start_stream(updates, output, lambda rows, _: self.apply(spark, rows, output), interval)
 
-    def apply(self, updates: DataFrame, store: Store) -> None:
+    def apply(self, spark: SparkSession, updates: DataFrame, output: str) -> None:
         """Commit one batch. Applied twice, it takes back exactly what it adds."""
-        earlier = store.read(DETAILS) if DETAILS in store else None
+        committed, store = Store(spark, output), Store(spark, output)
         updates, count = store.upsert(DETAILS, updates, self.key)
+        keys = broadcast_if_small(updates.select(*self.key), count)
         signed = updates.withColumn("sign", F.lit(1))
-        if earlier is not None:
-            replaced = earlier.join(broadcast_if_small(updates.select(*self.key), count), list(self.key), "left_semi")
-            signed = signed.unionByName(replaced.withColumn("sign", F.lit(-1)))
+        if DETAILS in committed:
+            signed = signed.unionByName(committed.read(DETAILS, only=keys).withColumn("sign", F.lit(-1)))
+        if self.context is not None:
+            signed = signed.join(self.context.join(keys, keys.columns, "left_semi"), keys.columns, "left")
         if self.contributions:
             signed = self.contributions(signed)
 
