@@ -62,6 +62,7 @@ QUERIES: dict[str, Query] = {
         hits.dedup_first_arrival,
         hits.length_violations,
         hits.run_funnel,
+        hits.page_depth_yield,
         hits.upsert_change_set,
         listings.daily_listing_churn,
         listings.listing_survival_curve,
@@ -75,10 +76,12 @@ QUERIES: dict[str, Query] = {
         staged.latest_typed_records,
         staged.load_quality_counts,
         employers.company_alias_groups,
+        employers.top_employers,
         places.place_hierarchy,
         reposts.repost_detection,
         titles.near_duplicate_titles,
         vacancies.duplicate_vacancy_groups,
+        vacancies.vacancies_by_month,
         ages.approx_listing_age_quantiles,
         distinct.approx_distinct_companies,
         distinct.approx_active_ads,

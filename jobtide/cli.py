@@ -5,16 +5,18 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.catalog import QUERIES
 from jobtide.defaults import MAX_PAGES, SOURCE
+from jobtide.plans.backlog import load_backlog
 from jobtide.plans.database import load_database
 from jobtide.plans.ingest import STAGING, ingest
 from jobtide.plans.load import load_files
 from jobtide.plans.rebuild import rebuild_table
 from jobtide.plans.refresh import refresh_market
 from jobtide.plans.report import publish_report
+from jobtide.schemas import JOB_POSTINGS
 from jobtide.session import build_session
 from jobtide.sources.jdbc import PostingsDatabase
 from jobtide.sources.landing import stream_deliveries
@@ -23,7 +25,22 @@ from jobtide.sources.scratch import materialize
 from jobtide.sources.staging import read_bundles, read_staging
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table
+from jobtide.streaming.alerts import start_regional_alerts
 from jobtide.streaming.daily_load import start_daily_load
+from jobtide.streaming.market import start_daily_trend, start_top_companies
+from jobtide.streaming.monitors import start_fetch_health, start_reject_rates, start_term_completion
+from jobtide.streaming.spells import start_listing_spells
+
+# Each live result: how to start it, the table that it streams, and the fixed tables that it needs.
+_WATCHES = {
+    "fetch-health": (start_fetch_health, "search_pages", []),
+    "term-completion": (start_term_completion, "search_pages", []),
+    "reject-rates": (start_reject_rates, "search_hits", []),
+    "top-companies": (start_top_companies, "search_hits", []),
+    "listing-spells": (start_listing_spells, "search_hits", []),
+    "daily-trend": (start_daily_trend, "search_hits", ["job_postings"]),
+    "regional-alerts": (start_regional_alerts, "search_hits", ["job_postings", "region_terms"]),
+}
 
 _ARGUMENTS = {
     "landing": {"help": "folder that the collectors write to"},
@@ -34,12 +51,16 @@ _ARGUMENTS = {
     "moment": {"type": datetime.fromisoformat, "help": "use the runs that had landed by this time"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "a query, as shown by the list command"},
     "data_dir": {"help": "folder of the input tables"},
+    "result": {"choices": list(_WATCHES), "help": "what to keep current"},
+    "--ad-id-column": {"default": "ad_id", "help": "what a database table calls the board's advert id"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the report (default: now)"},
     "--bundled": {"action": "store_true", "help": "each record is preceded by its file, number and time"},
     "--every": {"help": "keep running, with this pause between batches, e.g. '5 minutes'"},
     "--max-pages": {"type": int, "default": MAX_PAGES, "help": "last page of a search term to read"},
     "--source": {"default": SOURCE, "help": "label for the rows that are loaded"},
     "--start-from": {"help": "Parquet postings that a new table starts with"},
+    "--tables": {"help": "folder of the input tables, for the results that also need fixed ones"},
+    "--through-file": {"type": int, "help": "stop after the file with this id"},
     "--to": {"help": "write the result to this new Parquet folder instead of showing its first rows"},
 }
 
@@ -58,17 +79,26 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Upsert staging CSV into the postings table."""
-    records = (read_bundles if args.bundled else read_staging)(spark, args.staging)
+    records = _staged_records(spark, args)
     if _is_database(args.postings):
-        print(load_database(records, PostingsDatabase(spark, args.postings), args.source))
+        database = PostingsDatabase(spark, args.postings, ad_id_column=args.ad_id_column)
+        if not database.exists():
+            database.create(spark.read.schema(JOB_POSTINGS).parquet(*filter(None, [args.start_from])))
+        print(load_database(records, database, args.source))
     else:
         print(load_files(records, open_table(spark, args.postings, args.start_from), args.source))
 
 
+def _backlog(spark: SparkSession, args: Namespace) -> None:
+    """Load those staged files that the table's ledger does not list yet."""
+    table = open_table(spark, args.table, args.start_from)
+    load_backlog(_staged_records(spark, args), table, args.through_file, args.source)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the market report, and print the folders of its parts."""
     if _is_database(args.postings):
-        postings = materialize(PostingsDatabase(spark, args.postings).read(), "postings")
+        postings = materialize(PostingsDatabase(spark, args.postings, ad_id_column=args.ad_id_column).read(), "table")
     else:
         postings = read_postings(Store(spark, args.postings))
     _print_folders(publish_report(postings, args.output, args.as_of or datetime.now()))
@@ -80,6 +110,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start_daily_load(hits, args.table, args.start_from, args.source, args.every).awaitTermination()
 
 
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Bring one of the live results up to date with the deliveries that have landed."""
+    start, streamed, fixed_tables = _WATCHES[args.result]
+    if fixed_tables and not args.tables:
+        raise SystemExit(f"{args.result} needs --tables, a folder with {' and '.join(fixed_tables)}")
+    fixed = (read_table(spark, args.tables, name) for name in fixed_tables)
+    start(stream_deliveries(spark, args.landing, streamed), args.output, *fixed, interval=args.every).awaitTermination()
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Build a new postings table from the archived search hits, as it stood at a past moment."""
     print(rebuild_table(read_table(spark, args.data_dir, "search_hits"), args.table, args.moment).folder(POSTINGS))
@@ -94,6 +133,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=60)
 
 
+def _staged_records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_bundles(spark, args.staging) if args.bundled else read_staging(spark, args.staging)
+
+
 def _is_database(postings: str) -> bool:
     return postings.startswith("jdbc:")
 
@@ -106,9 +149,11 @@ def _print_folders(store: Store) -> None:
 _JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]] = {
     "refresh": (_refresh, ["landing", "table", "output", "--as-of", "--start-from", "--source", "--max-pages"]),
     "ingest": (_ingest, ["landing", "output", "--max-pages"]),
-    "load": (_load, ["staging", "postings", "--bundled", "--start-from", "--source"]),
-    "report": (_report, ["postings", "output", "--as-of"]),
+    "load": (_load, ["staging", "postings", "--bundled", "--start-from", "--source", "--ad-id-column"]),
+    "backlog": (_backlog, ["staging", "table", "--bundled", "--start-from", "--source", "--through-file"]),
+    "report": (_report, ["postings", "output", "--as-of", "--ad-id-column"]),
     "stream": (_stream, ["landing", "table", "--every", "--start-from", "--source"]),
+    "watch": (_watch, ["result", "landing", "output", "--every", "--tables"]),
     "rebuild": (_rebuild, ["data_dir", "table", "moment"]),
     "query": (_query, ["name", "data_dir", "--to"]),
 }

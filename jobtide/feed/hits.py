@@ -1,9 +1,9 @@
 """What a load would do with the flat feed: deduplicate, reject, roll back, insert and update."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.collections import count_positions, position_block
+from jobtide.functions.positions import count_positions, position_block
 from jobtide.operators.dedup import ORDER_IN_RUN, first_arrivals, keep_first, keep_last
 from jobtide.operators.validation import check_records, oversized_values, valid_records
 from jobtide.schemas import CONTENT, HIT_KEY, PAGE_KEY, RAW_FIELDS
@@ -53,6 +53,23 @@ def funnel(hits: DataFrame) -> DataFrame:
     return delivery.join(per_advert.groupBy("run_id").agg(*(F.sum(name).alias(name) for name in counters)), "run_id")
 
 
+def yield_by_page(hits: DataFrame) -> DataFrame:
+    """Per search term and page number, how often it was requested and how many adverts it discovered.
+
+    A page discovers an advert if it holds its first valid hit in the whole feed. ``share_so_far``
+    is the part of the term's discoveries made up to that page, which shows where paging could stop.
+    """
+    checked = check_records(hits)
+    requests = checked.select(*PAGE_KEY, "query").distinct().withColumn("discovery", F.lit(False))
+    firsts = keep_first(checked.where("valid").select("ad_id", *HIT_KEY, "query"), ["ad_id"], HIT_KEY)
+    events = requests.unionByName(firsts.select(*PAGE_KEY, "query", F.lit(True).alias("discovery")))
+    pages = events.groupBy("query", "page").agg(
+        F.count_if(~F.col("discovery")).alias("requests"), F.count_if("discovery").alias("discovered")
+    )
+    term, discovered = Window.partitionBy("query"), F.sum("discovered")
+    return pages.withColumn("share_so_far", F.try_divide(discovered.over(term.orderBy("page")), discovered.over(term)))
+
+
 def change_set(hits: DataFrame, postings: DataFrame) -> DataFrame:
     """For each advert of the feed, whether its last valid hit would insert, update or change nothing."""
     latest = keep_last(valid_records(hits).select("ad_id", *HIT_KEY, *CONTENT), ["ad_id"], HIT_KEY)
@@ -81,6 +98,11 @@ def run_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(read_table(spark, data_dir, "search_hits"))
 
 
+def page_depth_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each further page of a search term adds, for choosing how deep the collectors go."""
+    return yield_by_page(read_table(spark, data_dir, "search_hits"))
+
+
 def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of upserting the whole feed into the stored postings. Nothing is written."""
     return change_set(read_table(spark, data_dir, "search_hits"), read_table(spark, data_dir, "job_postings"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.collections import ordered_pairs
+from jobtide.operators.pairs import explode_pairs
 from jobtide.operators.validation import valid_records
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
@@ -80,11 +80,11 @@ def term_overlap(hits: DataFrame) -> DataFrame:
         F.sum("count").alias("ads"), F.sum(F.when(F.size("terms") == 1, F.col("count")).otherwise(0)).alias("exclusive")
     )
     term_list = terms.agg(F.sort_array(F.collect_list(F.struct("query", "ads", "exclusive"))).alias("terms"))
-    pairs = term_list.select(F.inline(ordered_pairs(F.col("terms")))).select(
+    pairs = explode_pairs(term_list, "terms", "a", "b").select(
         *(F.col(side)[name].alias(f"{name}_{side}") for name in terms.columns for side in "ab")
     )
     shared = (
-        term_sets.select(F.inline(ordered_pairs(F.col("terms"))).alias("query_a", "query_b"), "count")
+        explode_pairs(term_sets, "terms", "query_a", "query_b")
         .groupBy("query_a", "query_b")
         .agg(F.sum("count").alias("shared"))
     )

@@ -1,22 +1,9 @@
-"""Expressions over small collections: pairs from an array, and bit sets of page positions."""
+"""Counting the distinct hits of a page with one bit per position."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ordered_pairs(items: Column) -> Column:
-    """A ``struct<a, b>`` for every two elements of an array, the earlier one first.
-
-    Meant for entries of a vocabulary, such as skills or search terms, never for rows of a table.
-    """
-
-    def with_later_items(first: Column, index: Column) -> Column:
-        later = F.slice(items, index + 2, F.size(items))
-        return F.transform(later, lambda second: F.struct(first.alias("a"), second.alias("b")))
-
-    return F.flatten(F.transform(items, with_later_items))
-
-
 def position_block(position: Column | str) -> Column:
     """The block of 64 positions that a position lies in. Group by it to use ``count_positions``."""
     return F.shiftright(position, 6)

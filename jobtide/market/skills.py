@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.collections import ordered_pairs
 from jobtide.functions.dates import month_of
 from jobtide.operators.cleaning import dated
+from jobtide.operators.pairs import explode_pairs
 from jobtide.operators.terms import Vocabulary
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
@@ -37,7 +37,7 @@ def skill_lift(postings: DataFrame, skill_terms: DataFrame) -> DataFrame:
     skill_sets = materialize(tagged.groupBy("skills").count(), "skill-sets")
     singles = skill_sets.select(F.explode("skills").alias("skill"), "count").groupBy("skill").agg(F.sum("count"))
     pairs = (
-        skill_sets.select(F.inline(ordered_pairs(F.col("skills"))).alias("skill_a", "skill_b"), "count")
+        explode_pairs(skill_sets, "skills", "skill_a", "skill_b")
         .groupBy("skill_a", "skill_b")
         .agg(F.sum("count").alias("together"))
     )

@@ -35,7 +35,7 @@ def in_region(cleaned: DataFrame, terms: Iterable[str] = FOCUS_REGION) -> DataFr
 
 
 def region_series(
-    cleaned: DataFrame, region_terms: DataFrame, as_of: datetime = REPORT_TIME, days: int = TREND_DAYS
+    postings: DataFrame, region_terms: DataFrame, as_of: datetime = REPORT_TIME, days: int = TREND_DAYS
 ) -> DataFrame:
     """For every region and each of the last ``days``, its postings and their seven-day average."""
     last_day = as_of.date()
@@ -44,7 +44,7 @@ def region_series(
 
     # Far fewer locations than postings need to be searched for terms.
     per_location = (
-        cleaned.where(counted & (effective_day() <= last_day))
+        postings.where(counted & (effective_day() <= last_day))
         .groupBy("location", effective_day().alias("day"))
         .agg(F.count("*").alias("postings"))
     )
@@ -99,7 +99,7 @@ def regional_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_region_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free 90-day trend, with a seven-day average, for every region of ``region_terms``."""
-    return region_series(read_cleaned(spark, data_dir), read_table(spark, data_dir, "region_terms"))
+    return region_series(read_table(spark, data_dir, "job_postings"), read_table(spark, data_dir, "region_terms"))
 
 
 def city_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtide.defaults import RANKING_SIZE
 from jobtide.market.postings import read_cleaned
 from jobtide.operators.cleaning import with_company
 from jobtide.operators.components import connected_components
 from jobtide.operators.joins import hot_keys, salted_join
+from jobtide.operators.ranking import rank_counts
 from jobtide.sources.scratch import materialize
 
 # Shorter names that differ by one character are too often different employers.
@@ -38,6 +40,12 @@ def group_aliases(cleaned: DataFrame, min_length: int = MIN_LENGTH_FOR_TYPOS) ->
     return salted_join(members, groups, hot_keys(groups, ["group"], "group_spellings"), "company").drop("group")
 
 
+def rank_employers(cleaned: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
+    """The employers with the most postings, all their spellings taken together, by their preferred names."""
+    employers = group_aliases(cleaned).where(F.col("company") == F.col("preferred_name"))
+    return rank_counts(employers.select("preferred_name", "group_postings").toDF("employer", "count"), "employer", size)
+
+
 def _one_edit_links(keys: DataFrame) -> DataFrame:
     """Links that connect all keys one edit apart, without comparing any two.
 
@@ -57,3 +65,8 @@ def _one_edit_links(keys: DataFrame) -> DataFrame:
 def company_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored spelling of a company, with the preferred name of its employer."""
     return group_aliases(read_cleaned(spark, data_dir))
+
+
+def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 employers with the most postings, however their names are spelled."""
+    return rank_employers(read_cleaned(spark, data_dir))

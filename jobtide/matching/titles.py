@@ -14,7 +14,6 @@ such that similar titles must have one in common, and only titles that do are co
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.collections import ordered_pairs
 from jobtide.functions.text import word_set
 from jobtide.market.postings import read_cleaned
 from jobtide.operators.cleaning import with_company
@@ -73,12 +72,12 @@ def _signatures_as_shorter() -> Column:
 
 def _subset_signatures(left_out: int, tag: int, applies: Column) -> Column:
     """One signature for each way to leave out that many words. Taking a word out of a set's hash is an XOR."""
-    words = F.col("words")
-    removals = [
-        F.array(F.lit(0).cast("bigint")),
-        words,
-        F.transform(ordered_pairs(words), lambda pair: pair["a"].bitwiseXOR(pair["b"])),
-    ][left_out]
+
+    def with_each_later_word(word: Column, index: Column) -> Column:
+        return F.transform(F.slice("words", index + 2, F.col("size")), lambda later: word.bitwiseXOR(later))
+
+    none, singles = F.array(F.lit(0).cast("bigint")), F.col("words")
+    removals = (none, singles, F.flatten(F.transform("words", with_each_later_word)))[left_out]
     signatures = F.transform(removals, lambda removed: F.xxhash64(F.col("whole").bitwiseXOR(removed), F.lit(tag)))
     return F.when(applies, signatures).otherwise(F.array())
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.dates import month_of
 from jobtide.functions.text import folded, stripped
 from jobtide.matching.reposts import MAX_GAP_DAYS, WORDING, is_comparable
 from jobtide.operators.components import connected_components
@@ -35,6 +36,16 @@ def group_vacancies(postings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Da
     )
 
 
+def monthly_vacancies(postings: DataFrame) -> DataFrame:
+    """Per month, the vacancies first advertised in it, all their postings, and how many had several."""
+    vacancies = group_vacancies(postings).where(F.col("ad_id") == F.col("vacancy_id")).dropna(subset="first_posted")
+    return vacancies.groupBy(month_of("first_posted").alias("month")).agg(
+        F.count("*").alias("vacancies"),
+        F.sum("vacancy_postings").alias("postings"),
+        F.count_if(F.col("vacancy_postings") > 1).alias("readvertised"),
+    )
+
+
 def _traits(postings: DataFrame) -> DataFrame:
     """``(ad_id, trait, day)`` for each thing that can link a posting. A landing page links on any day."""
     page = F.regexp_extract(stripped("url"), "^[^?#]*", 0)
@@ -67,3 +78,8 @@ def _links(postings: DataFrame, max_gap_days: int) -> DataFrame:
 def duplicate_vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancy that each stored posting advertises."""
     return group_vacancies(read_table(spark, data_dir, "job_postings"))
+
+
+def vacancies_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly demand with every vacancy counted once, however often it was advertised."""
+    return monthly_vacancies(read_table(spark, data_dir, "job_postings"))

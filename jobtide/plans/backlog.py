@@ -68,7 +68,7 @@ def resume_interrupted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archived files in two sittings that share only the stored state; return the ledger."""
     root = scratch_folder(spark, "backlog")
     archive = read_table(spark, data_dir, "staging_records")
-    (midway,) = archive.agg(F.percentile_approx("file_id", 0.5)).first()
+    (midway,) = archive.select("file_id").distinct().agg(F.percentile_approx("file_id", 0.5)).first()
     for through_file in (midway, None):
         table = open_table(spark, root, table_path(data_dir, "job_postings"))
         load_backlog(split_records(archive), table, through_file)

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session works as well."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -8,8 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Size the partitions of cached batches by their data, not by the shuffle setting.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A stream plans the same steps for every batch: keep their compiled code, and build them
     # without recording the Python call site of each column expression.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -23,3 +24,21 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, as ``local[8]`` does."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply, for one block, those of the settings that the session's owner has left open."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in left_open:
+            spark.conf.unset(name)

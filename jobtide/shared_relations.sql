@@ -130,14 +130,4 @@ last_valid_hits AS (
     QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY (run_id, query_rank, page, pos) DESC) = 1
 ),
 checked_staged AS (SELECT * FROM checked_records WHERE shape = 'staged'),
-loadable_staged AS (SELECT * FROM checked_staged WHERE valid QUALIFY NOT bool_or(too_long) OVER (PARTITION BY file_id)),
-
--- The stored postings after all staged files are loaded. New postings have no id here.
-postings_after_staged AS (
-    SELECT * FROM job_postings ANTI JOIN loadable_staged USING (ad_id)
-    UNION ALL
-    SELECT stored.id, 'board_it', ad_id, staged.title, staged.company, staged.location, staged.url, staged.posted_at,
-           if(stored.id IS NULL, first(staged_at) OVER (PARTITION BY ad_id ORDER BY file_id, record_no), created_at)
-    FROM loadable_staged AS staged LEFT JOIN job_postings AS stored USING (ad_id)
-    QUALIFY row_number() OVER (PARTITION BY ad_id ORDER BY (file_id, record_no) DESC) = 1
-)
+loadable_staged AS (SELECT * FROM checked_staged WHERE valid QUALIFY NOT bool_or(too_long) OVER (PARTITION BY file_id))

@@ -11,8 +11,10 @@ There are two layouts, and both are read into the same columns: ``file_id``, ``r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.text import blank_to_null
 from jobtide.operators.running import BLOCK, with_preceding
 from jobtide.schemas import HIT_KEY, RAW_FIELDS, RAW_RECORD, RECORD_KEY
+from jobtide.session import session_defaults
 from jobtide.sources.csv_files import csv_reader, csv_writer
 
 _FILE_ID_IN_PATH = r"/(?:run|file)_id=(-?[0-9]+)/[^/]+$"
@@ -24,7 +26,9 @@ def write_staging(hits: DataFrame, path: str) -> None:
     Ranges of the arrival order go to different tasks, so a large run becomes several parts
     whose names sort in that order.
     """
-    in_order = hits.repartitionByRange(*HIT_KEY).sortWithinPartitions(*HIT_KEY)
+    # Small runs cost by their files, not their bytes, so the ranges must not be coalesced by size.
+    ranges = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = hits.repartitionByRange(ranges, *HIT_KEY).sortWithinPartitions(*HIT_KEY)
     csv_writer(in_order.select("run_id", *RAW_FIELDS)).partitionBy("run_id").save(path)
 
 
@@ -34,14 +38,17 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
     CSV files outside such a folder, a single file for instance, form staged file 0.
     ``staged_at`` is the time, in UTC, at which a part was last written.
     """
-    parts = csv_reader(spark, RAW_RECORD).option("recursiveFileLookup", True).load(path)
+    # Spark would otherwise start a task for every folder, just to list it.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with session_defaults(spark, listing):
+        parts = csv_reader(spark, RAW_RECORD).option("recursiveFileLookup", True).load(path)
+
     part_path = F.col("_metadata.file_path")
+    file_id = blank_to_null(F.regexp_extract(part_path, _FILE_ID_IN_PATH, 1)).cast("bigint")
     written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     records = parts.select(
         *RAW_FIELDS,
-        F.coalesce(F.nullif(F.regexp_extract(part_path, _FILE_ID_IN_PATH, 1), F.lit("")), F.lit("0"))
-        .cast("bigint")
-        .alias("file_id"),
+        F.coalesce(file_id, F.lit(0)).alias("file_id"),
         F.convert_timezone(None, F.lit("UTC"), written_at).alias("staged_at"),
         # Shorter names first, so that part 10 follows part 9.
         F.struct(F.length(part_path), part_path).alias(BLOCK),

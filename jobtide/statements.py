@@ -1,20 +1,27 @@
 """Plain SQL statements of what the queries return, for checking them with an independent engine.
 
-A query whose result is exact has a DuckDB file of its own name beside its module. The statements
-favour clarity over speed, and build on the relations in ``shared_relations.sql``.
+A query whose result is exact has a DuckDB file of its own name beside its module. Estimates and
+models have files for the exact figures that they are measured against. The statements favour
+clarity over speed. They build on ``shared_relations.sql``, and ``${name}`` stands for another
+statement of the same package.
 """
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
 
+def statement(package: str, name: str) -> str:
+    """The complete SQL for ``name.sql`` in a package, over views named after the input tables."""
+    return f"{_read(__package__, 'shared_relations')}\nSELECT * FROM (\n{_read(package, name)})"
+
+
 def statement_for(query: Callable) -> str | None:
-    """The SQL for a query, over views named after the input tables; None if it has none."""
-    own = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
-    return with_shared_relations(own.read_text("utf-8")) if own.is_file() else None
+    """The SQL for a query's result; None if that is not exact."""
+    package = query.__module__.rpartition(".")[0]
+    return statement(package, query.__name__) if (files(package) / f"{query.__name__}.sql").is_file() else None
 
 
-def with_shared_relations(select: str) -> str:
-    """A complete statement from a ``SELECT`` that may use the shared relations."""
-    shared = (files(__package__) / "shared_relations.sql").read_text("utf-8")
-    return f"{shared}\nSELECT * FROM (\n{select}\n)"
+def _read(package: str, name: str) -> str:
+    text = (files(package) / f"{name}.sql").read_text("utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda included: _read(package, included[1]), text)

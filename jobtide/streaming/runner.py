@@ -4,12 +4,13 @@ Runs land days late and none may be dropped, so these streams set no watermark.
 handler is idempotent: after a failure Spark hands over the last batch again, and that changes nothing.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtide.session import is_single_process, session_defaults
+
 RESULT = "result"
 
 # Without a watermark the state keeps growing, so it belongs on disk and not on the executors' heap.
@@ -31,18 +32,11 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
-    with _session_defaults(rows.sparkSession, STATE_DEFAULTS):
+    spark = rows.sparkSession
+    settings = dict(STATE_DEFAULTS)
+    if is_single_process(spark):
+        # State partitions are never coalesced, and one machine would crawl through Spark's default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A stream copies the session's settings when it starts.
+    with session_defaults(spark, settings):
         return writer.foreachBatch(apply).trigger(**trigger).start()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

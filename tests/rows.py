@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from jobtide.schemas import TABLES
-from jobtide.statements import with_shared_relations
+from jobtide.statements import statement
 
 HEADER = "id,title,company,location,created,redirect_url"
 
@@ -139,6 +139,10 @@ def duckdb_over(data_dir):
     return connection
 
 
-def exact(data_dir, select):
-    """The rows of a DuckDB query that may use the shared relations."""
-    return duckdb_over(data_dir).execute(with_shared_relations(select)).fetchall()
+def exact(data_dir, package, name):
+    """The rows of one of the library's SQL statements."""
+    return duckdb_over(data_dir).execute(statement(f"jobtide.{package}", name)).fetchall()
+
+
+def column_values(data_dir, table, column):
+    return pq.read_table(f"{data_dir}/{table}.parquet")[column].to_pylist()

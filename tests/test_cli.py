@@ -1,3 +1,5 @@
+import pytest
+
 from jobtide.catalog import QUERIES
 from jobtide.cli import main
 from jobtide.plans.exports import read_summary
@@ -24,15 +26,33 @@ def test_the_three_jobs_one_by_one_give_the_report_of_a_refresh(spark, tmp_path,
     assert stepwise.top_titles == [('A "B",\nC', 1), ("Edited", 1)]
 
 
-def test_loading_into_and_reporting_from_a_database(spark, tmp_path):
+def test_loading_into_a_new_database_table_and_reporting_from_it(spark, tmp_path):
     (tmp_path / "adverts.csv").write_text(f"{HEADER}\n2,Tester,Beta,Bari,,u\n")
+    stored = f"{write_tables(tmp_path / 'data', job_postings=[posting(1)])}/job_postings.parquet"
+    own_name = ["--ad-id-column", "advert_no"]
     with embedded_database(spark, f"{tmp_path}/database") as database:
-        database.create(frame(spark, "job_postings", [posting(1)]))
-        main(["load", f"{tmp_path}/adverts.csv", database.url])
-        main(["report", database.url, f"{tmp_path}/report", *AS_OF])
+        main(["load", f"{tmp_path}/adverts.csv", database.url, "--start-from", stored, *own_name])
+        main(["report", database.url, f"{tmp_path}/report", *AS_OF, *own_name])
+        assert database.exists() and "advert_no" in spark.read.jdbc(database.url, database.table).columns
     assert read_summary(Store(spark, f"{tmp_path}/report")).first().companies_distinct == 2
 
 
+def test_a_backlog_of_bundles_stops_where_it_is_told(spark, tmp_path):
+    (tmp_path / "bundle.csv").write_text("".join(f"{n},1,2024-04-01 06:00:00,{n},Tester,,Bari,,u\n" for n in (1, 2)))
+    main(["backlog", f"{tmp_path}/bundle.csv", f"{tmp_path}/table", "--bundled", "--through-file", "1"])
+    assert tuples(Store(spark, f"{tmp_path}/table").read("ledger")) == [(1, "committed", 1, 0, 1)]
+
+
+def test_watching_a_result_that_needs_fixed_tables(spark, tmp_path):
+    deliver(tmp_path / "landing", "search_hits", [hit(1, "2")])
+    command = ["watch", "daily-trend", f"{tmp_path}/landing", f"{tmp_path}/trend"]
+    with pytest.raises(SystemExit, match="--tables"):
+        main(command)
+
+    main([*command, "--tables", write_tables(tmp_path / "data", job_postings=[posting(1)])])
+    assert Store(spark, f"{tmp_path}/trend").read("result").count() == 2
+
+
 def test_streaming_and_rebuilding_give_the_same_table(spark, tmp_path):
     hits = [hit(1, "1"), hit(2, "1", title="Edited"), hit(2, "2", 1)]
     deliver(tmp_path / "landing", "search_hits", hits)

@@ -16,7 +16,7 @@ from jobtide.estimates.distinct import (
 )
 from jobtide.estimates.phrases import approx_frequent_title_phrases
 from jobtide.sources.store import Store
-from tests.rows import april, exact, frame, hit, posting, tuples, write_tables
+from tests.rows import april, column_values, exact, frame, hit, posting, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -39,22 +39,12 @@ def roughly(rows):
 
 
 def test_distinct_companies_and_titles(spark, data_dir):
-    expected = exact(
-        data_dir,
-        """SELECT coalesce(period, 'all'), count(*),
-                  count(DISTINCT nullif(company, '')), count(DISTINCT nullif(title, ''))
-           FROM (SELECT *, coalesce(month, 'NaT') AS period FROM cleaned) GROUP BY ROLLUP (period)""",
-    )
+    expected = exact(data_dir, "estimates", "exact_distinct_by_month")
     assert tuples(approx_distinct_companies(spark, data_dir)) == roughly(expected)
 
 
 def test_active_adverts(spark, data_dir):
-    expected = exact(
-        data_dir,
-        """SELECT d.query, d.day, count(DISTINCT ad_id) FILTER (h.day > d.day - 7), count(DISTINCT ad_id)
-           FROM (SELECT DISTINCT query, day FROM valid_hits) AS d
-           JOIN valid_hits AS h ON h.query = d.query AND h.day BETWEEN d.day - 29 AND d.day GROUP BY 1, 2""",
-    )
+    expected = exact(data_dir, "estimates", "exact_active_ads")
     assert tuples(approx_active_ads(spark, data_dir)) == roughly(expected)
 
 
@@ -66,7 +56,7 @@ def test_late_and_repeated_hits_are_merged_into_the_stored_sketches(spark, tmp_p
 
 
 def test_frequent_phrases(spark, data_dir):
-    titles = [title for (title,) in exact(data_dir, "SELECT title FROM cleaned")]
+    titles = [title or "" for title in column_values(data_dir, "job_postings", "title")]
     word_lists = (re.findall(r"[^\W_]+", title.lower()) for title in titles)
     counts = Counter(" ".join(pair) for word_list in word_lists for pair in set(pairwise(word_list)))
 
@@ -79,11 +69,7 @@ def test_frequent_phrases(spark, data_dir):
 
 
 def test_age_quantiles(spark, data_dir):
-    expected = exact(
-        data_dir,
-        """SELECT query, date_trunc('week', day)::DATE, count(*), list(day - posted_at)
-           FROM valid_hits WHERE day >= posted_at GROUP BY 1, 2""",
-    )
+    expected = exact(data_dir, "estimates", "exact_listing_ages")
     estimated = tuples(approx_listing_age_quantiles(spark, data_dir))
 
     for row, (*group, ages) in zip(estimated, sorted(expected), strict=True):

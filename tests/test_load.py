@@ -101,7 +101,7 @@ def test_a_source_label_must_fit_the_table(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_loading_the_archive_gives_the_expected_table_with_unique_ids(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    expected = exact(data_dir, "SELECT * FROM postings_after_staged")
+    expected = exact(data_dir, "plans", "postings_after_staged_files")
     stored_ids = {row[0] for row in expected}
 
     loaded = load_staging_files(spark, data_dir).collect()

@@ -23,7 +23,8 @@ from jobtide.models.standard_titles import (
 )
 from jobtide.models.title_clusters import cluster_job_titles
 from jobtide.operators.cleaning import clean_postings
-from tests.rows import bag, exact, frame, hit, posting, tuples
+from jobtide.sources.tables import read_table
+from tests.rows import bag, column_values, exact, frame, hit, posting, tuples
 
 
 @pytest.fixture
@@ -37,7 +38,7 @@ def odd_dir(request):
 
 
 def test_role_families_make_a_third_of_the_errors_of_guessing_at_most(spark, sample_dir):
-    labels = dict(exact(sample_dir, "SELECT * FROM role_labels"))
+    labels = dict(read_table(spark, sample_dir, "role_labels").collect())
     rows = classify_role_family(spark, sample_dir).collect()
     ((commonest, _),) = Counter(labels[row.ad_id] for row in rows if row.split == "train").most_common(1)
     held_out = [(row.predicted_family, labels[row.ad_id]) for row in rows if row.split == "test"]
@@ -47,11 +48,7 @@ def test_role_families_make_a_third_of_the_errors_of_guessing_at_most(spark, sam
 
 
 def test_every_posting_gets_a_split_and_a_family(spark, odd_dir):
-    expected = exact(
-        odd_dir,
-        """SELECT ad_id, CASE WHEN role_family IS NULL THEN 'unlabelled' WHEN ad_id % 5 = 0 THEN 'test' ELSE 'train' END
-           FROM job_postings LEFT JOIN role_labels USING (ad_id)""",
-    )
+    expected = exact(odd_dir, "models", "role_label_splits")
     assert tuples(classify_role_family(spark, odd_dir).dropna(), "ad_id", "split") == sorted(expected)
 
 
@@ -80,7 +77,7 @@ def test_clusters_explain_a_good_part_of_the_spread_of_titles(spark, sample_dir)
 
 
 def test_every_title_with_words_is_clustered_even_if_they_are_few(spark, odd_dir):
-    expected = exact(odd_dir, r"SELECT lower(title), count(*) FROM cleaned WHERE title ~ '(?s).*[\pL\pN].*' GROUP BY 1")
+    expected = exact(odd_dir, "models", "titles_with_words")
     clustered = cluster_job_titles(spark, odd_dir).where(F.col("cluster_id").between(0, 14))
     assert tuples(clustered, "title", "postings") == sorted(expected)
 
@@ -96,13 +93,7 @@ def test_long_listings_are_ranked_well_on_held_out_adverts(spark, large_dir):
 
 
 def test_outcomes_are_known_only_for_observable_adverts(spark, odd_dir):
-    expected = exact(
-        odd_dir,
-        """SELECT ad_id, if(observable, if(ad_id % 5 = 0, 'test', 'train'), 'open'), if(observable, days >= 14, NULL)
-           FROM (SELECT ad_id, max(day) - min(day) AS days,
-                        min(day) BETWEEN min(min(day)) OVER () + 1 AND max(max(day)) OVER () - 14 AS observable
-                 FROM valid_hits GROUP BY ad_id)""",
-    )
+    expected = exact(odd_dir, "models", "listing_outcomes")
     scored = predict_long_listings(spark, odd_dir).where(F.col("probability").between(0, 1))
     assert tuples(scored, "ad_id", "split", "long_listed") == sorted(expected)
 
@@ -124,14 +115,7 @@ def test_forecasts_are_unbiased_and_beat_the_recent_mean(spark, large_dir):
 
 
 def test_every_sizeable_city_gets_its_actuals_and_baseline(spark, odd_dir):
-    expected = exact(
-        odd_dir,
-        """SELECT city, day, count(*) FILTER (posted_at = day),
-                  count(*) FILTER (posted_at BETWEEN '2024-02-02' AND '2024-02-29') / 28
-           FROM cleaned, (SELECT DATE '2024-03-01' + n::INT AS day FROM range(28) AS days(n))
-           WHERE geo_level = 'city' AND city <> ''
-           GROUP BY city, day HAVING count(*) FILTER (posted_at < '2024-03-01') >= 30""",
-    )
+    expected = exact(odd_dir, "models", "city_actuals_and_baseline")
     forecasts = forecast_city_demand(spark, odd_dir).where(F.col("forecast").between(0, 1e6))
     assert bag(forecasts.drop("forecast").collect()) == bag(expected)
 
@@ -177,10 +161,9 @@ def test_standard_roles_cover_nearly_all_postings_and_their_reports_add_up(spark
     for row in canonical_job_titles(spark, sample_dir).collect():
         roles[row.role] += row.postings
 
-    assert [(roles.total(),)] == exact(sample_dir, "SELECT count(*) FROM job_postings")
+    assert roles.total() == len(column_values(sample_dir, "job_postings", "id"))
     assert roles.pop(OTHER_ROLE) < 0.02 * roles.total() and len(roles) < 50
     ranked = sorted(roles.items(), key=lambda role: (-role[1], role[0]))[:15]
     assert tuples(top_roles(spark, sample_dir)) == [(rank + 1, *role) for rank, role in enumerate(ranked)]
     months = role_demand_by_month(spark, sample_dir).groupBy("month").sum("postings", "share")
-    expected = exact(sample_dir, "SELECT month, count(*), 1 FROM cleaned WHERE month IS NOT NULL GROUP BY month")
-    assert bag(months.collect()) == bag(expected)
+    assert bag(months.collect()) == bag((*month, 1) for month in exact(sample_dir, "market", "jobs_by_month"))

@@ -11,6 +11,7 @@ from jobtide.operators.components import connected_components
 from jobtide.operators.dedup import first_arrivals
 from jobtide.operators.joins import hot_keys, salted_join
 from jobtide.operators.paging import union_feeds
+from jobtide.operators.pairs import explode_pairs
 from jobtide.operators.ranking import top_values
 from jobtide.operators.running import BLOCK, apply_in_order, with_preceding
 from jobtide.operators.terms import Vocabulary
@@ -40,6 +41,11 @@ def test_ties_at_the_cut_go_by_code_point(spark):
     assert top_values(names, "name", 4).collect() == [(1, "z", 2), (2, "B", 1), (3, "a", 1), (4, "～", 1)]
 
 
+def test_every_two_entries_make_one_pair(spark):
+    lists = frame(spark, "text string", zip([None, "x", "a b c"])).select(F.split("text", " ").alias("items"))
+    assert tuples(explode_pairs(lists, "items", "first", "second")) == [("a", "b"), ("a", "c"), ("b", "c")]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_the_plain_one(spark, how):
     keys = ["hot"] * 40 + ["unmatched"] * 15 + [None] * 12 + ["cold", "lonely"]

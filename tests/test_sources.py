@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from jobtide.schemas import RAW_FIELDS
 from jobtide.sources import csv_files
 from jobtide.sources import store as store_module
 from jobtide.sources.landing import read_landed_pages, write_landed_pages
@@ -81,7 +82,8 @@ def test_a_run_staged_in_many_parts_keeps_its_order_and_its_text(spark, tmp_path
     draw = random.Random(2)
     # Made-up noise from the characters that CSV readers tend to lose.
     titles = ["".join(draw.choices('a ,"\\\n\r\t\x00#\xa0🚀', k=draw.randint(0, 5))) for _ in range(500)]
-    hits = [hit(1, None, n % 50, page=n // 50, title=title) for n, title in enumerate(titles)] + [hit(2, "#7")]
+    hits = [hit(1, None, n % 50, page=n // 50, title=title) for n, title in enumerate(titles)]
+    hits += [hit(2, "#7"), hit(-3, None, **dict.fromkeys(RAW_FIELDS))]
 
     write_staging(frame(spark, "search_hits", hits).repartition(5), f"{tmp_path}/staging")
 
@@ -89,6 +91,7 @@ def test_a_run_staged_in_many_parts_keeps_its_order_and_its_text(spark, tmp_path
     assert len(parts) > 10
     assert all(part.read_bytes().startswith(f"{HEADER}\n".encode()) for part in parts)
     assert tuples(read_staging(spark, f"{tmp_path}/staging"), "file_id", "record_no", "id", "title") == [
+        (-3, 1, None, None),
         *((1, n + 1, None, title or None) for n, title in enumerate(titles)),
         (2, 1, "#7", "Data Analyst"),
     ]

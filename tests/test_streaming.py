@@ -156,11 +156,7 @@ def test_an_advert_is_announced_once_per_region_by_the_batch_that_first_shows_it
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_every_new_regional_advert_is_announced_with_one_of_its_hits(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    matching = exact(
-        data_dir,
-        """SELECT label, ad_id, title, location, fetched_at FROM valid_hits ANTI JOIN job_postings USING (ad_id)
-           JOIN term_matches ON text = location AND word_list = 'regions'""",
-    )
+    matching = exact(data_dir, "streaming", "new_regional_hits")
     announced = tuples(stream_new_regional_ads(spark, data_dir))
 
     assert [row[:2] for row in announced] == sorted({row[:2] for row in matching})
