@@ -29,17 +29,16 @@ def frequent_phrases(postings: DataFrame, min_share: float = 0.01, max_error: fl
 
     titles = postings.select(words("title").alias("words"), (F.spark_partition_id() % MERGE_GROUPS).alias("group"))
     phrases = F.array_distinct(F.transform(word_pairs(F.col("words")), lambda phrase: F.lower(phrase)))
-    # Spark cannot combine no sketches at all, so one null mention makes sure that there is one.
-    placeholder = postings.sparkSession.sql("VALUES (0, NULL)")
-    mentions = titles.select("group", F.explode(phrases).alias("phrase")).union(placeholder)
     sketch = (
-        mentions.groupBy("group")
+        titles.select("group", F.explode(phrases).alias("phrase"))
+        .groupBy("group")
         .agg(F.call_function("approx_top_k_accumulate", F.col("phrase"), counters).alias("sketch"))
+        # Without a grouping key, a task that has no sketch to combine fails.
+        .groupBy(F.lit("all"))
         .agg(F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"))
     )
     estimates = sketch.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)))
-    frequent = estimates.dropna().where(F.col("count") >= (min_share - max_error) * rows)
-    return frequent.toDF("phrase", "postings_estimate")
+    return estimates.where(F.col("count") >= (min_share - max_error) * rows).toDF("phrase", "postings_estimate")
 
 
 def approx_frequent_title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:

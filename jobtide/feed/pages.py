@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.defaults import MAX_PAGES
 from jobtide.functions.positions import count_positions, position_block
-from jobtide.operators.paging import NO_FIELDS, flatten_results, page_states, parse_pages, reached_pages, run_failures
+from jobtide.operators.paging import NO_FIELDS, flatten_results, page_states, parse_pages, run_failures
 from jobtide.schemas import PAGE_KEY
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
@@ -13,6 +14,12 @@ from jobtide.sources.tables import read_table
 _TYPE_BY_FIRST_CHARACTER = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
+def flat_feed(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """One hit per result of every page that ingest reads, even where another page fails its run."""
+    states = page_states(parse_pages(pages.where(F.col("page") <= max_pages)), max_pages)
+    return flatten_results(states.where(F.col("state") == "read"))
+
+
 def field_drift(pages: DataFrame) -> DataFrame:
     """Every key that results carry, per JSON type: how often, and from which day to which.
 
@@ -50,18 +57,18 @@ def _json_type(value: Column) -> Column:
 
 def page_result_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed page with its number of results, and what ingest does with it."""
-    parsed = parse_pages(read_table(spark, data_dir, "search_pages"), NO_FIELDS)
-    return page_states(parsed).select(*PAGE_KEY, "query", "result_count", "state")
+    states = page_states(parse_pages(read_table(spark, data_dir, "search_pages"), NO_FIELDS))
+    return states.select(*PAGE_KEY, "query", "result_count", "state")
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that an HTTP error or an unreadable body aborts, with the page to blame."""
-    return run_failures(reached_pages(read_table(spark, data_dir, "search_pages"), NO_FIELDS))
+    return run_failures(page_states(parse_pages(read_table(spark, data_dir, "search_pages"), NO_FIELDS)))
 
 
 def flatten_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results of all pages that ingest reads, as one flat feed that keeps duplicates."""
-    return flatten_results(reached_pages(read_table(spark, data_dir, "search_pages"))).drop("fetched_at")
+    return flat_feed(read_table(spark, data_dir, "search_pages")).drop("fetched_at")
 
 
 def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.defaults import COUNTRY_PREFIX
 from jobtide.functions.text import folded
+from jobtide.operators.joins import hot_keys, salted_join
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
 
@@ -46,11 +47,9 @@ def with_chains(places: DataFrame) -> DataFrame:
     steps = 1
     while not (growing := chains.where(F.size("chain") > steps)).isEmpty():
         onward = chains.select(F.col("place").alias("last"), F.col("chain").alias("onward"))
-        extended = (
-            growing.withColumn("last", F.element_at("chain", -1))
-            .join(onward, "last")
-            .withColumn("chain", F.array_union("chain", "onward"))
-        )
+        ends = growing.withColumn("last", F.element_at("chain", -1))
+        common_ends = hot_keys(ends.groupBy("last").count(), ["last"], "count")
+        extended = salted_join(ends, onward, common_ends, "place").withColumn("chain", F.array_union("chain", "onward"))
         finished = chains.where(F.size("chain") <= steps)
         chains = materialize(finished.unionByName(extended.select(*chains.columns)), "chains")
         steps *= 2

@@ -70,14 +70,9 @@ def page_states(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     )
 
 
-def reached_pages(pages: DataFrame, result_type: str = SEARCH_RESULT, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The parsed pages that ingest reads or fails on, once each, with their ``state``."""
-    parsed = parse_pages(pages.where(F.col("page") <= max_pages), result_type)
-    return page_states(parsed, max_pages).where(F.col("state").isin("read", "failed"))
-
-
-def run_failures(reached: DataFrame) -> DataFrame:
-    """One row per run with a failed page: the first such page, why it failed and what was lost."""
+def run_failures(states: DataFrame) -> DataFrame:
+    """One row per run that reaches a failed page: the first such page, why it failed and what was lost."""
+    reached = states.where(F.col("state") != "ignored")
     failed = F.col("state") == "failed"
     per_run = reached.groupBy("run_id").agg(
         F.min(F.when(failed, F.struct("query_rank", "page", "query", "status"))).alias("first"),

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from jobtide.defaults import MAX_PAGES
 from jobtide.operators.dedup import first_arrivals
-from jobtide.operators.joins import broadcast_if_small
-from jobtide.operators.paging import flatten_results, reached_pages, run_failures
-from jobtide.schemas import RAW_FIELDS
+from jobtide.operators.joins import broadcast_if_small, without
+from jobtide.operators.paging import flatten_results, page_states, parse_pages, run_failures
+from jobtide.schemas import PAGE_KEY, RAW_FIELDS
 from jobtide.sources.landing import read_landed_pages, write_landed_pages
 from jobtide.sources.scratch import cached, scratch_folder
 from jobtide.sources.staging import read_staging, write_staging
@@ -28,15 +28,17 @@ log = logging.getLogger(__name__)
 def sound_runs(pages: DataFrame, store: Store, max_pages: int = MAX_PAGES) -> Iterator[tuple[DataFrame, int]]:
     """Yield the hits of the runs that reach no failed page, and the number of runs that do.
 
-    Those are recorded in the store's ``failed_runs``. Every body is parsed only once.
+    Those are recorded in the store's ``failed_runs``. Every body is parsed once, and only the
+    counts of its results are shuffled. Repeated pages stay in, as deduplication follows anyway.
     """
-    with cached(reached_pages(pages.drop("country", "landed_at"), max_pages=max_pages)) as reached:
-        failures = store.replace(FAILED_RUNS, run_failures(reached))
+    within_cap = pages.where(F.col("page") <= max_pages).drop("country", "landed_at")
+    with cached(parse_pages(within_cap)) as parsed, cached(page_states(parsed.drop("results"), max_pages)) as states:
+        failures = store.replace(FAILED_RUNS, run_failures(states))
         failed = failures.count()
         if failed:
             log.warning("%d runs reach a failed page; see %s in %s", failed, FAILED_RUNS, store.root)
-        sound = reached.join(broadcast_if_small(failures.select("run_id"), failed), "run_id", "left_anti")
-        yield flatten_results(sound), failed
+        sound = parsed.join(broadcast_if_small(failures.select("run_id"), failed), "run_id", "left_anti")
+        yield flatten_results(without(sound, states.where(F.col("state") == "ignored").select(*PAGE_KEY))), failed
 
 
 def ingest(spark: SparkSession, landing: str, output: str, max_pages: int = MAX_PAGES) -> Store:

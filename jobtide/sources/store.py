@@ -134,13 +134,19 @@ class Store:
         files.move(self.spark, draft, f"{self.root}/commits/{self.version + 1:010d}.json")
         self.version += 1
 
-    def expired_folders(self, keep_commits: int) -> list[str]:
-        """The folders under ``root`` that only older commits use, for a retention job to remove."""
+    def expired_paths(self, keep_commits: int) -> list[str]:
+        """What a retention job may remove while no job is writing.
+
+        That is all older commits, the folders that only they use, and the leftovers of failed jobs.
+        """
         if keep_commits < 1:
             raise ValueError("at least the newest commit must be kept")
-        commits = self._commits()
-        expired = self._folders_of(commits[:-keep_commits]) - self._folders_of(commits[-keep_commits:])
-        return sorted(folder for folder in expired if folder.startswith(f"{self.root}/data/"))
+        commits, data = self._commits(), f"{self.root}/data/"
+        older, in_use = commits[:-keep_commits], self._folders_of(commits[-keep_commits:])
+        written = {data + name for name in files.list_names(self.spark, data)}
+        written |= {folder for folder in self._folders_of(older) if folder.startswith(data)}
+        unused = written - in_use - {folder.rpartition("/")[0] for folder in in_use}
+        return [f"{self.root}/commits/{commit}" for commit in older] + sorted(unused)
 
     def _compact(self, name: str, data_set: _DataSet) -> None:
         base, *changes = self._layers(data_set)

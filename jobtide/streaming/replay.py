@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobtide.operators.joins import broadcast_if_small
 from jobtide.sources import files
 from jobtide.sources.landing import stream_deliveries
 from jobtide.sources.scratch import materialize, scratch_folder
@@ -46,7 +47,8 @@ def _with_delivery(archive: DataFrame, whole_runs: bool, deliveries: int) -> Dat
     """Number the rows by which of ``deliveries`` periods, of about equal volume, they landed in."""
     if whole_runs:
         runs = materialize(archive.groupBy("run_id").agg(F.max("landed_at").alias("landed_at")), "runs")
-        return archive.join(_with_delivery(runs, False, deliveries).drop("landed_at"), "run_id")
+        numbered = _with_delivery(runs, False, deliveries).drop("landed_at")
+        return archive.join(broadcast_if_small(numbered, runs.count()), "run_id")
     shares = [(number + 1) / deliveries for number in range(deliveries)]
     period_ends = archive.agg(F.percentile_approx("landed_at", shares, 100)).scalar()
     delivery = F.size(F.filter("_ends", lambda end: end < F.col("landed_at")))

@@ -14,7 +14,8 @@ from jobtide.estimates.distinct import (
     approx_distinct_companies,
     update_daily_sketches,
 )
-from jobtide.estimates.phrases import approx_frequent_title_phrases
+from jobtide.estimates.phrases import approx_frequent_title_phrases, frequent_phrases
+from jobtide.session import session_defaults
 from jobtide.sources.store import Store
 from tests.rows import april, column_values, exact, frame, hit, posting, tuples, write_tables
 
@@ -68,6 +69,12 @@ def test_frequent_phrases(spark, data_dir):
         assert abs(estimate - counts[phrase]) <= 0.001 * len(titles)
 
 
+def test_phrase_sketches_are_combined_even_if_some_tasks_have_none(spark):
+    postings = frame(spark, "job_postings", [posting(1), posting(2, title="Tester")])
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert tuples(frequent_phrases(postings)) == [("data analyst", 1)]
+
+
 def test_age_quantiles(spark, data_dir):
     expected = exact(data_dir, "estimates", "exact_listing_ages")
     estimated = tuples(approx_listing_age_quantiles(spark, data_dir))

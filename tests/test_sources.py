@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from jobtide.schemas import RAW_FIELDS
-from jobtide.sources import csv_files
+from jobtide.sources import csv_files, files
 from jobtide.sources import store as store_module
 from jobtide.sources.landing import read_landed_pages, write_landed_pages
 from jobtide.sources.scratch import scratch_folder
@@ -31,8 +31,22 @@ def test_writes_are_invisible_until_committed_and_readers_keep_their_state(spark
     writer.commit()
     assert tuples(reader.read("pairs")) == [(1, "old")]
     assert tuples(Store(spark, str(tmp_path)).read("pairs")) == [(2, "new")]
-    assert writer.expired_folders(keep_commits=1) == [reader.folder("pairs")]
-    assert writer.expired_folders(keep_commits=2) == []
+
+
+def test_only_what_no_kept_commit_needs_is_expired(spark, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    partitioned, abandoned = store.new_folder("partitioned"), store.new_folder("abandoned")
+    for folder in (f"{partitioned}/a", f"{partitioned}/b", abandoned):
+        files.make_folder(spark, folder)
+    for name, folder in {"a": f"{partitioned}/a", "b": f"{partitioned}/b", "adopted": str(tmp_path)}.items():
+        store.register(name, folder)
+    store.commit()
+    store.unregister("b")
+    store.unregister("adopted")
+    store.commit()
+
+    assert store.expired_paths(keep_commits=2) == [abandoned]
+    assert store.expired_paths(1) == [f"{store.root}/commits/0000000001.json", abandoned, f"{partitioned}/b"]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
