@@ -20,7 +20,7 @@ from jobtide.schemas import JOB_POSTINGS
 from jobtide.session import build_session
 from jobtide.sources.jdbc import PostingsDatabase
 from jobtide.sources.landing import stream_deliveries
-from jobtide.sources.postings import POSTINGS, open_table, read_postings
+from jobtide.sources.postings import POSTINGS, open_table, read_for_report
 from jobtide.sources.scratch import materialize
 from jobtide.sources.staging import read_bundles, read_staging
 from jobtide.sources.store import Store
@@ -100,7 +100,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     if _is_database(args.postings):
         postings = materialize(PostingsDatabase(spark, args.postings, ad_id_column=args.ad_id_column).read(), "table")
     else:
-        postings = read_postings(Store(spark, args.postings))
+        postings = read_for_report(Store(spark, args.postings))
     _print_folders(publish_report(postings, args.output, args.as_of or datetime.now()))
 
 

@@ -13,6 +13,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column) -> Column:
+    """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows at that instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(datetime(1970, 1, 1)))
+
+
 def month_of(day: Column | str) -> Column:
     """A date's month as ``yyyy-MM``; null stays null."""
     return F.date_format(day, "yyyy-MM")

@@ -11,10 +11,9 @@ from jobtide.defaults import SOURCE
 from jobtide.operators.joins import broadcast_if_small, without
 from jobtide.operators.running import cut_into_blocks, with_preceding
 from jobtide.operators.upsert import batch_from_files
-from jobtide.operators.validation import check_records, file_quality, is_header, loadable, split_records
-from jobtide.plans.load import FILE_QUALITY
-from jobtide.schemas import RAW_FIELDS, RECORD_KEY
-from jobtide.sources.postings import apply_batch, open_table, read_postings
+from jobtide.operators.validation import split_records
+from jobtide.plans.load import FILE_QUALITY, screened_files
+from jobtide.sources.postings import POSTINGS, apply_batch, open_table
 from jobtide.sources.scratch import cached, scratch_folder
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table, table_path
@@ -27,34 +26,31 @@ def load_backlog(records: DataFrame, table: Store, through_file: int | None = No
 
     The table and the ledger are committed together, so after a failure neither shows the attempt.
     """
-    pending = records.select(*RECORD_KEY, "staged_at", *RAW_FIELDS)
-    if through_file is not None:
-        pending = pending.where(F.col("file_id") <= through_file)
+    pending = records if through_file is None else records.where(F.col("file_id") <= through_file)
     if LEDGER in table:
         pending = without(pending, table.read(LEDGER).select("file_id"))
 
-    with cached(check_records(pending).drop("id", "created")) as checked:
-        quality, files = table.upsert(FILE_QUALITY, file_quality(checked), ["file_id"])
-        if not files and LEDGER in table:
+    with screened_files(pending) as (accepted, quality):
+        if LEDGER in table and quality.isEmpty():
             return
-        accepted = loadable(checked.where(~is_header()), quality, "file_id")
-        table.upsert(LEDGER, _ledger_entries(accepted, quality, read_postings(table)), ["file_id"])
+        table.upsert(LEDGER, _ledger_entries(accepted, quality, table), ["file_id"])
+        table.upsert(FILE_QUALITY, quality, ["file_id"])
         apply_batch(table, batch_from_files(accepted, source))
     table.commit()
 
 
-def _ledger_entries(accepted: DataFrame, quality: DataFrame, stored: DataFrame) -> DataFrame:
-    """What each file does to the table, given the postings stored before the first of them."""
+def _ledger_entries(accepted: DataFrame, quality: DataFrame, table: Store) -> DataFrame:
+    """What each file will do to the table, which none of them has been applied to yet."""
     with cached(accepted.groupBy("ad_id").agg(F.min("file_id").alias("file_id"))) as first_named:
         adverts = broadcast_if_small(first_named.select("ad_id"), first_named.count())
-        known = stored.select("ad_id").join(adverts, "ad_id", "left_semi")
+        known = table.read(POSTINGS, only=adverts)
         inserted = first_named.join(known, "ad_id", "left_anti").groupBy("file_id").agg(F.count("*").alias("inserted"))
         named = accepted.groupBy("file_id").agg(F.count_distinct("ad_id").alias("named"))
         per_file = quality.select("file_id", "outcome").join(named, "file_id", "left").join(inserted, "file_id", "left")
         in_blocks = cut_into_blocks(per_file.fillna(0), ["file_id"])
 
     running = with_preceding(in_blocks, [], ["file_id"], sums={"inserted_earlier": F.col("inserted")})
-    stored_rows = stored.agg(F.count("*")).scalar()
+    stored_rows = table.read(POSTINGS).agg(F.count("*")).scalar()
     return running.select(
         "file_id",
         "outcome",

@@ -35,7 +35,8 @@ def refresh_market(
     a failed report leaves it in place. The hits go straight to the load, without staging CSV.
     """
     with sound_runs(read_landed_pages(table.spark, landing), table, max_pages) as (hits, failed_runs):
-        load = load_runs(hits, table, source)
+        # The report reads every posting anyway, and does so fastest from a table without change sets.
+        load = load_runs(hits, table, source, rewrite=True)
     publish_report(read_postings(table), report_root, as_of)
     return RefreshCounters(failed_runs + load.rolled_back, load.invalid_rows, load.invalid_dates)
 

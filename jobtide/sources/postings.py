@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators.upsert import TRACKED_POSTINGS, changed_postings, describe_batch, highest_id
 from jobtide.schemas import POSTING_COLUMNS
-from jobtide.sources.scratch import cached
+from jobtide.sources.scratch import cached, materialize
 from jobtide.sources.store import Store
 
 POSTINGS = "postings"
@@ -13,8 +13,7 @@ POSTINGS = "postings"
 def open_table(spark: SparkSession, root: str, start_from: str | None = None) -> Store:
     """Open the table under ``root`` for a load.
 
-    If there is none yet, it starts empty, or as the Parquet table at ``start_from``, which is
-    used where it lies and never changed.
+    If there is none yet, it starts empty, or as the Parquet table at ``start_from``, which is never changed.
     """
     table = Store(spark, root)
     if POSTINGS in table:
@@ -31,17 +30,23 @@ def read_postings(table: Store) -> DataFrame:
     return table.read(POSTINGS).select(*POSTING_COLUMNS)
 
 
-def apply_batch(table: Store, batch: DataFrame, incremental: bool = False) -> None:
+def read_for_report(table: Store) -> DataFrame:
+    """The postings, cheap to scan many times: any change sets are applied once, into scratch space."""
+    postings = read_postings(table)
+    return materialize(postings, "postings") if table.has_change_sets(POSTINGS) else postings
+
+
+def apply_batch(table: Store, batch: DataFrame, rewrite: bool = False) -> None:
     """Upsert a batch with one row per advert. Readers see it once the caller commits.
 
-    By default the merged table is written whole, which is the fastest to report from.
-    ``incremental`` writes only the changed rows, which suits frequent small loads.
+    A table's first load writes the merged table whole, and so does one with ``rewrite``. Any other
+    writes only the postings that it changes.
     """
     last_id = highest_id(table.read_with_superseded(POSTINGS))
     with cached(batch):
         adverts, oldest_run = describe_batch(batch)
         changes = changed_postings(table.read(POSTINGS, only=adverts), batch, last_id, oldest_run)
-        if incremental:
-            table.upsert(POSTINGS, changes, ["ad_id"])
-        else:
+        if rewrite or table.version == 0:
             table.replace(POSTINGS, changes.unionByName(table.read(POSTINGS).join(adverts, "ad_id", "left_anti")))
+        else:
+            table.upsert(POSTINGS, changes, ["ad_id"])

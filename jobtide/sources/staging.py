@@ -11,6 +11,7 @@ There are two layouts, and both are read into the same columns: ``file_id``, ``r
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.dates import utc_wall_clock
 from jobtide.functions.text import blank_to_null
 from jobtide.operators.running import BLOCK, with_preceding
 from jobtide.schemas import HIT_KEY, RAW_FIELDS, RAW_RECORD, RECORD_KEY
@@ -35,8 +36,8 @@ def write_staging(hits: DataFrame, path: str) -> None:
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """The records of staging folders, numbered from 1 within each. A missing path is an error.
 
-    CSV files outside such a folder, a single file for instance, form staged file 0.
-    ``staged_at`` is the time, in UTC, at which a part was last written.
+    ``staged_at`` is the time, in UTC, at which a part was last written. A CSV file outside such a
+    folder is a staged file of its own, with that time in epoch milliseconds as its ``file_id``.
     """
     # Spark would otherwise start a task for every folder, just to list it.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
@@ -45,11 +46,11 @@ def read_staging(spark: SparkSession, path: str) -> DataFrame:
 
     part_path = F.col("_metadata.file_path")
     file_id = blank_to_null(F.regexp_extract(part_path, _FILE_ID_IN_PATH, 1)).cast("bigint")
-    written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    written_at = F.col("_metadata.file_modification_time")
     records = parts.select(
         *RAW_FIELDS,
-        F.coalesce(file_id, F.lit(0)).alias("file_id"),
-        F.convert_timezone(None, F.lit("UTC"), written_at).alias("staged_at"),
+        F.coalesce(file_id, F.unix_millis(written_at)).alias("file_id"),
+        utc_wall_clock(written_at).alias("staged_at"),
         # Shorter names first, so that part 10 follows part 9.
         F.struct(F.length(part_path), part_path).alias(BLOCK),
         # One task reads a part from start to end, so this rises with the records, on a retry too.

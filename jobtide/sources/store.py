@@ -64,6 +64,10 @@ class Store:
         """The schema that a data set was registered with."""
         return self._find(name).schema
 
+    def has_change_sets(self, name: str) -> bool:
+        """Whether reading a data set takes more than a scan of one folder."""
+        return len(self._find(name).folders) > 1
+
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The rows of a Parquet data set, with its change sets applied.
 

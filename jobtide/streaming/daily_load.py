@@ -19,13 +19,13 @@ def start_daily_load(
 ) -> StreamingQuery:
     """Load a stream of whole runs into the postings table under ``table_root``.
 
-    The table is the only state. Each batch commits just the postings it changes, together with its
-    runs' counters. A late run cannot undo a newer one, and a repeated run changes nothing.
+    The table is the only state. Each batch commits its changes together with its runs' counters.
+    A late run cannot undo a newer one, and a repeated run changes nothing.
     """
     spark = hits.sparkSession
 
     def load_batch(runs: DataFrame, _batch_id: int) -> None:
-        load_runs(runs, open_table(spark, table_root, start_from), source, incremental=True)
+        load_runs(runs, open_table(spark, table_root, start_from), source)
 
     return start_stream(hits, table_root, load_batch, interval)
 

@@ -32,7 +32,7 @@ def start_daily_trend(
 ) -> StreamingQuery:
     """Publish the national and regional postings per day, from ``days`` before ``as_of`` onward.
 
-    The trends start from ``postings``, which must stay as they are for the life of the stream.
+    The trends start from ``postings``; those and ``as_of`` are fixed for the life of the stream.
     An advert whose date or place is edited moves from its old count to its new one.
     """
 

@@ -8,7 +8,7 @@ from jobtide.plans.backlog import LEDGER, load_backlog
 from jobtide.plans.load import FILE_QUALITY, LoadCounters, load_files, load_runs, load_staging_files
 from jobtide.plans.month_folders import create_month_table, read_months, upsert_months
 from jobtide.plans.rebuild import rebuild_table
-from jobtide.sources.postings import open_table, read_postings
+from jobtide.sources.postings import POSTINGS, open_table, read_for_report, read_postings
 from jobtide.sources.store import Store
 from jobtide.sources.tables import table_path
 from tests.rows import april, bag, exact, frame, hit, posting, staged_file, tuples, write_tables
@@ -56,15 +56,15 @@ def test_records_are_validated_and_the_last_one_wins(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("incremental", [False, True])
-def test_an_update_overwrites_blindly_and_loading_again_changes_nothing(spark, reopen, incremental):
+@pytest.mark.parametrize("rewrite", [False, True])
+def test_an_update_overwrites_blindly_and_loading_again_changes_nothing(spark, reopen, rewrite):
     staged = records(
         spark,
         staged_file(1, "1,B,,Bari,,u", "3,C,Beta,Bari,,u"),
         staged_file(2, "3,D,Beta,Bari,,u"),
         staged_file(3, "2,Lost with its file,,Bari,,u", f"4,{'x' * 256},,Bari,,u"),
     )
-    assert load_files(staged, reopen(), incremental=incremental).rolled_back == 1
+    assert load_files(staged, reopen(), rewrite=rewrite).rolled_back == 1
     loaded = read_postings(reopen())
 
     assert tuples(loaded, "ad_id", "source", "title", "company", "posted_at", "created_at") == [
@@ -76,8 +76,9 @@ def test_an_update_overwrites_blindly_and_loading_again_changes_nothing(spark, r
     assert (ids[1], ids[2]) == (50, 60) and ids[3] > 60
     assert tuples(reopen().read(FILE_QUALITY).where("outcome = 'rolled_back'"), "file_id") == [(3,)]
 
-    load_files(staged, reopen(), incremental=incremental)
-    assert tuples(read_postings(reopen())) == tuples(loaded)
+    load_files(staged, reopen(), rewrite=rewrite)
+    assert tuples(read_for_report(reopen())) == tuples(loaded)
+    assert reopen().has_change_sets(POSTINGS) != rewrite
 
 
 def test_a_late_run_brings_created_at_forward_but_overwrites_nothing_newer(spark, reopen):

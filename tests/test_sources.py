@@ -1,7 +1,6 @@
 import os
 import random
 import shutil
-from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -15,7 +14,7 @@ from jobtide.sources.scratch import scratch_folder
 from jobtide.sources.staging import read_bundles, read_staging, write_staging
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table
-from tests.rows import HEADER, frame, hit, tuples
+from tests.rows import HEADER, april, frame, hit, tuples
 
 PAIRS = "key bigint, value string"
 
@@ -111,14 +110,16 @@ def test_a_run_staged_in_many_parts_keeps_its_order_and_its_text(spark, tmp_path
     ]
 
 
-def test_a_single_file_with_windows_line_ends_is_one_staged_file(spark, tmp_path):
-    path = tmp_path / "adverts.csv"
-    path.write_bytes(b'any,header\r\n1,A,,"Roma, Lazio",,u1\r\n2,Short\r\n3,B,Acme,Bari,,u3,extra\r\n')
-    os.utime(path, (0, 86_400))
-    assert tuples(read_staging(spark, str(path)), "file_id", "record_no", "staged_at", "id", "redirect_url") == [
-        (0, 1, datetime(1970, 1, 2), "1", "u1"),
-        (0, 2, datetime(1970, 1, 2), "2", None),
-        (0, 3, datetime(1970, 1, 2), "3", "u3"),
+def test_loose_files_are_staged_in_the_order_in_which_they_were_written(spark, tmp_path):
+    older, newer = tmp_path / "z.csv", tmp_path / "a.csv"
+    older.write_bytes(b'any,header\r\n1,A,,"Roma, Lazio",,u1\r\n2,Short\r\n')
+    newer.write_bytes(b"header\n3,B,Acme,Bari,,u3,extra")
+    os.utime(older, (0, 1_711_951_200))
+    os.utime(newer, (0, 1_711_951_201))
+    assert tuples(read_staging(spark, str(tmp_path)), "file_id", "record_no", "staged_at", "id", "redirect_url") == [
+        (1_711_951_200_000, 1, april(1), "1", "u1"),
+        (1_711_951_200_000, 2, april(1), "2", None),
+        (1_711_951_201_000, 1, april(1, seconds=1), "3", "u3"),
     ]
 
 
