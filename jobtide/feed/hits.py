@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.positions import count_positions, position_block
 from jobtide.operators.dedup import ORDER_IN_RUN, first_arrivals, keep_first, keep_last
-from jobtide.operators.joins import matching
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.validation import check_records, oversized_values, valid_records
 from jobtide.schemas import CONTENT, HIT_KEY, PAGE_KEY, RAW_FIELDS
 from jobtide.sources.scratch import materialize
@@ -25,7 +25,7 @@ def overlong_hits(hits: DataFrame) -> DataFrame:
     """
     values = oversized_values(check_records(hits))
     suspects = materialize(values.select(*HIT_KEY, "id", "field", "ad_id", "size", "max_size").distinct(), "overlong")
-    copies = matching(hits.select(*HIT_KEY, "id"), suspects.select("run_id", "id"))
+    copies = KeySet(suspects.select("run_id", "id")).keep(hits.select(*HIT_KEY, "id"))
     return suspects.join(keep_first(copies, ["run_id", "id"], ORDER_IN_RUN), HIT_KEY, "left_semi").drop("id")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CONTROLS_AND_SPACE = "".join(map(chr, range(0x21)))
+# What str.strip removes: the 29 characters from the tab to the ideographic space, U+3000.
 UNICODE_WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 

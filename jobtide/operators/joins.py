@@ -19,16 +19,6 @@ def broadcast_if_small(keys: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys
 
 
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys``. These are counted first, so they should be stored or cached."""
-    return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_semi")
-
-
-def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys``. These are counted first, so they should be stored or cached."""
-    return rows.join(broadcast_if_small(keys, keys.count()), keys.columns, "left_anti")
-
-
 def hot_keys(
     counts: DataFrame, keys: Sequence[str], rows: str, rows_per_shard: int = ROWS_PER_SHARD
 ) -> DataFrame:

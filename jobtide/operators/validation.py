@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.fields import csv_fields, csv_value, parse_ad_id, written_date
 from jobtide.functions.text import is_blank, trimmed
-from jobtide.operators.joins import without
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.projection import with_computed_once
 from jobtide.schemas import RAW_FIELDS, RECORD_KEY
 
@@ -119,7 +119,7 @@ def file_quality(checked: DataFrame) -> DataFrame:
 
 def loadable(checked: DataFrame, quality: DataFrame, unit: str) -> DataFrame:
     """The valid records of the files or runs that ``quality`` does not roll back."""
-    return without(checked.where("valid"), quality.where(F.col("outcome") == ROLLED_BACK).select(unit))
+    return KeySet(quality.where(F.col("outcome") == ROLLED_BACK).select(unit)).remove(checked.where("valid"))
 
 
 def _quality_flags(counted: Column) -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.defaults import SOURCE
-from jobtide.operators.joins import broadcast_if_small, without
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.running import cut_into_blocks, with_preceding
 from jobtide.operators.upsert import batch_from_files
 from jobtide.operators.validation import split_records
@@ -28,12 +28,12 @@ def load_backlog(records: DataFrame, table: Store, through_file: int | None = No
     """
     pending = records if through_file is None else records.where(F.col("file_id") <= through_file)
     if LEDGER in table:
-        pending = without(pending, table.read(LEDGER).select("file_id"))
+        pending = KeySet(table.read(LEDGER).select("file_id")).remove(pending)
 
     with screened_files(pending) as (accepted, quality):
         if LEDGER in table and quality.isEmpty():
             return
-        table.upsert(LEDGER, _ledger_entries(accepted, quality, table), ["file_id"])
+        table.append(LEDGER, _ledger_entries(accepted, quality, table))
         table.upsert(FILE_QUALITY, quality, ["file_id"])
         apply_batch(table, batch_from_files(accepted, source))
     table.commit()
@@ -42,8 +42,7 @@ def load_backlog(records: DataFrame, table: Store, through_file: int | None = No
 def _ledger_entries(accepted: DataFrame, quality: DataFrame, table: Store) -> DataFrame:
     """What each file will do to the table, which none of them has been applied to yet."""
     with cached(accepted.groupBy("ad_id").agg(F.min("file_id").alias("file_id"))) as first_named:
-        adverts = broadcast_if_small(first_named.select("ad_id"), first_named.count())
-        known = table.read(POSTINGS, only=adverts)
+        known = table.read(POSTINGS, only=KeySet(first_named.select("ad_id")))
         inserted = first_named.join(known, "ad_id", "left_anti").groupBy("file_id").agg(F.count("*").alias("inserted"))
         named = accepted.groupBy("file_id").agg(F.count_distinct("ad_id").alias("named"))
         per_file = quality.select("file_id", "outcome").join(named, "file_id", "left").join(inserted, "file_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobtide.defaults import MAX_PAGES
 from jobtide.operators.dedup import first_arrivals
-from jobtide.operators.joins import broadcast_if_small, without
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.paging import flatten_results, page_states, parse_pages, run_failures
 from jobtide.schemas import PAGE_KEY, RAW_FIELDS
 from jobtide.sources.landing import read_landed_pages, write_landed_pages
@@ -33,12 +33,11 @@ def sound_runs(pages: DataFrame, store: Store, max_pages: int = MAX_PAGES) -> It
     """
     within_cap = pages.where(F.col("page") <= max_pages).drop("country", "landed_at")
     with cached(parse_pages(within_cap)) as parsed, cached(page_states(parsed.drop("results"), max_pages)) as states:
-        failures = store.replace(FAILED_RUNS, run_failures(states))
-        failed = failures.count()
-        if failed:
-            log.warning("%d runs reach a failed page; see %s in %s", failed, FAILED_RUNS, store.root)
-        sound = parsed.join(broadcast_if_small(failures.select("run_id"), failed), "run_id", "left_anti")
-        yield flatten_results(without(sound, states.where(F.col("state") == "ignored").select(*PAGE_KEY))), failed
+        failed = KeySet(store.replace(FAILED_RUNS, run_failures(states)).select("run_id"))
+        if failed.size:
+            log.warning("%d runs reach a failed page; see %s in %s", failed.size, FAILED_RUNS, store.root)
+        ignored = KeySet(states.where(F.col("state") == "ignored").select(*PAGE_KEY))
+        yield flatten_results(ignored.remove(failed.remove(parsed))), failed.size
 
 
 def ingest(spark: SparkSession, landing: str, output: str, max_pages: int = MAX_PAGES) -> Store:

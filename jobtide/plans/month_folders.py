@@ -11,15 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import month_or_undated
-from jobtide.operators.joins import without
-from jobtide.operators.upsert import (
-    TRACKED_COLUMNS,
-    TRACKED_POSTINGS,
-    batch_from_hits,
-    changed_postings,
-    describe_batch,
-    highest_id,
-)
+from jobtide.operators.key_sets import KeySet
+from jobtide.operators.upsert import TRACKED_COLUMNS, TRACKED_POSTINGS, batch_from_hits, changed_postings, highest_id
 from jobtide.operators.validation import valid_records
 from jobtide.sources import files
 from jobtide.sources.scratch import cached, materialize, scratch_folder
@@ -44,15 +37,13 @@ def upsert_months(table: Store, batch: DataFrame) -> DataFrame:
     """Apply a batch with one row per advert. Returns ``(ad_id, old_month, month)`` for each changed posting."""
     stored = read_months(table)
     with cached(batch):
-        adverts, oldest_run = describe_batch(batch)
-        matches = materialize(stored.join(adverts, "ad_id", "left_semi"), "matches")
-        upserted = changed_postings(matches, batch, highest_id(stored), oldest_run)
-        changes = materialize(_differences(matches, upserted), "changes")
+        matches = materialize(KeySet(batch.select("ad_id")).keep(stored), "matches")
+        changes = materialize(_differences(matches, changed_postings(matches, batch, highest_id(stored))), "changes")
 
     named_months = changes.select(F.explode(F.array_compact(F.array("month", "old_month")))).distinct()
     touched = [month for (month,) in named_months.collect()]
     if touched:
-        staying = without(read_months(table, touched), changes.select("ad_id"))
+        staying = KeySet(changes.select("ad_id")).remove(read_months(table, touched))
         _replace_months(table, touched, staying.unionByName(changes.select(*TRACKED_COLUMNS)))
     return changes.select("ad_id", "old_month", "month")
 

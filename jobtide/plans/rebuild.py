@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import moment
-from jobtide.operators.joins import without
+from jobtide.operators.key_sets import KeySet
 from jobtide.plans.load import load_runs
 from jobtide.schemas import CONTENT
 from jobtide.sources.postings import POSTINGS, open_table
@@ -24,7 +24,7 @@ def rebuild_table(hits: DataFrame, root: str, as_of: datetime) -> Store:
         raise FileExistsError(f"{root} is in use; a rebuild needs a place of its own")
     too_late = F.col("landed_at") > moment(as_of)
     with cached(hits.where(too_late).select("run_id").distinct()) as unfinished_runs:
-        load_runs(without(hits.where(~too_late), unfinished_runs), table)
+        load_runs(KeySet(unfinished_runs).remove(hits.where(~too_late)), table)
     return table
 
 

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.schemas import SEARCH_PAGES, TABLES
 
+# By default Spark silently skips files written more than a week before the newest, as late ones may be.
+MAX_FILE_AGE = "3650d"
+
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
     """One row per landed response. A damaged line is an error, since skipping it would lose a page unseen."""
@@ -21,4 +24,5 @@ def stream_deliveries(spark: SparkSession, landing: str, table: str) -> DataFram
     A delivery is a folder of Parquet files that is written elsewhere and then moved in. All its
     files thus reach the same micro-batch, which keeps a run whole however many files it spans.
     """
-    return spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", True).parquet(landing)
+    reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
+    return reader.parquet(landing)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.operators.upsert import TRACKED_POSTINGS, changed_postings, describe_batch, highest_id
+from jobtide.operators.key_sets import KeySet
+from jobtide.operators.upsert import TRACKED_POSTINGS, changed_postings, highest_id
 from jobtide.schemas import POSTING_COLUMNS
 from jobtide.sources.scratch import cached, materialize
 from jobtide.sources.store import Store
@@ -44,9 +45,9 @@ def apply_batch(table: Store, batch: DataFrame, rewrite: bool = False) -> None:
     """
     last_id = highest_id(table.read_with_superseded(POSTINGS))
     with cached(batch):
-        adverts, oldest_run = describe_batch(batch)
-        changes = changed_postings(table.read(POSTINGS, only=adverts), batch, last_id, oldest_run)
+        adverts = KeySet(batch.select("ad_id"))
+        changes = changed_postings(table.read(POSTINGS, only=adverts), batch, last_id)
         if rewrite or table.version == 0:
-            table.replace(POSTINGS, changes.unionByName(table.read(POSTINGS).join(adverts, "ad_id", "left_anti")))
+            table.replace(POSTINGS, changes.unionByName(adverts.remove(table.read(POSTINGS))))
         else:
             table.upsert(POSTINGS, changes, ["ad_id"])

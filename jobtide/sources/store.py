@@ -17,10 +17,10 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.key_sets import KeySet
 from jobtide.sources import files
 
 # Beyond this many, change sets are merged into one; into the base, once they amount to this share of it.
@@ -35,7 +35,6 @@ class _DataSet:
     folders: list[str]
     schema: str | None = None
     key: list[str] = field(default_factory=list)
-    changed_rows: int = 0
 
 
 class Store:
@@ -68,16 +67,17 @@ class Store:
         """Whether reading a data set takes more than a scan of one folder."""
         return len(self._find(name).folders) > 1
 
-    def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
-        """The rows of a Parquet data set, with its change sets applied.
-
-        With ``only``, a table of keys, every folder is narrowed to those before anything else is done.
-        """
+    def read(self, name: str, only: KeySet | None = None) -> DataFrame:
+        """The rows of a Parquet data set, or ``only`` those with some keys, with its change sets applied."""
         data_set = self._find(name)
-        layers = self._layers(data_set)
-        if only is not None:
-            layers = [rows.join(only, only.columns, "left_semi").select(*rows.columns) for rows in layers]
-        return _overlay(layers, data_set)
+        base, *changes = (only.keep(rows) if only else rows for rows in self._layers(data_set))
+        if not changes:
+            return base
+        changed = _merge_change_sets(changes, data_set.key)
+        if data_set.key:
+            keys = reduce(DataFrame.unionByName, changes).select(*data_set.key)
+            base = base.join(keys, data_set.key, "left_anti") if only else KeySet(keys).remove(base)
+        return changed.unionByName(base)
 
     def read_with_superseded(self, name: str) -> DataFrame:
         """The rows of a data set, including those that change sets have replaced. This needs no join."""
@@ -107,27 +107,23 @@ class Store:
         self.register(name, folder, written.schema.toDDL())
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
-        """Let ``rows`` replace all stored rows with their keys. Returns them as written, and their number.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Let ``rows`` replace all stored rows with their keys, and return them as written.
 
         They are stored as a change set, so the cost follows the size of the batch, not of the data set.
         """
         if name not in self:
-            written = self.replace(name, rows)
-            return written, written.count()
+            return self.replace(name, rows)
         folder, written = self._write(name, rows)
-        count = written.count()
         data_set = self._data_sets[name]
-        if count:
-            data_set.folders.append(self._relative(folder))
-            data_set.key = list(key)
-            data_set.changed_rows += count
+        data_set.folders.append(self._relative(folder))
+        data_set.key = list(key)
         if len(data_set.folders) - 1 > MAX_CHANGE_SETS:
             self._compact(name, data_set)
-        return written, count
+        return written
 
-    def append(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Add rows to a data set that has no key. Returns them as written, and their number."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a data set that has no key, and return them as written."""
         return self.upsert(name, rows, key=[])
 
     def commit(self) -> None:
@@ -154,12 +150,11 @@ class Store:
 
     def _compact(self, name: str, data_set: _DataSet) -> None:
         base, *changes = self._layers(data_set)
-        if data_set.changed_rows >= MAX_CHANGED_SHARE * base.count():
+        if reduce(DataFrame.unionByName, changes).count() >= MAX_CHANGED_SHARE * base.count():
             self.replace(name, self.read(name))
         else:
-            folder, merged = self._write(name, _overlay(changes, data_set))
+            folder, _ = self._write(name, _merge_change_sets(changes, data_set.key))
             data_set.folders[1:] = [self._relative(folder)]
-            data_set.changed_rows = merged.count()
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = self.new_folder(name)
@@ -192,14 +187,10 @@ class Store:
         return {folder for data_set in data_sets for folder in self._paths(data_set)}
 
 
-def _overlay(layers: list[DataFrame], data_set: _DataSet) -> DataFrame:
-    """Each key's rows from the last layer that has it. The base is not shuffled while changes are few."""
-    if not data_set.key:
-        return reduce(DataFrame.unionByName, layers)
-    base, *changes = (rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
-    changed = reduce(DataFrame.unionByName, changes)
-    newest = changed.groupBy(*data_set.key).agg(F.max("_layer").alias("_layer")).alias("newest")
-    same_key = [F.col(f"stored.{name}") == F.col(f"newest.{name}") for name in data_set.key]
-    superseded = [*same_key, F.col("stored._layer") < F.col("newest._layer")]
-    stored = base.unionByName(changed).alias("stored")
-    return stored.join(broadcast_if_small(newest, data_set.changed_rows), superseded, "left_anti").drop("_layer")
+def _merge_change_sets(changes: list[DataFrame], key: list[str]) -> DataFrame:
+    """Each key's rows from the last change set that has it; without a key, the rows of all."""
+    if not key or len(changes) == 1:
+        return reduce(DataFrame.unionByName, changes)
+    numbered = reduce(DataFrame.unionByName, (rows.withColumn("_set", F.lit(n)) for n, rows in enumerate(changes)))
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("_set"))
+    return numbered.withColumn("_set", F.rank().over(newest_first)).where(F.col("_set") == 1).drop("_set")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.operators.dedup import keep_first
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.terms import Vocabulary
 from jobtide.operators.validation import valid_records
 from jobtide.sources import files
@@ -38,10 +38,8 @@ def announce(hits: DataFrame, batch_id: int, output: str, postings: DataFrame, r
     located = tagged.select(F.explode("regions").alias("region_name"), *places.columns)
 
     with cached(keep_first(located, ["region_name", "ad_id"], ["fetched_at", "title", "location"])) as candidates:
-        # Both large tables are narrowed to this batch's adverts, so neither is shuffled whole.
-        adverts = broadcast_if_small(candidates.select("ad_id"), candidates.count())
-        stored = postings.join(adverts, "ad_id", "left_semi")
-        announced = read_announcements(spark, output).join(adverts, "ad_id", "left_semi")
+        adverts = KeySet(candidates.select("ad_id"))
+        stored, announced = adverts.keep(postings), adverts.keep(read_announcements(spark, output))
         news = candidates.join(stored, "ad_id", "left_anti").join(announced, ["region_name", "ad_id"], "left_anti")
         news.withColumn("batch", F.lit(batch_id).cast("bigint")).write.parquet(f"{output}/announcements", mode="append")
 

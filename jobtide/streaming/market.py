@@ -53,9 +53,14 @@ def start_daily_trend(
 
     sightings = valid_records(hits).select("ad_id", *HIT_KEY, "fetched_at", "location", "posted_at")
     latest = keep_last(sightings, ["ad_id"], HIT_KEY, F.min("fetched_at").alias("first_seen"))
-    opening = in_trend(postings.withColumn("sign", F.lit(1))).drop("sign")
-    stored = postings.select("ad_id", F.struct("location", "posted_at", "created_at").alias("stored"))
-    trends = LiveTotals(["ad_id"], ["day"], ["postings", "regional_postings"], in_place_of_stored, stored, opening)
+    trends = LiveTotals(
+        key=["ad_id"],
+        groups=["day"],
+        measures=["postings", "regional_postings"],
+        contributions=in_place_of_stored,
+        context=postings.select("ad_id", F.struct("location", "posted_at", "created_at").alias("stored")),
+        opening=in_trend(postings.withColumn("sign", F.lit(1))).drop("sign"),
+    )
     return trends.start(latest.select("ad_id", "location", "posted_at", "first_seen"), output, interval)
 
 
@@ -65,8 +70,14 @@ def start_top_companies(
     """Publish the companies with the most adverts. An advert belongs to the company of its last valid hit."""
     latest = keep_last(valid_records(hits).select("ad_id", *HIT_KEY, "company"), ["ad_id"], HIT_KEY)
     owners = latest.select("ad_id", stripped("company").alias("company"), F.lit(1).alias("count"))
-    ranking = partial(rank_counts, label="company", size=size)
-    return LiveTotals(["ad_id"], ["company"], ["count"], with_company, present=ranking).start(owners, output, interval)
+    ranking = LiveTotals(
+        key=["ad_id"],
+        groups=["company"],
+        measures=["count"],
+        contributions=with_company,
+        present=partial(rank_counts, label="company", size=size),
+    )
+    return ranking.start(owners, output, interval)
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:

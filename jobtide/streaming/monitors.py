@@ -34,7 +34,8 @@ def start_fetch_health(pages: DataFrame, output: str, interval: str | None = Non
         .groupBy(*PAGE_KEY, hour_start("fetched_at").alias("hour_start"), "country")
         .agg(*(F.max(fact.cast("bigint")).alias(name) for name, fact in facts.items()))
     )
-    return LiveTotals(PAGE_KEY, ["hour_start", "country"], list(facts)).start(per_page, output, interval)
+    totals = LiveTotals(key=PAGE_KEY, groups=["hour_start", "country"], measures=list(facts))
+    return totals.start(per_page, output, interval)
 
 
 def term_progress(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -93,7 +94,13 @@ def start_reject_rates(hits: DataFrame, output: str, interval: str | None = None
         .groupBy(*key)
         .agg(*(count_positions("pos", where).alias(name) for name, where in counted.items()))
     )
-    totals = LiveTotals(key, ["window_start", "query"], list(counted), _in_sliding_windows, present=_with_reject_rate)
+    totals = LiveTotals(
+        key=key,
+        groups=["window_start", "query"],
+        measures=list(counted),
+        contributions=_in_sliding_windows,
+        present=_with_reject_rate,
+    )
     return totals.start(per_page, output, interval)
 
 

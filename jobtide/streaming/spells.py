@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.defaults import PAGE_SIZE
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.validation import valid_records
 from jobtide.sources.store import Store
 from jobtide.streaming.replay import replay
@@ -58,8 +58,8 @@ def spells(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
 
 def update_spells(hits: DataFrame, store: Store, max_gap_days: int = MAX_GAP_DAYS) -> None:
     """Commit a batch of hits: their sightings, and new spells in place of those of their adverts."""
-    added, count = store.append(SIGHTINGS, daily_sightings(hits))
-    history = store.read(SIGHTINGS, only=broadcast_if_small(added.select("ad_id").distinct(), count))
+    added = store.append(SIGHTINGS, daily_sightings(hits))
+    history = store.read(SIGHTINGS, only=KeySet(added.select("ad_id").distinct()))
     store.upsert(RESULT, spells(history, max_gap_days), ["ad_id"])
     store.commit()
 

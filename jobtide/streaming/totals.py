@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.key_sets import KeySet
 from jobtide.sources.store import Store
 from jobtide.streaming.runner import RESULT, start_stream
 
@@ -20,7 +20,7 @@ DETAILS = "details"
 TOTALS = "totals"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, kw_only=True)
 class LiveTotals:
     """Sums of ``measures`` per ``groups``, over the latest row for each ``key``.
 
@@ -48,13 +48,13 @@ class LiveTotals:
     def apply(self, spark: SparkSession, updates: DataFrame, output: str) -> None:
         """Commit one batch. Applied twice, it takes back exactly what it adds."""
         committed, store = Store(spark, output), Store(spark, output)
-        updates, count = store.upsert(DETAILS, updates, self.key)
-        keys = broadcast_if_small(updates.select(*self.key), count)
+        updates = store.upsert(DETAILS, updates, self.key)
+        keys = KeySet(updates.select(*self.key))
         signed = updates.withColumn("sign", F.lit(1))
         if DETAILS in committed:
             signed = signed.unionByName(committed.read(DETAILS, only=keys).withColumn("sign", F.lit(-1)))
         if self.context is not None:
-            signed = signed.join(self.context.join(keys, keys.columns, "left_semi"), keys.columns, "left")
+            signed = signed.join(keys.keep(self.context), list(self.key), "left")
         if self.contributions:
             signed = self.contributions(signed)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.components import connected_components
 from jobtide.operators.dedup import first_arrivals
 from jobtide.operators.joins import hot_keys, salted_join
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.paging import union_feeds
 from jobtide.operators.pairs import explode_pairs
 from jobtide.operators.ranking import top_values
@@ -57,6 +58,21 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     assert tuples(salted_join(rows, other, hot, "n", how)) == tuples(rows.join(other, "key", how))
 
 
+@pytest.mark.parametrize(
+    "ids, max_broadcast",
+    [([], 0), ([-1, 3, 300], 3), ([-1, 3, 4, 255], 2), ([3, 300, 600], 1), ([3, 2**40, -(2**63)], 1)],
+    ids=["empty", "broadcast", "fine ranges", "coarse ranges", "shuffled"],
+)
+def test_a_key_set_splits_a_table_the_same_way_at_any_size(spark, ids, max_broadcast):
+    rows = sorted((kind, key) for kind in "ab" for key in (-(2**63), -300, -1, 0, 3, 4, 255, 256, 300, 2**40))
+    table = frame(spark, "kind string, key bigint", rows)
+    keys = KeySet(frame(spark, "key bigint, kind string", [(key, "a") for key in ids]), max_broadcast)
+
+    expected = [(kind, key) for kind, key in rows if kind == "a" and key in ids]
+    assert tuples(keys.keep(table)) == expected
+    assert tuples(keys.remove(table)) == [row for row in rows if row not in expected]
+
+
 @pytest.mark.parametrize("rows_per_block", [10, 1000])
 def test_running_values_do_not_depend_on_blocks(spark, rows_per_block):
     draw = random.Random(3)

@@ -6,9 +6,10 @@ import pytest
 
 from jobtide.catalog import QUERIES
 from jobtide.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small
+from jobtide.operators.key_sets import KeySet
 from jobtide.operators.upsert import TRACKED_POSTINGS, batch_from_hits, changed_postings, highest_id
 from jobtide.operators.validation import valid_records
-from jobtide.sources.tables import table_path
+from jobtide.sources.tables import read_table, table_path
 from tests.rows import frame, hit
 
 
@@ -65,7 +66,7 @@ def test_pairs_and_histories_need_no_cross_join_and_no_python(plan, name):
 def test_an_upsert_reads_stored_text_only_from_newer_runs(spark, sample_dir, explain):
     stored = spark.read.schema(TRACKED_POSTINGS).parquet(table_path(sample_dir, "job_postings"))
     batch = batch_from_hits(valid_records(frame(spark, "search_hits", [hit(7, "1")])))
-    changes = changed_postings(stored, batch, highest_id(stored), oldest_run=7)
+    changes = changed_postings(stored, batch, highest_id(stored))
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", explain(changes))
     assert ["GreaterThan(last_run_id,7)" in filters for filters, columns in scans if "url" in columns] == [True]
 
@@ -74,3 +75,8 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, explain):
     table = spark.range(10**12)
     for rows, broadcast in [(MAX_BROADCAST_KEYS, True), (MAX_BROADCAST_KEYS + 1, False)]:
         assert ("BroadcastHashJoin" in explain(table.join(broadcast_if_small(table, rows), "id"))) == broadcast
+
+
+def test_the_span_of_a_key_set_reaches_the_scan(spark, sample_dir, explain):
+    matches = KeySet(frame(spark, "ad_id bigint", [(5,), (9,)])).keep(read_table(spark, sample_dir, "job_postings"))
+    assert "GreaterThanOrEqual(ad_id,5), LessThanOrEqual(ad_id,9)" in explain(matches)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
+from jobtide.operators.key_sets import KeySet
 from jobtide.schemas import RAW_FIELDS
 from jobtide.sources import csv_files, files
 from jobtide.sources import store as store_module
@@ -67,7 +68,8 @@ def test_change_sets_replace_all_rows_of_their_keys(spark, tmp_path, monkeypatch
         assert tuples(store.read("pairs")) == expected
     store.commit()
 
-    assert tuples(store.read("pairs", only=frame(spark, "key bigint", [(0,), (1,)]))) == [(0, "base"), (1, "c")]
+    some_keys = KeySet(frame(spark, "key bigint", [(0,), (1,)]))
+    assert tuples(store.read("pairs", only=some_keys)) == [(0, "base"), (1, "c")]
     assert set(base.inputFiles()).isdisjoint(store.read("pairs").inputFiles()) == base_rewritten
     copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy"))).read("pairs")
     assert tuples(copy) == expected

@@ -1,5 +1,7 @@
 """The streams batch by batch: each is restarted for every delivery, and made to repeat a batch."""
 
+import os
+import time
 from datetime import date
 from functools import partial
 
@@ -127,6 +129,15 @@ def test_a_running_ranking_follows_edits_but_not_late_hits(spark, tmp_path):
     assert tuples(Store(spark, output).read(RESULT)) == [(1, "Acme", 1), (2, "Beta", 1)]
 
 
+def test_a_delivery_that_was_written_long_before_it_landed_is_not_skipped(stream):
+    spells = stream("search_hits", start_listing_spells)
+    spells.receive(hit(9, "1"))
+    deliver(spells.landing, "search_hits", [hit(1, "2")])
+    a_month_ago = time.time() - 30 * 86_400
+    os.utime(spells.landing / "delivery-1" / "rows.parquet", (a_month_ago, a_month_ago))
+    assert tuples(spells.resume().read(RESULT), "ad_id") == [(1,), (2,)]
+
+
 def test_a_late_run_joins_two_spells(stream):
     spells = stream("search_hits", start_listing_spells)
     bystander = (2, april(1), april(1), 1, 2)
