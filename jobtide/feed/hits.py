@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.positions import count_positions, position_block
-from jobtide.operators.dedup import ORDER_IN_RUN, first_arrivals, keep_first, keep_last
+from jobtide.operators.dedup import ORDER_IN_RUN, first_arrivals, keep_first
 from jobtide.operators.key_sets import KeySet
-from jobtide.operators.validation import check_records, oversized_values, valid_records
+from jobtide.operators.validation import check_records, last_valid_hits, oversized_values
 from jobtide.schemas import CONTENT, HIT_KEY, PAGE_KEY, RAW_FIELDS
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
@@ -73,7 +73,7 @@ def yield_by_page(hits: DataFrame) -> DataFrame:
 
 def change_set(hits: DataFrame, postings: DataFrame) -> DataFrame:
     """For each advert of the feed, whether its last valid hit would insert, update or change nothing."""
-    latest = keep_last(valid_records(hits).select("ad_id", *HIT_KEY, *CONTENT), ["ad_id"], HIT_KEY)
+    latest = last_valid_hits(hits)
     stored = F.col("stored")
     differing = (F.when(stored.isNotNull() & ~F.col(name).eqNullSafe(stored[name]), name) for name in CONTENT)
     action = F.when(stored.isNull(), "insert").when(F.col("changed_fields") != "", "update").otherwise("unchanged")

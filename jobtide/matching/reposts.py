@@ -13,6 +13,8 @@ from jobtide.sources.tables import read_table
 MAX_GAP_DAYS = 30
 WORDING = ["title", "company", "location"]
 
+# Leading with a hash lets the sorts compare numbers; the wording itself only rules out collisions.
+_GROUP = ["hash", *WORDING]
 _TIME_ORDER = ["posted_at", "ad_id"]
 
 
@@ -31,16 +33,17 @@ def find_reposts(
     chain. A wording with more than ``rows_per_block`` postings is spread over several tasks.
     """
     rows = postings.where(is_comparable()).select(*(folded(name).alias(name) for name in WORDING), *_TIME_ORDER)
-    return apply_in_order(rows, WORDING, _TIME_ORDER, partial(_trace_chains, max_gap_days=max_gap_days), rows_per_block)
+    rows = rows.withColumn("hash", F.xxhash64(*WORDING))
+    return apply_in_order(rows, _GROUP, _TIME_ORDER, partial(_trace_chains, max_gap_days=max_gap_days), rows_per_block)
 
 
 def _trace_chains(rows: DataFrame, max_gap_days: int) -> DataFrame:
     linked = with_preceding(
-        rows, WORDING, _TIME_ORDER, sums={"place": F.lit(1)}, maxima={"previous": F.struct(*_TIME_ORDER)}
+        rows, _GROUP, _TIME_ORDER, sums={"place": F.lit(1)}, maxima={"previous": F.struct(*_TIME_ORDER)}
     ).withColumn("gap_days", F.datediff("posted_at", "previous.posted_at").cast("bigint"))
     is_repost = F.coalesce(F.col("gap_days") <= max_gap_days, F.lit(False))
     chain_start = F.when(~is_repost, F.struct("place", "ad_id"))
-    traced = with_preceding(linked, WORDING, _TIME_ORDER, maxima={"original": chain_start})
+    traced = with_preceding(linked, _GROUP, _TIME_ORDER, maxima={"original": chain_start})
     return traced.where(is_repost).select(
         "ad_id",
         F.col("previous.ad_id").alias("previous_ad_id"),

@@ -1,17 +1,16 @@
 """Titles of one company that are rewordings of each other: an exact set-similarity join.
 
 Two word sets have a Jaccard similarity of 0.8 or more just when they share at least four words for
-every word that only one of them has. Titles are never compared pair by pair. Each gets signatures
-such that similar titles must have one in common, and only titles that do are compared:
-
-* Up to 14 words, a title is at most two words more than what it shares. Its signatures are its
-  word set with up to two words left out, so every match is a true pair, however alike titles are.
-* For longer titles that would be too many. Their words are dealt into one more part than there can
-  be differences, so some part is the same in both (Deng et al., "An efficient partition based
-  method for exact set similarity joins", VLDB 2015).
+every word that only one of them has. A company's titles are never compared pair by pair. Each gets
+signatures such that similar titles must have one in common, and only titles that do are compared:
+
+* A short title has at most two words that its partner lacks. Its signatures are its word set with
+  up to two words left out, so every match is a true pair, however common the words are.
+* A long title would have too many of those. Its signatures are its rarest words, one more than its
+  partner may lack (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import word_set
@@ -20,82 +19,91 @@ from jobtide.operators.cleaning import with_company
 from jobtide.operators.joins import hot_keys, salted_join
 from jobtide.sources.scratch import materialize
 
-MAX_SHORT_WORDS = 14
+MIN_SIMILARITY = 0.8
 PARTNERS_PER_SHARD = 500
 
+# These follow from the similarity: a title of 15 words may have three of its own, and a partner of 12.
+_SHARED_PER_DIFFERENCE = 4
+_MAX_SHORT_WORDS = 14
+_MIN_WORDS_BESIDE_LONG = 12
+
 
 def similar_titles(cleaned: DataFrame, partners_per_shard: int = PARTNERS_PER_SHARD) -> DataFrame:
     """All pairs of lower-cased titles of one company whose word sets have a similarity of at least 0.8."""
     distinct = with_company(cleaned).select("company", F.lower("title").alias("title")).distinct()
-    hashed = distinct.withColumn("words", F.transform(word_set("title"), lambda word: F.xxhash64(word)))
-    titles = materialize(hashed, "titles").withColumn("size", F.size("words")).where(F.col("size") > 0)
-
-    longer = _with_signatures(titles, _signatures_as_longer(), "longer")
-    shorter = _with_signatures(titles, _signatures_as_shorter(), "shorter")
-    keys = ["company", "signature"]
-    crowded = hot_keys(shorter.groupBy(*keys).count(), keys, "count", partners_per_shard)
-    candidates = salted_join(longer, shorter, crowded, "longer").where(F.col("longer") > F.col("shorter"))
-
-    pairs = candidates.select(
+    titles = materialize(distinct.withColumn("words", word_set("title")).withColumn("size", F.size("words")), "titles")
+    pairs = _short_pairs(titles, partners_per_shard).unionByName(_long_pairs(titles, partners_per_shard))
+    return pairs.select(
         "company",
-        F.least("longer.title", "shorter.title").alias("title_a"),
-        F.greatest("longer.title", "shorter.title").alias("title_b"),
+        F.least("longer", "shorter").alias("title_a"),
+        F.greatest("longer", "shorter").alias("title_b"),
+        "similarity",
     ).distinct()
-    a, b = word_set("title_a"), word_set("title_b")
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return pairs.withColumn("similarity", similarity).where(F.col("similarity") >= 0.8)
-
-
-def _with_signatures(titles: DataFrame, signatures: Column, role: str) -> DataFrame:
-    whole = titles.withColumn("whole", _set_hash(F.col("words")))
-    return whole.select("company", F.explode(signatures).alias("signature"), F.struct("size", "title").alias(role))
-
-
-def _signatures_as_longer() -> Column:
-    """A signature of a short title says what is shared, and how many words the other title adds."""
-    size = F.col("size")
-    cases = [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1)]
-    short = F.concat(*(_subset_signatures(own, other, size - own >= 4 * (own + other)) for own, other in cases))
-    return F.when(size <= MAX_SHORT_WORDS, short).otherwise(_part_signatures(_parts_needed(size)))
 
 
-def _signatures_as_shorter() -> Column:
+def _short_pairs(titles: DataFrame, partners_per_shard: int) -> DataFrame:
+    """A signature names the shared words, and how many others the shorter title has."""
     size = F.col("size")
-    shortest_long_partner, longest_partner = F.greatest(size, F.lit(MAX_SHORT_WORDS + 1)), F.floor(size * 5 / 4)
-    part_counts = F.sequence(_parts_needed(shortest_long_partner), _parts_needed(longest_partner))
-    for_long_partners = F.flatten(F.transform(part_counts, _part_signatures))
-    return F.concat(
-        *(_subset_signatures(own, own, size.between(9 * own, MAX_SHORT_WORDS)) for own in range(2)),
-        F.when(longest_partner > MAX_SHORT_WORDS, for_long_partners).otherwise(F.array()),
+    hashed = (
+        titles.where(size.between(1, _MAX_SHORT_WORDS))
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("whole", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
     )
 
+    def signatures(left_out: int, differences: int, only_in_shorter: int) -> Column:
+        enough_shared = size - left_out >= _SHARED_PER_DIFFERENCE * differences
+        tagged = F.transform(_subset_hashes(left_out), lambda shared: F.xxhash64(shared, F.lit(only_in_shorter)))
+        return F.when(enough_shared, tagged).otherwise(F.array())
 
-def _subset_signatures(left_out: int, tag: int, applies: Column) -> Column:
-    """One signature for each way to leave out that many words. Taking a word out of a set's hash is an XOR."""
-
-    def with_each_later_word(word: Column, index: Column) -> Column:
-        return F.transform(F.slice("words", index + 2, F.col("size")), lambda later: word.bitwiseXOR(later))
-
-    none, singles = F.array(F.lit(0).cast("bigint")), F.col("words")
-    removals = (none, singles, F.flatten(F.transform("words", with_each_later_word)))[left_out]
-    signatures = F.transform(removals, lambda removed: F.xxhash64(F.col("whole").bitwiseXOR(removed), F.lit(tag)))
-    return F.when(applies, signatures).otherwise(F.array())
+    # The numbers of words that only the longer and only the shorter title can have.
+    cases = [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1)]
+    as_longer = F.concat(*(signatures(own, own + other, other) for own, other in cases))
+    as_shorter = F.concat(*(signatures(own, 2 * own, own) for own in (0, 1)))
+    longer, shorter = (hashed.withColumn("signature", F.explode(role)) for role in (as_longer, as_shorter))
+    pairs = _sharing_a_signature(longer, shorter, F.struct("size", "title"), partners_per_shard)
+    return _similar(pairs, word_set("longer.title"), word_set("shorter.title"))
 
 
-def _parts_needed(size: Column) -> Column:
-    """A set differs in at most 2/9 of its size from a similar one that is no larger."""
-    return F.floor(size * 2 / 9) + 1
+def _subset_hashes(left_out: int) -> Column:
+    """The hash of the word set for each way to leave out 0, 1 or 2 words. Taking one out is an XOR."""
 
+    def with_each_later_word(word: Column, index: Column) -> Column:
+        return F.transform(F.slice("hashes", index + 2, F.col("size")), lambda later: word.bitwiseXOR(later))
+
+    if left_out == 0:
+        return F.array("whole")
+    removed = F.col("hashes") if left_out == 1 else F.flatten(F.transform("hashes", with_each_later_word))
+    return F.transform(removed, lambda words: F.col("whole").bitwiseXOR(words))
+
+
+def _long_pairs(titles: DataFrame, partners_per_shard: int) -> DataFrame:
+    """Rarity is measured within the company, so the words of its boilerplate come last."""
+    keys = ["signature", "company"]
+    mentions = titles.where(F.col("size") >= _MIN_WORDS_BESIDE_LONG).withColumn("signature", F.explode("words"))
+    counts = mentions.groupBy(*keys).count()
+    rarest_first = Window.partitionBy("company", "title").orderBy("count", "signature")
+    may_lack = F.floor(F.col("size") / (_SHARED_PER_DIFFERENCE + 1))
+    rarest = materialize(
+        salted_join(mentions, counts, hot_keys(counts, keys, "count"), "title")
+        .withColumn("rarer_words", F.row_number().over(rarest_first) - 1)
+        .where((F.col("rarer_words") <= may_lack) & (F.col("count") > 1)),
+        "rare-words",
+    )
+    pairs = _sharing_a_signature(rarest, rarest, F.struct("size", "title", "words"), partners_per_shard)
+    return _similar(pairs.where(F.col("longer.size") > _MAX_SHORT_WORDS), F.col("longer.words"), F.col("shorter.words"))
 
-def _part_signatures(parts: Column) -> Column:
-    def signature(part: Column) -> Column:
-        return F.xxhash64(_set_hash(F.filter("words", lambda word: F.pmod(word, parts) == part)), part, parts)
 
-    return F.transform(F.sequence(F.lit(0), parts - 1), signature)
+def _sharing_a_signature(longer: DataFrame, shorter: DataFrame, title: Column, partners_per_shard: int) -> DataFrame:
+    keys = ["signature", "company"]
+    crowded = hot_keys(shorter.groupBy(*keys).count(), keys, "count", partners_per_shard)
+    sides = longer.select(*keys, title.alias("longer")), shorter.select(*keys, title.alias("shorter"))
+    return salted_join(*sides, crowded, "longer.title").where(F.col("longer") > F.col("shorter"))
 
 
-def _set_hash(hashes: Column) -> Column:
-    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, word: total.bitwiseXOR(word))
+def _similar(pairs: DataFrame, a: Column, b: Column) -> DataFrame:
+    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+    titles = (F.col(role)["title"].alias(role) for role in ("longer", "shorter"))
+    return pairs.select("company", *titles, similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
 
 
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:

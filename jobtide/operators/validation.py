@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.fields import csv_fields, csv_value, parse_ad_id, written_date
 from jobtide.functions.text import is_blank, trimmed
+from jobtide.operators.dedup import keep_last
 from jobtide.operators.key_sets import KeySet
 from jobtide.operators.projection import with_computed_once
-from jobtide.schemas import RAW_FIELDS, RECORD_KEY
+from jobtide.schemas import HIT_KEY, RAW_FIELDS, RECORD_KEY
 
 # A file or run is loaded whole or, if any of its valid records does not fit the table, not at all.
 COMMITTED = "committed"
@@ -55,24 +56,20 @@ def check_records(records: DataFrame) -> DataFrame:
     id, a title, a location and a url. A valid record may still have a ``blank_date`` or an
     ``invalid_date``; it is then loaded without ``posted_at``.
     """
-    ad_id, posted_at = parse_ad_id(F.col("id")), written_date(trimmed("created"))
-    valid = ad_id.isNotNull() & ~_any_blank("title", "location", "redirect_url")
-    typed = records.withColumns(
-        {
-            **{name: trimmed(name) for name in ("title", "company", "location", "redirect_url")},
-            "ad_id": ad_id,
-            "posted_at": posted_at,
-            "valid": valid,
-        }
-    )
     undated = F.col("valid") & F.col("posted_at").isNull()
     date_flags = {"blank_date": undated & is_blank("created"), "invalid_date": undated & ~is_blank("created")}
-    return typed.withColumnRenamed("redirect_url", "url").withColumns(date_flags)
+    return _with_content(_with_validity(records)).withColumns(date_flags)
 
 
 def valid_records(records: DataFrame) -> DataFrame:
     """The valid records, trimmed and typed."""
-    return check_records(records).where("valid")
+    return _with_content(_with_validity(records).where("valid"))
+
+
+def last_valid_hits(hits: DataFrame) -> DataFrame:
+    """Each advert's last valid hit, trimmed and typed. That work is spent on the chosen hits only."""
+    candidates = _with_validity(hits).where("valid").select("ad_id", *HIT_KEY, *RAW_FIELDS).drop("id")
+    return _with_content(keep_last(candidates, ["ad_id"], HIT_KEY))
 
 
 def reject_reason() -> Column:
@@ -122,6 +119,18 @@ def loadable(checked: DataFrame, quality: DataFrame, unit: str) -> DataFrame:
     return KeySet(quality.where(F.col("outcome") == ROLLED_BACK).select(unit)).remove(checked.where("valid"))
 
 
+def _with_validity(records: DataFrame) -> DataFrame:
+    ad_id = parse_ad_id(F.col("id"))
+    valid = ad_id.isNotNull() & ~_any_blank("title", "location", "redirect_url")
+    return records.withColumns({"ad_id": ad_id, "valid": valid})
+
+
+def _with_content(records: DataFrame) -> DataFrame:
+    texts = {name: trimmed(name) for name in ("title", "company", "location", "redirect_url")}
+    typed = records.withColumns({**texts, "posted_at": written_date(trimmed("created"))})
+    return typed.withColumnRenamed("redirect_url", "url")
+
+
 def _quality_flags(counted: Column) -> list[Column]:
     conditions = {
         "records": F.lit(True),

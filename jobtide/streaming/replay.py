@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.operators.joins import broadcast_if_small
+from jobtide.session import session_defaults
 from jobtide.sources import files
 from jobtide.sources.landing import stream_deliveries
 from jobtide.sources.scratch import materialize, scratch_folder
@@ -31,7 +32,9 @@ def replay(
     work = scratch_folder(spark, "replay")
     pending, landing, output = f"{work}/pending", f"{work}/landing", f"{work}/output"
     archive = read_table(spark, data_dir, table)
-    _with_delivery(archive, whole_runs, deliveries).write.partitionBy("delivery").parquet(pending)
+    # With a file open per delivery, a task need not sort its rows by delivery first.
+    with session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+        _with_delivery(archive, whole_runs, deliveries).write.partitionBy("delivery").parquet(pending)
     if not files.list_names(spark, pending):
         # Even an empty archive makes one delivery, so that the stream publishes its opening state.
         archive.write.parquet(f"{pending}/delivery=0")
