@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.positions import count_positions, position_block
+from jobtide.functions.aggregates import count_positions, position_block
 from jobtide.operators.dedup import ORDER_IN_RUN, first_arrivals, keep_first
 from jobtide.operators.key_sets import KeySet
 from jobtide.operators.validation import check_records, last_valid_hits, oversized_values

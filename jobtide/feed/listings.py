@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.aggregates import sum_if
 from jobtide.operators.pairs import explode_pairs
 from jobtide.operators.validation import valid_records
 from jobtide.sources.scratch import materialize
@@ -28,7 +29,7 @@ def churn(hits: DataFrame) -> DataFrame:
     # The previous day is not known yet, but only an advert's latest possible sighting can be on it.
     daily = transitions.groupBy("day").agg(
         F.sum("count").alias("listed"),
-        F.sum(F.when(F.col("last_seen").isNull(), F.col("count")).otherwise(0)).alias("new_ads"),
+        sum_if(F.col("last_seen").isNull(), "count").alias("new_ads"),
         F.max("last_seen").alias("latest_seen"),
         F.max_by("count", "last_seen").alias("seen_then"),
     )
@@ -77,7 +78,7 @@ def term_overlap(hits: DataFrame) -> DataFrame:
     term_sets = materialize(term_sets.groupBy("terms").count(), "term-sets")
 
     terms = term_sets.withColumn("query", F.explode("terms")).groupBy("query").agg(
-        F.sum("count").alias("ads"), F.sum(F.when(F.size("terms") == 1, F.col("count")).otherwise(0)).alias("exclusive")
+        F.sum("count").alias("ads"), sum_if(F.size("terms") == 1, "count").alias("exclusive")
     )
     term_list = terms.agg(F.sort_array(F.collect_list(F.struct("query", "ads", "exclusive"))).alias("terms"))
     pairs = explode_pairs(term_list, "terms", "a", "b").select(

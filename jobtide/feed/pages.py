@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.defaults import MAX_PAGES
-from jobtide.functions.positions import count_positions, position_block
+from jobtide.functions.aggregates import count_positions, position_block
 from jobtide.operators.paging import NO_FIELDS, flatten_results, page_states, parse_pages, run_failures
 from jobtide.schemas import PAGE_KEY
 from jobtide.sources.scratch import materialize

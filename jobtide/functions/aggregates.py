@@ -1,9 +1,14 @@
-"""Counting the distinct hits of a page with one bit per position."""
+"""Aggregates that Spark lacks: a conditional sum, and distinct positions counted as bits."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """Aggregate: the sum over the rows that meet the condition; 0 if none of the group does."""
+    return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
+
+
 def position_block(position: Column | str) -> Column:
     """The block of 64 positions that a position lies in. Group by it to use ``count_positions``."""
     return F.shiftright(position, 6)

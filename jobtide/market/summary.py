@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.defaults import REPORT_TIME, SUMMARY_LIST_SIZE, UNDATED
+from jobtide.functions.aggregates import sum_if
 from jobtide.functions.dates import posted_within
 from jobtide.functions.text import blank_to_null
 from jobtide.market.postings import read_cleaned
@@ -57,7 +58,7 @@ def figures_by_load_day(cleaned: DataFrame) -> DataFrame:
     debuts = with_company(known).groupBy("company").agg(F.min(loaded).alias("loaded"))
     company_steps = debuts.select(F.inline(F.array(_step("companies_distinct", loaded, F.lit(1)))))
 
-    changes = (F.sum(F.when(F.col("figure") == name, F.col("change")).otherwise(0)).alias(name) for name in FIGURES)
+    changes = (sum_if(F.col("figure") == name, "change").alias(name) for name in FIGURES)
     daily = posting_steps.unionByName(company_steps).groupBy("report_day").agg(*changes)
     so_far = Window.orderBy("report_day")
     return (

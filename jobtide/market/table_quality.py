@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.aggregates import sum_if
 from jobtide.functions.dates import month_of
 from jobtide.functions.text import stripped
 from jobtide.sources.tables import read_table
@@ -60,21 +61,18 @@ def discovery_lag(postings: DataFrame) -> DataFrame:
         .count()
     )
 
-    def postings_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
     def quantile(percent: int) -> Column:
         return F.min(F.when((lag >= 0) & (F.col("up_to_here") * 100 >= F.col("in_month") * percent), lag))
 
     month = Window.partitionBy("first_day")
-    measured = postings_with(lag >= 0)
+    measured = sum_if(lag >= 0, count)
     return (
         histogram.withColumns({"up_to_here": measured.over(month.orderBy("lag")), "in_month": measured.over(month)})
         .groupBy("first_day")
         .agg(
             measured.alias("postings"),
-            postings_with(lag < 0).alias("future_dated"),
-            postings_with(lag > 7).alias("over_7_days"),
+            sum_if(lag < 0, count).alias("future_dated"),
+            sum_if(lag > 7, count).alias("over_7_days"),
             F.try_divide(F.sum(F.when(lag >= 0, lag * count)), measured).alias("mean_lag"),
             quantile(50).alias("median_lag"),
             quantile(90).alias("p90_lag"),

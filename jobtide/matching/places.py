@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.defaults import COUNTRY_PREFIX
+from jobtide.functions.aggregates import sum_if
 from jobtide.functions.text import folded
 from jobtide.operators.joins import hot_keys, salted_join
 from jobtide.sources.scratch import materialize
@@ -31,7 +32,7 @@ def place_parents(postings: DataFrame, country: str = COUNTRY_PREFIX) -> DataFra
         .groupBy("name")
         .agg(
             F.max(F.when(is_own_row, F.col("parent"))).alias("parent"),
-            F.sum(F.when(is_own_row, F.col("postings")).otherwise(0)).alias("postings"),
+            sum_if(is_own_row, "postings").alias("postings"),
         )
         .withColumnRenamed("name", "place")
     )

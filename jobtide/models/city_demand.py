@@ -1,15 +1,17 @@
 """Forecasting each city's daily postings.
 
 Most cities have too few postings to show a weekly pattern of their own, so the forecast works top
-down: the national level, spread over the weekdays, times the city's share.
+down: the recent national level, spread over the weekdays, times the city's share.
 """
 
 import statistics
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.functions.aggregates import sum_if
 from jobtide.market.postings import read_cleaned
 from jobtide.operators.cleaning import in_named_city
 from jobtide.sources.scratch import materialize
@@ -26,6 +28,14 @@ BULK_FACTOR = 2
 PRIOR_POSTINGS = 200
 
 
+class _NationalPattern(NamedTuple):
+    """What all cities together show. A day's age is its distance from the start, so the day before has 1."""
+
+    weight_by_age: list[float]
+    recent_share: float
+    share_by_weekday: list[float]
+
+
 def forecast_cities(
     cleaned: DataFrame, start: date = FORECAST_START, days: int = 28, min_postings: int = 30
 ) -> DataFrame:
@@ -37,46 +47,41 @@ def forecast_cities(
     age, count = F.col("age"), F.col("count")
     postings = in_named_city(cleaned).where(F.col("posted_at") < start + timedelta(days=days))
     daily = materialize(postings.groupBy("city", F.datediff(F.lit(start), "posted_at").alias("age")).count(), "daily")
-    national = dict(daily.where(age.between(1, HISTORY_DAYS)).groupBy("age").agg(F.sum(count)).collect())
+    national = _national_pattern(daily)
 
-    usual = _without_bulk(national)
-    day_weights = F.lit([usual.get(day, 0) / national.get(day, 1) for day in range(1, HISTORY_DAYS + 1)])
-    weighted = count * F.get(day_weights, age - 1)
     cities = daily.groupBy("city").agg(
-        _sum_if(age >= 1, count).alias("earlier"),
-        (_sum_if(age.between(1, RECENT_DAYS), count) / RECENT_DAYS).alias("baseline"),
-        _sum_if(age.between(1, HISTORY_DAYS), weighted).alias("history"),
-        _sum_if(age.between(1, RECENT_DAYS), weighted).alias("recent"),
-        F.array(*(_sum_if(age == -ahead, count) for ahead in range(days))).alias("actuals"),
+        sum_if(age >= 1, count).alias("earlier"),
+        (sum_if(age.between(1, RECENT_DAYS), count) / RECENT_DAYS).alias("baseline"),
+        _weekly_level(national).alias("weekly_level"),
+        F.array(*(sum_if(age == -ahead, count) for ahead in range(days))).alias("actuals"),
     )
-
-    history_total = sum(usual.values()) or 1
-    recent_total = sum(volume for day, volume in usual.items() if day <= RECENT_DAYS)
-    expected = F.col("history") * (recent_total / history_total)
-    weekly_level = expected * (F.col("recent") + PRIOR_POSTINGS) / (expected + PRIOR_POSTINGS) * (7 / RECENT_DAYS)
-    weekday_shares = [
-        sum(volume for day, volume in usual.items() if (day + ahead) % 7 == 0) / history_total for ahead in range(days)
-    ]
-    return (
-        cities.where(F.col("earlier") >= min_postings)
-        .select("*", F.posexplode("actuals").alias("ahead", "actual"))
-        .select(
-            "city",
-            F.date_add(F.lit(start), "ahead").alias("day"),
-            "actual",
-            "baseline",
-            (weekly_level * F.get(F.lit(weekday_shares), "ahead")).alias("forecast"),
-        )
+    city_days = cities.where(F.col("earlier") >= min_postings).select("*", F.posexplode("actuals").alias("n", "actual"))
+    forecast = F.col("weekly_level") * F.get(F.lit(national.share_by_weekday), F.col("n") % 7)
+    return city_days.select(
+        "city", F.date_add(F.lit(start), "n").alias("day"), "actual", "baseline", forecast.alias("forecast")
     )
 
 
-def _without_bulk(volumes: dict[int, int]) -> dict[int, float]:
-    ceiling = BULK_FACTOR * statistics.median(volumes.values()) if volumes else 0
-    return {day: min(volume, ceiling) for day, volume in volumes.items()}
+def _national_pattern(daily: DataFrame) -> _NationalPattern:
+    """Worked out from one number per day of the history. Weekday 0 is that of the start."""
+    volumes = dict(daily.where(F.col("age").between(1, HISTORY_DAYS)).groupBy("age").sum("count").collect())
+    ceiling = BULK_FACTOR * statistics.median(volumes.values() or [0])
+    usual = {age: min(volume, ceiling) for age, volume in volumes.items()}
+    total = sum(usual.values()) or 1
+    return _NationalPattern(
+        weight_by_age=[usual.get(age, 0) / volumes.get(age, 1) for age in range(HISTORY_DAYS + 1)],
+        recent_share=sum(usual[age] for age in usual if age <= RECENT_DAYS) / total,
+        share_by_weekday=[sum(usual[age] for age in usual if -age % 7 == weekday) / total for weekday in range(7)],
+    )
 
 
-def _sum_if(condition: Column, value: Column) -> Column:
-    return F.sum(F.when(condition, value).otherwise(0))
+def _weekly_level(national: _NationalPattern) -> Column:
+    """Aggregate: what a city's long-run share makes of the recent weeks, pulled towards what it had then."""
+    age = F.col("age")
+    postings = F.col("count") * F.get(F.lit(national.weight_by_age), age)
+    expected = sum_if(age.between(1, HISTORY_DAYS), postings) * national.recent_share
+    observed = sum_if(age.between(1, RECENT_DAYS), postings)
+    return expected * (observed + PRIOR_POSTINGS) / (expected + PRIOR_POSTINGS) * 7 / RECENT_DAYS
 
 
 def forecast_city_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.defaults import RANKING_SIZE
+from jobtide.functions.aggregates import sum_if
 from jobtide.functions.text import words
 from jobtide.market.postings import read_cleaned
 from jobtide.operators.cleaning import dated
@@ -118,9 +119,7 @@ def rank_roles(cleaned: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
 def monthly_role_demand(cleaned: DataFrame) -> DataFrame:
     """Per month and standard role: its postings, their split by seniority, and their share of the month."""
     titles = with_standard_title(dated(cleaned).groupBy("month", "title").count())
-    by_level = [
-        F.sum(F.when(F.col("seniority") == level, F.col("count")).otherwise(0)).alias(level) for level in SENIORITIES
-    ]
+    by_level = [sum_if(F.col("seniority") == level, "count").alias(level) for level in SENIORITIES]
     roles = titles.groupBy("month", "role").agg(F.sum("count").alias("postings"), *by_level)
     return roles.withColumn("share", F.col("postings") / F.sum("postings").over(Window.partitionBy("month")))
 

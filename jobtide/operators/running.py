@@ -67,7 +67,7 @@ def apply_in_order(
 ) -> DataFrame:
     """Run a ``transform`` built on ``with_preceding``, with blocks for the hot groups only.
 
-    All other groups take the plain window, which is a single shuffle.
+    Those are few by the limit of ``hot_keys``. All others take the plain window, a single shuffle.
     """
     hashed = rows.withColumn("_group", F.xxhash64(*groups))
     hot = dict(hot_keys(hashed.groupBy("_group").count(), ["_group"], "count", rows_per_block).collect())

@@ -41,6 +41,7 @@ def upsert_months(table: Store, batch: DataFrame) -> DataFrame:
         changes = materialize(_differences(matches, changed_postings(matches, batch, highest_id(stored))), "changes")
 
     named_months = changes.select(F.explode(F.array_compact(F.array("month", "old_month")))).distinct()
+    # At most one name per calendar month is collected.
     touched = [month for (month,) in named_months.collect()]
     if touched:
         staying = KeySet(changes.select("ad_id")).remove(read_months(table, touched))

@@ -33,7 +33,10 @@ def is_single_process(spark: SparkSession) -> bool:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for one block, those of the settings that the session's owner has left open."""
+    """Apply, for one block, those of the settings that the session's owner has left open.
+
+    Other threads see them too, so this is only for settings that may change under a running query.
+    """
     left_open = [name for name in settings if spark.conf.get(name, None) is None]
     for name in left_open:
         spark.conf.set(name, settings[name])

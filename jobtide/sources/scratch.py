@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.session import session_defaults
 from jobtide.sources import files
 
+CACHE_DEFAULTS = {
+    # Let adaptive execution size the cached partitions by their data.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Titles and urls hardly shrink under the cache's encodings, and trying them slows a load down.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -38,8 +45,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the actions of one block. Lost partitions are recomputed."""
-    # Let adaptive execution size the cached partitions by their data.
-    with session_defaults(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with session_defaults(rows.sparkSession, CACHE_DEFAULTS):
         rows.persist()
     try:
         yield rows

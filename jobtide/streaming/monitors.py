@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.defaults import MAX_PAGES
+from jobtide.functions.aggregates import count_positions, position_block
 from jobtide.functions.dates import hour_start
-from jobtide.functions.positions import count_positions, position_block
 from jobtide.operators.paging import NO_FIELDS, http_error, parse_pages
 from jobtide.operators.validation import check_records
 from jobtide.schemas import PAGE_KEY

@@ -7,10 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from jobtide.functions.aggregates import count_positions, position_block
 from jobtide.functions.dates import effective_day, effective_within, first_day_within, hour_start, posted_within
 from jobtide.functions.fields import csv_fields, csv_value, parse_ad_id, written_date
 from jobtide.functions.places import city_of, geo_level, province_of
-from jobtide.functions.positions import count_positions, position_block
 from jobtide.functions.text import has_whole_word, is_blank, stripped, trimmed, word_pairs, words
 from tests.rows import frame, tuples
 

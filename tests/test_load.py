@@ -1,3 +1,4 @@
+import random
 from datetime import date, datetime
 
 import pytest
@@ -8,9 +9,11 @@ from jobtide.plans.backlog import LEDGER, load_backlog
 from jobtide.plans.load import FILE_QUALITY, LoadCounters, load_files, load_runs, load_staging_files
 from jobtide.plans.month_folders import create_month_table, read_months, upsert_months
 from jobtide.plans.rebuild import rebuild_table
+from jobtide.sources import store as store_module
 from jobtide.sources.postings import POSTINGS, open_table, read_for_report, read_postings
 from jobtide.sources.store import Store
 from jobtide.sources.tables import table_path
+from tests.awkward_tables import awkward_tables
 from tests.rows import april, bag, exact, frame, hit, posting, staged_file, tuples, write_tables
 
 
@@ -164,3 +167,22 @@ def test_month_folders_are_rewritten_only_where_something_changes(spark, tmp_pat
     }
     assert table.folder("2024-01") == january and table.folder("2024-03") != march
     assert upsert_months(table, batch).isEmpty() and table.version == 2
+
+
+@pytest.mark.parametrize("seed", [2, 3])
+def test_runs_give_the_same_table_in_any_order_and_grouping(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
+    tables = awkward_tables(seed)
+    data_dir = write_tables(tmp_path / "data", **tables)
+    runs = sorted({row["run_id"] for row in tables["search_hits"]})
+    random.Random(seed).shuffle(runs)
+
+    ids = {}
+    for start in range(0, len(runs), 12):
+        overlapping = [row for row in tables["search_hits"] if row["run_id"] in runs[start : start + 15]]
+        table = open_table(spark, f"{tmp_path}/table", table_path(data_dir, "job_postings"))
+        load_runs(frame(spark, "search_hits", overlapping), table)
+        earlier_ids, ids = ids, dict(tuples(read_postings(table), "ad_id", "id"))
+        assert earlier_ids.items() <= ids.items() and len(set(ids.values())) == len(ids)
+
+    assert bag(read_postings(table).drop("id").collect()) == bag(exact(data_dir, "streaming", "stream_daily_load"))
