@@ -71,10 +71,13 @@ CREATED = [
     "2024-02-01T00:00:00Z",
     "1970-01-01T00:00:00Z",
     "2025-06-01T10:00:00Z",
+    "0001-01-01T00:00:00Z",
+    "9999-12-31T23:59:59Z",
     "2024-02-30T10:00:00Z",
     "2024-03-01T10:00:00",
     "2024-03-01T10:00:00+18:01",
 ]
+FAR_DAYS = [date(1, 1, 2), date(1970, 1, 1), date(2023, 3, 1), date(2024, 3, 31), date(9999, 12, 30)]
 JUNK_IDS = [None, "", " ", "x1", "7.0", "7e0", "1_0", "7\xa0", "7\x7f", "9223372036854775808", "٧"]
 FAILED_BODIES = [None, "", "[]", "[{}]", "null", "<html>", '{"results": [{"id": "1"}', "{} x", "{}{}", "{'a': 1}"]
 EMPTY_BODIES = ["{}", '{"results": null}', '\n{"results":\n[], "took": 3}\n']
@@ -119,7 +122,7 @@ class _Draw(random.Random):
 
     def posting(self, number):
         near_a_cutoff = self.choice([date(2024, 1, 1), date(2024, 1, 31), date(2024, 3, 1), date(2024, 3, 24)])
-        day = self.choice([near_a_cutoff] * 6 + [date(2023, 3, 1), date(1970, 1, 1), date(2024, 3, 31)])
+        day = self.choice([near_a_cutoff] * 10 + FAR_DAYS)
         noon = datetime(2024, near_a_cutoff.month, near_a_cutoff.day, 12)
         return {
             "id": 3 * number + 1,
