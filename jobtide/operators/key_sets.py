@@ -10,7 +10,10 @@ RANGE_BITS = (8, 16, 24, 32)
 
 
 class KeySet:
-    """The rows of a stored or cached table of keys, the first column of which is a non-null integer id.
+    """Keys to keep in, or remove from, other tables.
+
+    ``keys`` is read more than once, so it should be stored or cached. Its first column is an
+    integer id without nulls.
 
     Ids grow over time and a batch mostly names recent ones, which this exploits twice. The span
     of the ids is pushed to the scan, so that old files are skipped. And where there are more than

@@ -38,7 +38,10 @@ class _DataSet:
 
 
 class Store:
-    """The newest committed state under ``root``, plus the writes made through this object."""
+    """The newest committed state under ``root``, plus the writes made through this object.
+
+    Dropping the object abandons its uncommitted writes, so open a new one after a failure.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
