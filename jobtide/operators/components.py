@@ -9,39 +9,44 @@ and Todor, "In-database connected component analysis", ICDE 2020.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.joins import lookup_join
 from jobtide.sources.scratch import materialize
 
 # Callers link a group's members to its lowest one. Choosing the lowest neighbour itself, at first,
 # collapses such a star in one pass however large it is.
 ORDERED_PASSES = 2
+LINKS_PER_TASK = 100_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node that ``links(a, b)`` ties to another one.
 
     A component is named after one of its nodes. Neighbourhoods are reduced by partial aggregation
-    and never collected; all joins are between written tables, so adaptive execution can broadcast
-    the small ones and split the partitions of a hub.
+    and never collected. The links are counted in every pass: that sets the number of tasks, and
+    decides between broadcasting the merges and salting the hubs.
     """
-    links = _tidy(links)
+    links = materialize(_tidy(links), "links")
     nothing_merged = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     passes = []
-    while not links.isEmpty():
-        merged = materialize(_choose_leaders(links, len(passes)), "leaders")
-        passes.append(merged)
-        links = _tidy(_rename(_rename(links, "a", merged), "b", merged))
+    while size := links.count():
+        tasks, most_nodes = size // LINKS_PER_TASK + 1, 2 * size
+        merged = materialize(_choose_leaders(links, len(passes)).coalesce(tasks), "leaders")
+        passes.append((merged, most_nodes))
+        renamed = _rename(_rename(links, "a", merged, most_nodes), "b", merged, most_nodes)
+        links = materialize(_tidy(renamed).coalesce(tasks), "links")
     if not passes:
         return nothing_merged
 
-    components = passes.pop()
-    while passes:
-        components = _rename(passes.pop(), "component", components)
-    return materialize(components.select("node", "component"), "components")
+    components, known_nodes = passes.pop()
+    for merged, most_nodes in reversed(passes):
+        components = materialize(_rename(merged, "component", components, known_nodes), "components")
+        known_nodes = most_nodes
+    return components.select("node", "component")
 
 
 def _tidy(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _choose_leaders(links: DataFrame, pass_no: int) -> DataFrame:
@@ -50,7 +55,8 @@ def _choose_leaders(links: DataFrame, pass_no: int) -> DataFrame:
     return links.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node").agg(leader.alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, merged: DataFrame, most_nodes: int) -> DataFrame:
     """Replace the nodes in ``column`` by what they were merged into, if anything."""
     lookup = merged.select(F.col("node").alias(column), F.col("component").alias("_into"))
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_into", column)).drop("_into")
+    found = lookup_join(rows, lookup, column, "left", most_nodes)
+    return found.withColumn(column, F.coalesce("_into", column)).drop("_into")

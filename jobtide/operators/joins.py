@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_LOOKUP = 500_000
 MAX_HOT_KEYS = 1_000
 MAX_SHARDS = 1_000
 ROWS_PER_SHARD = 10_000
@@ -47,3 +48,17 @@ def salted_join(
         "_shard", F.explode(F.sequence(F.lit(0), shards - 1))
     )
     return dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"], how).drop("_shard")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """Join rows, in which one ``key`` may be very frequent, to a stored table of a few short columns.
+
+    The table is counted, unless ``size`` bounds its rows. A small one is broadcast. With a large
+    one, the keys of ``rows`` are counted first, so that the heaviest can be salted.
+    """
+    if (lookup.count() if size is None else size) <= MAX_BROADCAST_LOOKUP:
+        return rows.join(F.broadcast(lookup), key, how)
+    hot = hot_keys(rows.groupBy(key).count(), [key], "count")
+    return salted_join(rows, lookup, hot, F.struct(*rows.columns), how)
