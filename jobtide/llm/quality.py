@@ -22,8 +22,8 @@ from jobtide.operators.running import cut_into_blocks, with_preceding
 
 BUCKET_BITS = 13
 BUCKETS = 1 << BUCKET_BITS
-# The target model starts out as the raw one, with the weight of this many n-grams.
-PRIOR_NGRAMS = 32 * BUCKETS
+# The target model departs from the raw one only by what exceeds this many standard errors.
+NOISE_MARGIN = 3
 # Below this, the raw model explains a document a thousand times better than the target model.
 PLAUSIBLE_LOG_WEIGHT = -math.log(1_000)
 MAX_TARGET_DOCUMENTS = 100_000
@@ -32,9 +32,7 @@ MAX_TARGET_DOCUMENTS = 100_000
 def importance_weights(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``(doc_id, log_weight)``. The raw model is counted on all of ``docs``, the other on all of ``target``."""
     texts = texts_by_id(docs)
-    raw_counts, target_counts = _ngram_counts(texts), _ngram_counts(target.select("text").dropna())
-    raw = (raw_counts + 1) / (raw_counts.sum() + BUCKETS)
-    log_ratios = np.log((target_counts / raw + PRIOR_NGRAMS) / (target_counts.sum() + PRIOR_NGRAMS))
+    log_ratios = _log_ratios(_ngram_counts(target.select("text").dropna()), _ngram_counts(texts))
 
     def weigh(batch: pa.RecordBatch) -> Columns:
         unigrams, bigrams, offsets = _ngram_buckets(batch["text"])
@@ -83,6 +81,15 @@ def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(docs, labelled_good(docs, read_corpus_table(spark, data_dir, "labels")))
 
 
+def _log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
+    """Without the margin, the chance gaps of a small target would add up to reject every long document."""
+    raw = (raw_counts + 1) / (raw_counts.sum() + BUCKETS)
+    expected = raw * max(target_counts.sum(), 1)
+    noise = NOISE_MARGIN * np.sqrt(expected)
+    target = np.clip(expected, target_counts - noise, target_counts + noise)
+    return np.log(target / target.sum() / raw)
+
+
 def _ngram_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts = np.zeros(BUCKETS, np.int64)
