@@ -9,7 +9,7 @@ passage thus get the same home, and the passage can travel there in one piece.
 See Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003. Colliding hashes only add candidates.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np

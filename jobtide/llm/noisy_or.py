@@ -16,14 +16,14 @@ from jobtide.llm.arrays import ALPHANUMERIC, fold_text, offsets_of, owners, spli
 
 FEATURE_BITS = 22
 # A word counts whole, and by its first bytes, which carry over to forms that training has not seen.
-PREFIXES = (None, 5, 7)
+PREFIXES = (None, 4, 6, 8)
 
 # Features are kept if this many offensive documents have them, and by a G-test far more than chance would.
 MIN_DOCUMENTS = 2
 MIN_EVIDENCE = 12.0
-STEPS = 300
+STEPS = 150
 STEP_SIZE = 0.3
-WEIGHT_PENALTY = 0.02
+WEIGHT_DECAY = 0.001
 INITIAL_BIAS = -8.0
 
 
@@ -127,8 +127,8 @@ def _maximise(
         hazards = np.logaddexp(0, parameters[-1] + np.bincount(sentence, parameters[column], len(document)))
         totals = np.bincount(document, hazards, len(labels)).clip(1e-9, 50)
         blame = np.where(labels, -1 / np.expm1(totals), 1)[document] * -np.expm1(-hazards)
-        drift = parameters[-1] - INITIAL_BIAS
-        gradient = np.append(np.bincount(column, blame[sentence], columns) + WEIGHT_PENALTY, blame.sum() + drift)
+        penalty = np.append(WEIGHT_DECAY * parameters[:-1], parameters[-1] - INITIAL_BIAS)
+        gradient = np.append(np.bincount(column, blame[sentence], columns), blame.sum()) + penalty
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
         parameters -= STEP_SIZE * (1 - step / STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         parameters[:-1] = parameters[:-1].clip(0)
