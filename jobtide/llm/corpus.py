@@ -46,7 +46,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
         return named
     chosen = F.max_by(F.struct("*"), F.struct("text")).alias("row")
     merged = lookup_join(named, repeated, "doc_id", "left_semi", size).groupBy("doc_id").agg(chosen).select("row.*")
-    return merged.unionByName(lookup_join(named, repeated, "doc_id", "left_anti", size)).select(*docs.columns)
+    return merged.unionByName(lookup_join(named, repeated, "doc_id", "left_anti", size)).select(*_quoted(docs))
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -55,6 +55,15 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return rows.withColumn("text", F.coalesce("text", F.lit("")))
 
 
+def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows whose ids have the lowest hashes, in that order: a random sample to fit a model on.
+
+    The rows are thinned to about twice that many first, so that what the tasks hand on is bounded too.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / 2.0**63
+    return rows.where(draw * rows.count() <= 2 * size + 100).orderBy(draw).limit(size)
+
+
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in ``ids``, which is counted and so should be cheap to compute."""
     return _join_ids(docs, ids, "left_semi")
@@ -67,4 +76,8 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     keys = broadcast_if_small(ids.select("doc_id"), ids.count())
-    return docs.join(keys, "doc_id", how).select(*docs.columns)
+    return docs.join(keys, "doc_id", how).select(*_quoted(docs))
+
+
+def _quoted(docs: DataFrame) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in docs.columns]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.arrays import GOLDEN, WORDS_AND_MARKS, owners, split_tokens
-from jobtide.llm.corpus import read_corpus_table, stored, texts_by_id
+from jobtide.llm.corpus import bounded_sample, read_corpus_table, stored, texts_by_id
 from jobtide.llm.tasks import Columns, map_batches, map_partitions
 from jobtide.operators.running import cut_into_blocks, with_preceding
 
@@ -72,7 +72,7 @@ def labelled_good(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_T
     """A target corpus: the documents whose ``quality`` label is 1, or a random ``max_documents`` of them."""
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     present = good.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    return docs.join(F.broadcast(present.orderBy(F.xxhash64("doc_id")).limit(max_documents)), "doc_id", "left_semi")
+    return docs.join(F.broadcast(bounded_sample(present, max_documents)), "doc_id", "left_semi")
 
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:

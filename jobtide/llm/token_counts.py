@@ -82,10 +82,9 @@ def _vocabulary(texts: DataFrame, definition: Broadcast, added: list[str]) -> Da
 
 
 def _greatest_rare_total(vocabulary: DataFrame, max_common: int) -> int:
-    """The least frequency that no more than ``max_common`` pre-tokens exceed."""
-    top = vocabulary.select("total").orderBy(F.desc("total")).limit(max_common + 1)
-    size, least = top.agg(F.count("*"), F.min("total")).first()
-    return least if size > max_common else 0
+    """The least frequency that no more than ``max_common`` pre-tokens exceed, from the top of their histogram."""
+    top = vocabulary.groupBy("total").count().orderBy(F.desc("total")).limit(max_common + 1).toArrow()
+    return int(top["total"].to_numpy()[np.cumsum(top["count"].to_numpy()) > max_common].max(initial=0))
 
 
 def _frequencies(batch: pa.RecordBatch, added: list[str], common: pa.Table) -> Columns:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.arrays import lists, pieces_between, runs, text_bytes
-from jobtide.llm.corpus import read_corpus_table, stored, texts_by_id
+from jobtide.llm.corpus import bounded_sample, read_corpus_table, stored, texts_by_id
 from jobtide.llm.noisy_or import Bags, NoisyOr, sentence_edges
 from jobtide.llm.tasks import BATCH_BYTES, Columns, map_partitions
 
@@ -39,7 +39,7 @@ def train_toxicity(
 
     drawn = []
     for label in (0, 1):
-        first = sizes.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_documents).toArrow()
+        first = bounded_sample(sizes.where(F.col("toxic") == label), max_documents).toArrow()
         drawn.append(first.filter(np.cumsum(first["size"].to_numpy()) <= max_bytes))
     chosen = docs.sparkSession.createDataFrame(pa.concat_tables(drawn), sizes.schema)
     sample = texts.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
