@@ -61,4 +61,4 @@ def lookup_join(
     if (lookup.count() if size is None else size) <= MAX_BROADCAST_LOOKUP:
         return rows.join(F.broadcast(lookup), key, how)
     hot = hot_keys(rows.groupBy(key).count(), [key], "count")
-    return salted_join(rows, lookup, hot, F.struct(*rows.columns), how)
+    return salted_join(rows, lookup, hot, F.struct(*(f"`{name}`" for name in rows.columns)), how)

@@ -19,7 +19,8 @@ def statement(package: str, name: str) -> str:
 def statement_for(query: Callable) -> str | None:
     """The SQL for a query's result; None if that is not exact."""
     package = query.__module__.rpartition(".")[0]
-    return statement(package, query.__name__) if (files(package) / f"{query.__name__}.sql").is_file() else None
+    has_file = package and (files(package) / f"{query.__name__}.sql").is_file()
+    return statement(package, query.__name__) if has_file else None
 
 
 def _read(package: str, name: str) -> str:
