@@ -4,9 +4,7 @@ Most cities have too few postings to show a weekly pattern of their own, so the
 down: the recent national level, spread over the weekdays, times the city's share.
 """
 
-import statistics
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +12,14 @@ from pyspark.sql import functions as F
 from jobtide.functions.aggregates import sum_if
 from jobtide.market.postings import read_cleaned
 from jobtide.operators.cleaning import in_named_city
+from jobtide.operators.joins import lookup_join
 from jobtide.sources.scratch import materialize
 
 FORECAST_START = date(2024, 3, 1)
 
 RECENT_DAYS = 28
-HISTORY_DAYS = 364
+# All history counts, but a day counts half as much as one this much later.
+HALF_LIFE_DAYS = 364
 
 # A day with more than this many times the usual volume holds a bulk posting, and is scaled down.
 BULK_FACTOR = 2
@@ -28,60 +28,61 @@ BULK_FACTOR = 2
 PRIOR_POSTINGS = 200
 
 
-class _NationalPattern(NamedTuple):
-    """What all cities together show. A day's age is its distance from the start, so the day before has 1."""
-
-    weight_by_age: list[float]
-    recent_share: float
-    share_by_weekday: list[float]
-
-
 def forecast_cities(
-    cleaned: DataFrame, start: date = FORECAST_START, days: int = 28, min_postings: int = 30
+    cleaned: DataFrame,
+    start: date = FORECAST_START,
+    days: int = 28,
+    min_postings: int = 30,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """For each city with ``min_postings`` before ``start``, a ``forecast`` for each of the next ``days``.
 
     Beside it stand what happened, ``actual``, and the city's recent daily mean, ``baseline``.
-    Nothing posted from ``start`` on influences the forecast.
+    Every earlier posting influences the forecast, and nothing posted from ``start`` on does.
     """
     age, count = F.col("age"), F.col("count")
     postings = in_named_city(cleaned).where(F.col("posted_at") < start + timedelta(days=days))
     daily = materialize(postings.groupBy("city", F.datediff(F.lit(start), "posted_at").alias("age")).count(), "daily")
-    national = _national_pattern(daily)
+    history = materialize(_weighted_days(daily, half_life_days), "history")
 
-    cities = daily.groupBy("city").agg(
+    cities = lookup_join(daily, history, "age", "left").groupBy("city").agg(
         sum_if(age >= 1, count).alias("earlier"),
         (sum_if(age.between(1, RECENT_DAYS), count) / RECENT_DAYS).alias("baseline"),
-        _weekly_level(national).alias("weekly_level"),
+        sum_if(age >= 1, count * F.col("scale") * F.col("decay")).alias("long_run"),
+        sum_if(age.between(1, RECENT_DAYS), count * F.col("scale")).alias("recent"),
         F.array(*(sum_if(age == -ahead, count) for ahead in range(days))).alias("actuals"),
     )
-    city_days = cities.where(F.col("earlier") >= min_postings).select("*", F.posexplode("actuals").alias("n", "actual"))
-    forecast = F.col("weekly_level") * F.get(F.lit(national.share_by_weekday), F.col("n") % 7)
-    return city_days.select(
+    sizeable = cities.where(F.col("earlier") >= min_postings).withColumn("national", _national_pattern(history))
+    expected = F.col("long_run") * F.col("national.recent_share")
+    weekly_level = expected * (F.col("recent") + PRIOR_POSTINGS) / (expected + PRIOR_POSTINGS) * 7 / RECENT_DAYS
+    forecast = weekly_level * F.get("national.share_by_weekday", F.col("n") % 7)
+    return sizeable.select("*", F.posexplode("actuals").alias("n", "actual")).select(
         "city", F.date_add(F.lit(start), "n").alias("day"), "actual", "baseline", forecast.alias("forecast")
     )
 
 
-def _national_pattern(daily: DataFrame) -> _NationalPattern:
-    """Worked out from one number per day of the history. Weekday 0 is that of the start."""
-    volumes = dict(daily.where(F.col("age").between(1, HISTORY_DAYS)).groupBy("age").sum("count").collect())
-    ceiling = BULK_FACTOR * statistics.median(volumes.values() or [0])
-    usual = {age: min(volume, ceiling) for age, volume in volumes.items()}
-    total = sum(usual.values()) or 1
-    return _NationalPattern(
-        weight_by_age=[usual.get(age, 0) / volumes.get(age, 1) for age in range(HISTORY_DAYS + 1)],
-        recent_share=sum(usual[age] for age in usual if age <= RECENT_DAYS) / total,
-        share_by_weekday=[sum(usual[age] for age in usual if -age % 7 == weekday) / total for weekday in range(7)],
-    )
+def _weighted_days(daily: DataFrame, half_life_days: float) -> DataFrame:
+    """Each earlier day's national ``volume``, the ``scale`` that takes out bulk postings, and its ``decay``.
+
+    A day's age is its distance from the start, so the day before has 1.
+    """
+    volumes = daily.where(F.col("age") >= 1).groupBy("age").agg(F.sum("count").alias("volume"))
+    decayed = volumes.withColumn("decay", F.pow(0.5, F.col("age") / half_life_days))
+    usual = decayed.agg(F.percentile("volume", 0.5, F.ceil(1_000 * F.col("decay")))).scalar()
+    return decayed.withColumn("scale", F.least(BULK_FACTOR * usual / F.col("volume"), F.lit(1.0)))
+
+
+def _national_pattern(history: DataFrame) -> Column:
+    """How all cities' recent weeks relate to their long run, and how a week divides. Weekday 0 is the start's."""
+    age, usual = F.col("age"), F.col("volume") * F.col("scale")
+    long_run = usual * F.col("decay")
 
+    def share(days: Column, volume: Column) -> Column:
+        return F.zeroifnull(F.try_divide(sum_if(days, volume), F.sum(long_run)))
 
-def _weekly_level(national: _NationalPattern) -> Column:
-    """Aggregate: what a city's long-run share makes of the recent weeks, pulled towards what it had then."""
-    age = F.col("age")
-    postings = F.col("count") * F.get(F.lit(national.weight_by_age), age)
-    expected = sum_if(age.between(1, HISTORY_DAYS), postings) * national.recent_share
-    observed = sum_if(age.between(1, RECENT_DAYS), postings)
-    return expected * (observed + PRIOR_POSTINGS) / (expected + PRIOR_POSTINGS) * 7 / RECENT_DAYS
+    by_weekday = F.array(*(share(F.pmod(-age, F.lit(7)) == weekday, long_run) for weekday in range(7)))
+    recent = share(age <= RECENT_DAYS, usual)
+    return history.agg(F.struct(recent.alias("recent_share"), by_weekday.alias("share_by_weekday"))).scalar()
 
 
 def forecast_city_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,30 @@
-"""Assigning a role family to every posting, learned from hand-labelled titles."""
+"""Assigning a role family to every posting, learned from hand-labelled titles.
+
+The model is naive Bayes over a title's words and word pairs. It is a table of counts that is joined
+to the distinct titles, so neither the vocabulary nor the number of families is limited.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import folded, word_pairs, words
 from jobtide.models.holdout import train_or_test
-from jobtide.sources.scratch import cached
+from jobtide.operators.joins import hot_keys, lookup_join, salted_join
+from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
 
-FEATURES = 1 << 15
+# A family's rate of a term is blended with the overall rate by this much. A term that a family has
+# never had then weighs the same in every such family, and needs no row.
+SMOOTHING = 0.05
 
-# The model holds one weight per family and feature, and goes to every executor.
-MAX_FAMILIES = 500
+# A term that every title has. It carries the families' priors.
+_ANY_TITLE = ""
 
 
 def classify_titles(postings: DataFrame, labels: DataFrame) -> DataFrame:
     """Each posting's ``split``, its ``predicted_family`` and the model's ``confidence`` in it.
 
-    Naive Bayes over a title's words and word pairs is trained in one aggregation, on counts of
-    distinct labelled titles, and applied without a shuffle. Held-out labels never reach it.
+    Held-out labels never reach the model. Without training labels, the last two are null.
     """
     split = F.when(F.col("role_family").isNull(), "unlabelled").otherwise(train_or_test())
     titles = (
@@ -29,28 +32,38 @@ def classify_titles(postings: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels.select("ad_id", "role_family"), "ad_id", "left")
         .withColumn("split", split)
     )
-    with cached(titles.where(F.col("split") == "train").groupBy("title", "role_family").count()) as examples:
-        families = sorted(row.role_family for row in examples.select("role_family").distinct().take(MAX_FAMILIES + 1))
-        if len(families) > MAX_FAMILIES:
-            raise ValueError(f"the labels name more than {MAX_FAMILIES} role families")
-        if not families:
-            unknown = {"predicted_family": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-            return titles.select("ad_id", "split").withColumns(unknown)
-        label = F.array_position(F.lit(families), F.col("role_family")) - 1
-        model = NaiveBayes(smoothing=0.1, weightCol="count").fit(_with_features(examples.withColumn("label", label)))
-
-    return model.transform(_with_features(titles)).select(
-        "ad_id",
-        "split",
-        F.get(F.lit(families), F.col("prediction").cast("int")).alias("predicted_family"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    evidence = _learn(titles.where(F.col("split") == "train").groupBy("title", "role_family").count())
+    distinct = postings.groupBy(folded("title").alias("title")).count()
+    common = hot_keys(distinct, ["title"], "count")
+    predicted = salted_join(titles, _predict(distinct, evidence), common, "ad_id", "left")
+    return predicted.select("ad_id", "split", "predicted_family", "confidence")
+
+
+def _learn(examples: DataFrame) -> DataFrame:
+    """``(term, role_family, weight)``: what a term adds to the log odds of a family."""
+    count, is_prior = F.col("count"), F.col("term") == _ANY_TITLE
+    counts = materialize(_with_terms(examples).groupBy("term", "role_family").agg(F.sum(count).alias("count")), "terms")
+    families = counts.where(is_prior).select("role_family", count.alias("in_family"))
+    terms = counts.groupBy("term").agg(F.sum(count).alias("with_term"))
+    labelled = families.agg(F.sum("in_family")).scalar()
+    lift = count / F.col("in_family") * labelled / F.col("with_term")
+    weight = F.when(is_prior, F.log(count / labelled)).otherwise(F.log1p(lift * (1 - SMOOTHING) / SMOOTHING))
+    rates = counts.join(families, "role_family").join(terms, "term")
+    return rates.select("term", "role_family", weight.alias("weight"))
+
+
+def _predict(titles: DataFrame, evidence: DataFrame) -> DataFrame:
+    matches = lookup_join(_with_terms(titles.select("title")), evidence, "term")
+    scores = matches.groupBy("title", "role_family").agg(F.sum("weight").alias("score"))
+    best_first = F.sort_array(F.collect_list(F.struct("score", "role_family")), asc=False)
+    ranked, best = scores.groupBy("title").agg(best_first.alias("all")), F.col("all")[0]
+    odds = F.aggregate("all.score", F.lit(0.0), lambda total, score: total + F.exp(score - best["score"]))
+    return ranked.select("title", best["role_family"].alias("predicted_family"), (1 / odds).alias("confidence"))
 
 
-def _with_features(titles: DataFrame) -> DataFrame:
-    split = titles.withColumn("words", words("title"))
-    terms = split.withColumn("terms", F.concat("words", word_pairs(F.col("words"))))
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True).transform(terms)
+def _with_terms(titles: DataFrame) -> DataFrame:
+    terms = F.array_distinct(F.concat("words", word_pairs(F.col("words")), F.array(F.lit(_ANY_TITLE))))
+    return titles.withColumn("words", words("title")).withColumn("term", F.explode(terms)).drop("words")
 
 
 def classify_role_family(spark: SparkSession, data_dir: str) -> DataFrame:

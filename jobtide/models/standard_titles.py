@@ -1,8 +1,9 @@
 """Reducing free-text titles, English or Italian, to a standard role and a seniority.
 
 A role is an occupation and, mostly, a field. English puts the field first (*Data Engineer*) and
-Italian last (*Ingegnere dei Dati*). Two short glossaries thus cover every combination, and skills,
-sectors, working hours and posting codes fall away because they are in neither.
+Italian last (*Ingegnere dei Dati*). Short glossaries give the common ones a standard name. What they
+lack is kept as it was written, so that different jobs never merge: an unknown field stays beside its
+occupation, and a title without a known occupation is a role of its own.
 """
 
 from collections.abc import Mapping
@@ -12,27 +13,29 @@ from pyspark.sql import functions as F
 
 from jobtide.defaults import RANKING_SIZE
 from jobtide.functions.aggregates import sum_if
-from jobtide.functions.text import words
+from jobtide.functions.text import blank_to_null, words
 from jobtide.market.postings import read_cleaned
 from jobtide.operators.cleaning import dated
+from jobtide.operators.projection import with_computed_once
 from jobtide.operators.ranking import rank_counts
 
 Glossary = Mapping[str, tuple[str, ...]]
 
+# The role of a title that names no job at all.
 OTHER_ROLE = "Other"
 NO_SENIORITY = "unspecified"
 
 # Each glossary maps a standard name to its lower-cased wordings.
 OCCUPATIONS: Glossary = {
-    "Administrator": ("administrator", "admin", "amministratore", "sistemista"),
+    "Administrator": ("administrator", "admin", "amministratore"),
     "Analyst": ("analyst", "analista"),
     "Architect": ("architect", "architetto"),
     "Consultant": ("consultant", "consulente"),
     "Designer": ("designer", "progettista"),
     "Developer": ("developer", "sviluppatore", "sviluppatrice"),
     "Engineer": ("engineer", "ingegnere", "ingegnera"),
-    "Manager": ("manager", "responsabile"),
-    "Product Owner": ("product owner",),
+    "Manager": ("manager", "responsabile", "capo"),
+    "Operator": ("operator", "operatore", "operatrice"),
     "Scientist": ("scientist", "scienziato", "scienziata"),
     "Specialist": ("specialist", "specialista", "expert", "esperto", "esperta"),
     "Steward": ("steward",),
@@ -45,62 +48,82 @@ FIELDS: Glossary = {
     "Backend": ("backend", "back end"),
     "BI": ("bi", "business intelligence"),
     "Business": ("business", "funzionale"),
+    "Civil": ("civil", "civile"),
     "Cloud": ("cloud",),
     "Data": ("data", "dati", "big data"),
     "Data Governance": ("data governance", "governance dati"),
     "Data Quality": ("data quality", "qualità dati", "qualità dei dati"),
+    "Data Science": ("data science",),
     "Database": ("database", "basi di dati"),
     "DevOps": ("devops",),
+    "Electrical": ("electrical", "elettrico"),
     "Financial": ("financial", "finance", "finanziario"),
     "Frontend": ("frontend", "front end"),
     "Full Stack": ("full stack", "fullstack"),
+    "HR": ("hr", "human resources", "risorse umane"),
     "IT": ("it", "ict", "informatico"),
+    "Laboratory": ("laboratory", "lab", "laboratorio"),
+    "Lead Generation": ("lead generation",),
     "Machine Learning": ("machine learning", "ml"),
     "Marketing": ("marketing",),
+    "Mechanical": ("mechanical", "meccanico"),
     "MLOps": ("mlops",),
     "Network": ("network", "rete", "reti"),
     "Product": ("product", "prodotto"),
-    "Project": ("project",),
+    "Project": ("project", "progetto"),
+    "QA": ("qa", "quality assurance"),
     "Reporting": ("reporting", "reportistica"),
     "Research": ("research",),
     "Risk": ("risk", "rischio", "rischi"),
+    "Sales": ("sales", "vendite", "commerciale"),
     "Security": ("security", "cybersecurity", "sicurezza"),
     "Software": ("software",),
-    "Systems": ("system", "systems", "sistema", "sistemi"),
+    "Store": ("store", "shop", "negozio", "punto vendita"),
+    "System": ("system", "systems", "sistema", "sistemi"),
+    "Tax": ("tax", "fiscale"),
+    "Warehouse": ("warehouse", "magazzino"),
     "Web": ("web",),
 }
 # Wordings that name a whole role, whatever stands next to them.
 WHOLE_ROLES: Glossary = {
+    "Accountant": ("accountant", "contabile", "ragioniere", "ragioniera"),
+    "Cook": ("cuoco", "cuoca"),
     "Database Administrator": ("dba",),
+    "Driver": ("autista",),
+    "Electrician": ("elettricista",),
+    "Maintenance Technician": ("manutentore",),
+    "Nurse": ("infermiere", "infermiera"),
+    "Product Owner": ("product owner",),
     "Quantitative Modeller": ("quantitative modeller", "quantitative modeler"),
     "Research Scientist": ("researcher", "ricercatore", "ricercatrice"),
+    "Sales Assistant": ("commesso", "commessa", "addetto vendite", "addetto alle vendite"),
     "Software Developer": ("programmer", "programmatore", "programmatrice"),
     "Statistician": ("statistician", "statistico"),
+    "System Administrator": ("sysadmin", "sistemista"),
+    "Warehouse Worker": ("magazziniere", "magazziniera"),
 }
 SENIORITIES: Glossary = {
     "intern": ("intern", "internship", "trainee", "stage", "stagista", "tirocinio", "tirocinante"),
     "junior": ("junior", "jr", "graduate", "entry level", "neolaureato", "neolaureata", "apprendista"),
     "senior": ("senior", "sr"),
-    "lead": ("lead", "principal", "head of", "team leader"),
+    "lead": ("lead", "principal", "team lead", "team leader"),
 }
+# Names of jobs that begin with a word for a seniority, and words about the advert rather than the job.
+NOT_SENIORITIES = ("lead generation", "senior care", "stage manager")
+FILLERS = ("cercasi", "cerchiamo", "urgente", "wanted", "freelance", "full time", "part time", "remote", "remoto")
+
+# The job's name ends where skills, places, terms or a reference number are set off from it.
+_SEPARATOR = r"\s[-–—]\s|[(),;:|\\\"\n\[\]]|<[^>]*>|\br[ei]f\."
+_PREPOSITIONS = "di|dei|del|della|delle|in|of"
 
 
 def with_standard_title(rows: DataFrame) -> DataFrame:
     """Add the ``role`` and ``seniority`` that ``title`` names first. This needs no shuffle."""
-    fields, occupations = _any_of(FIELDS), _any_of({**OCCUPATIONS, **WHOLE_ROLES})
-    pattern = f"(?: ({fields}))? ({occupations})(?:(?: (?:di|dei|del|della))? ({fields}))? "
-    field_before, occupation, field_after = (F.regexp_extract("_words", pattern, group) for group in (1, 2, 3))
-    level = F.regexp_extract("_words", f" ({_any_of(SENIORITIES)}) ", 1)
-
-    field = F.coalesce(_standard(FIELDS, field_before), _standard(FIELDS, field_after))
-    composed = F.nullif(F.concat_ws(" ", field, _standard(OCCUPATIONS, occupation)), F.lit(""))
-    spaced = F.concat(F.lit(" "), F.array_join(words(F.lower("title")), " "), F.lit(" "))
-    return (
-        rows.withColumn("_words", spaced)
-        .withColumn("role", F.coalesce(_standard(WHOLE_ROLES, occupation), composed, F.lit(OTHER_ROLE)))
-        .withColumn("seniority", F.coalesce(_standard(SENIORITIES, level), F.lit(NO_SENIORITY)))
-        .drop("_words")
-    )
+    level = rf"(?<![^ ])(?!{'|'.join(NOT_SENIORITIES)})({_any_of(SENIORITIES)})(?![^ ])"
+    named = with_computed_once(rows, "_name", _job_name(F.lower("title"), level))
+    seniority = _standard(SENIORITIES, F.regexp_extract(_spaced(F.lower("title")), level, 1))
+    standard = {"role": _role(F.col("_name")), "seniority": F.coalesce(seniority, F.lit(NO_SENIORITY))}
+    return named.withColumns(standard).drop("_name")
 
 
 def title_dictionary(cleaned: DataFrame) -> DataFrame:
@@ -110,7 +133,7 @@ def title_dictionary(cleaned: DataFrame) -> DataFrame:
 
 
 def rank_roles(cleaned: DataFrame, size: int = RANKING_SIZE) -> DataFrame:
-    """The commonest standard roles. Titles that name no known role are left out."""
+    """The commonest standard roles. Titles that name no job are left out."""
     # A filter on the role itself would be pushed to the scan, and be worked out for every posting.
     recognised = F.sum(F.when(F.col("role") != OTHER_ROLE, F.col("postings")))
     return rank_counts(title_dictionary(cleaned).groupBy("role").agg(recognised.alias("count")).dropna(), "role", size)
@@ -124,6 +147,32 @@ def monthly_role_demand(cleaned: DataFrame) -> DataFrame:
     return roles.withColumn("share", F.col("postings") / F.sum("postings").over(Window.partitionBy("month")))
 
 
+def _job_name(title: Column, level: str) -> Column:
+    """The words of the first part of a title that has any besides seniorities, fillers and gender endings."""
+    parts = F.split(F.regexp_replace(title, r"/(?:a|e|trice)\b", ""), _SEPARATOR)
+    noise = rf"{level}|(?<![^ ])(?:{'|'.join(FILLERS)})(?![^ ])"
+    names = F.transform(parts, lambda part: _spaced(F.regexp_replace(_spaced(part), noise, "")))
+    return F.get(F.array_remove(names, ""), 0)
+
+
+def _role(name: Column) -> Column:
+    """A field is all that precedes the occupation, or else the known field or the one word that follows it."""
+    occupations = _any_of({**OCCUPATIONS, **WHOLE_ROLES})
+    pattern = f"^(?:(.+?) )??({occupations})s?(?:(?: (?:{_PREPOSITIONS}))? ({_any_of(FIELDS)}|[^ ]+))?(?![^ ])"
+    before, occupation, after = (blank_to_null(F.regexp_extract(name, pattern, group)) for group in (1, 2, 3))
+    field, known = F.coalesce(before, after), _standard(OCCUPATIONS, occupation)
+    composed = F.concat(F.coalesce(_standard(FIELDS, field), _capitalised(field)), F.lit(" "), known)
+    return F.coalesce(_standard(WHOLE_ROLES, occupation), composed, known, _capitalised(name), F.lit(OTHER_ROLE))
+
+
+def _spaced(text: Column) -> Column:
+    return F.array_join(words(text), " ")
+
+
+def _capitalised(name: Column) -> Column:
+    return F.replace(F.initcap(name), F.lit(" Of "), F.lit(" of "))
+
+
 def _any_of(glossary: Glossary) -> str:
     """A regular expression for all wordings, the longest first so that it wins."""
     return "|".join(sorted((wording for wordings in glossary.values() for wording in wordings), key=len, reverse=True))

@@ -7,6 +7,8 @@ RAW_RECORD = ", ".join(f"{name} string" for name in RAW_FIELDS)
 PAGE_KEY = ["run_id", "query_rank", "page"]
 HIT_KEY = [*PAGE_KEY, "pos"]
 RECORD_KEY = ["file_id", "record_no"]
+# Staged files are loaded in this order. A numbered file has neither time nor name, and so comes first.
+FILE_ORDER = ["file_time", "file_name", "file_id"]
 
 # The columns of a posting that come from the advert itself.
 CONTENT = ["title", "company", "location", "url", "posted_at"]
@@ -33,6 +35,7 @@ TABLES = {
     "staging_records": "file_id bigint, record_no bigint, staged_at timestamp_ntz, csv_text string",
     "job_postings": JOB_POSTINGS,
     "role_labels": "ad_id bigint, role_family string",
+    "title_labels": "label_id bigint, title string, role string, seniority string",
     "region_terms": "region_name string, term string",
     "skill_terms": "skill string, term string",
 }

@@ -1,7 +1,6 @@
 """The models on held-out data, and that nothing held out can leak into them."""
 
 import math
-import os
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -17,6 +16,7 @@ from jobtide.models.role_families import classify_role_family, classify_titles
 from jobtide.models.standard_titles import (
     OTHER_ROLE,
     canonical_job_titles,
+    rank_roles,
     role_demand_by_month,
     top_roles,
     with_standard_title,
@@ -27,11 +27,6 @@ from jobtide.sources.tables import read_table
 from tests.rows import bag, column_values, exact, frame, hit, posting, tuples
 
 
-@pytest.fixture
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(params=["awkward_dir", "empty_dir"])
 def odd_dir(request):
     return request.getfixturevalue(request.param)
@@ -59,6 +54,13 @@ def test_held_out_and_orphaned_labels_are_never_learned(spark, training, predict
     assert tuples(classify_titles(postings, labels), "predicted_family", "confidence") == [prediction] * 3
 
 
+def test_any_number_of_families_is_classified(spark):
+    ad_ids = [5 * n + 1 for n in range(600)]
+    postings = frame(spark, "job_postings", [posting(ad_id, title=f"Job w{ad_id}") for ad_id in ad_ids])
+    labels = [(ad_id, f"family {ad_id}") for ad_id in ad_ids]
+    assert tuples(classify_titles(postings, frame(spark, "role_labels", labels)), "ad_id", "predicted_family") == labels
+
+
 def test_clusters_explain_a_good_part_of_the_spread_of_titles(spark, sample_dir):
     def spread(word_sets):
         total = Counter()
@@ -137,32 +139,65 @@ def test_a_forecast_keeps_the_weekly_pattern_and_discounts_a_bulk_posting(spark)
     assert [value for _, value in forecasts] == pytest.approx([2, 0, 0, 2, 2, 2, 2], rel=0.1)
 
 
+def test_postings_of_any_age_count_towards_a_forecast_but_older_ones_less(spark):
+    first_ages = {"Roma": 1, "Bari": 400, "Pisa": 400 + 364}
+    days = [(city, FORECAST_START - timedelta(days=age + n)) for city, age in first_ages.items() for n in range(35)]
+    rows = [posting(n, location=city, posted_at=day) for n, (city, day) in enumerate(days)]
+    forecasts = forecast_cities(clean_postings(frame(spark, "job_postings", rows)))
+    totals = dict(forecasts.groupBy("city").sum("forecast").collect())
+    assert totals["Roma"] > totals["Bari"] == pytest.approx(2 * totals["Pisa"], rel=0.05) and totals["Pisa"] > 1
+
+
 def test_titles_in_either_language_get_a_standard_role_and_seniority(spark):
     cases = [
         (None, "Other", "unspecified"),
+        ("Accountant", "Accountant", "unspecified"),
         ("Analista Dati", "Data Analyst", "unspecified"),
         ("Business Intelligence Developer", "BI Developer", "unspecified"),
-        ("Cameriere", "Other", "unspecified"),
+        ("Cameriere", "Cameriere", "unspecified"),
         ("Consulente", "Consultant", "unspecified"),
+        ("Data Analysts", "Data Analyst", "unspecified"),
         ("Data Engineer Cloud", "Data Engineer", "unspecified"),
-        ("International Sales", "Other", "unspecified"),
+        ("Data Platform Engineer", "Data Platform Engineer", "unspecified"),
+        ("Data Science Manager", "Data Science Manager", "unspecified"),
+        ("HR Manager", "HR Manager", "unspecified"),
+        ("Head of Data", "Head of Data", "unspecified"),
+        ("International Sales", "International Sales", "unspecified"),
         ("Jr DATA  ANALYST (SQL) - Sanità Rif. 12", "Data Analyst", "junior"),
+        ("Lead Generation Specialist", "Lead Generation Specialist", "unspecified"),
         ("Lead ML Engineer", "Machine Learning Engineer", "lead"),
+        ("Mechanical Engineer", "Mechanical Engineer", "unspecified"),
+        ("QA Engineer", "QA Engineer", "unspecified"),
         ("Responsabile Qualità Dati", "Data Quality Manager", "unspecified"),
         ("Sr. Ingegnere dei Dati\nInizio immediato", "Data Engineer", "senior"),
         ("Stage DBA Cloud", "Database Administrator", "intern"),
+        ("Store Manager", "Store Manager", "unspecified"),
         ("Sviluppatrice Back-End Senior", "Backend Developer", "senior"),
+        ("Tecnico Ascensori (Jr.), Part Time", "Ascensori Technician", "junior"),
     ]
     assert tuples(with_standard_title(frame(spark, "title string", cases))) == cases
 
 
+def test_standard_titles_mostly_agree_with_hand_made_labels(spark, sample_dir):
+    labels = read_table(spark, sample_dir, "title_labels").dropna().toDF("label_id", "title", "true_role", "true_level")
+    agreeing = F.col("role") == F.col("true_role"), F.col("seniority") == F.col("true_level")
+    roles, levels = with_standard_title(labels).agg(*(F.avg(same.cast("int")) for same in agreeing)).first()
+    assert roles > 0.9 and levels > 0.95
+
+
+def test_a_role_that_no_glossary_lists_can_lead_the_ranking(spark):
+    titles = ["Beekeeper", "Senior BEEKEEPER - Remoto", "Cercasi Beekeeper (m/f)", "Data Analyst", "", "Junior"]
+    postings = frame(spark, "job_postings", [posting(n, title=title) for n, title in enumerate(titles)])
+    assert tuples(rank_roles(clean_postings(postings))) == [(1, "Beekeeper", 3), (2, "Data Analyst", 1)]
+
+
 def test_standard_roles_cover_nearly_all_postings_and_their_reports_add_up(spark, sample_dir):
     roles = Counter()
     for row in canonical_job_titles(spark, sample_dir).collect():
         roles[row.role] += row.postings
 
     assert roles.total() == len(column_values(sample_dir, "job_postings", "id"))
-    assert roles.pop(OTHER_ROLE) < 0.02 * roles.total() and len(roles) < 50
+    assert roles.pop(OTHER_ROLE) < 0.02 * roles.total()
     ranked = sorted(roles.items(), key=lambda role: (-role[1], role[0]))[:15]
     assert tuples(top_roles(spark, sample_dir)) == [(rank + 1, *role) for rank, role in enumerate(ranked)]
     months = role_demand_by_month(spark, sample_dir).groupBy("month").sum("postings", "share")
