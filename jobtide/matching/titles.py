@@ -6,8 +6,10 @@ signatures such that similar titles must have one in common, and only titles tha
 
 * A short title has at most two words that its partner lacks. Its signatures are its word set with
   up to two words left out, so every match is a true pair, however common the words are.
-* A long title would have too many of those. Its signatures are its rarest words, one more than its
-  partner may lack (prefix filtering: Chaudhuri, Ganti and Kaushik, ICDE 2006).
+* A long title would have too many of those. Its words are dealt by hash into parts of about nine,
+  so many that in some part the two titles differ by one word at most (Deng, Li, Wen and Feng, VLDB
+  2015). They must also share one of their rarest words (Chaudhuri, Ganti and Kaushik, ICDE 2006).
+  A signature is both together, so neither common words nor a boilerplate alone make a candidate.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,33 +24,48 @@ from jobtide.sources.scratch import materialize
 MIN_SIMILARITY = 0.8
 PARTNERS_PER_SHARD = 500
 
-# These follow from the similarity: a title of 15 words may have three of its own, and a partner of 12.
+# These follow from the similarity: a title of 15 words may have three of its own, and a partner of
+# 12; and two titles differ by at most two words for every nine of the longer.
 _SHARED_PER_DIFFERENCE = 4
 _MAX_SHORT_WORDS = 14
 _MIN_WORDS_BESIDE_LONG = 12
+_WORDS_PER_PART = 9
 
 
 def similar_titles(cleaned: DataFrame, partners_per_shard: int = PARTNERS_PER_SHARD) -> DataFrame:
     """All pairs of lower-cased titles of one company whose word sets have a similarity of at least 0.8."""
+    titles = numbered_titles(cleaned)
+    a, b = (titles.select(F.col("number").alias(f"number_{side}"), F.struct("*").alias(side)) for side in "ab")
+    pairs = candidate_pairs(titles, partners_per_shard).join(a, "number_a").join(b, "number_b")
+    similarity = F.size(F.array_intersect("a.words", "b.words")) / F.size(F.array_union("a.words", "b.words"))
+    return pairs.where((F.col("a.company") == F.col("b.company")) & (similarity >= MIN_SIMILARITY)).select(
+        "a.company",
+        F.least("a.title", "b.title").alias("title_a"),
+        F.greatest("a.title", "b.title").alias("title_b"),
+        similarity.alias("similarity"),
+    )
+
+
+def numbered_titles(cleaned: DataFrame) -> DataFrame:
+    """Each company's distinct titles with their ``words``, and a ``number`` that stands in for them in shuffles."""
     distinct = with_company(cleaned).select("company", F.lower("title").alias("title")).distinct()
-    titles = materialize(distinct.withColumn("words", word_set("title")).withColumn("size", F.size("words")), "titles")
-    pairs = _short_pairs(titles, partners_per_shard).unionByName(_long_pairs(titles, partners_per_shard))
-    return pairs.select(
-        "company",
-        F.least("longer", "shorter").alias("title_a"),
-        F.greatest("longer", "shorter").alias("title_b"),
-        "similarity",
-    ).distinct()
+    split = distinct.withColumns({"number": F.monotonically_increasing_id(), "words": word_set("title")})
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    return materialize(split.withColumns({"size": F.size("words"), "hashes": hashes}), "titles")
+
 
+def candidate_pairs(titles: DataFrame, partners_per_shard: int = PARTNERS_PER_SHARD) -> DataFrame:
+    """``(number_a, number_b)``, once for every two titles of which one seeks a signature that the other offers."""
+    seeking, offering = (short.union(long) for short, long in zip(_short_signatures(titles), _long_signatures(titles)))
+    crowded = hot_keys(offering.groupBy("signature").count(), ["signature"], "count", partners_per_shard)
+    met = salted_join(seeking, offering.withColumnRenamed("number", "partner"), crowded, "number")
+    ordered = met.select(F.least("number", "partner"), F.greatest("number", "partner")).toDF("number_a", "number_b")
+    return ordered.where("number_a < number_b").distinct()
 
-def _short_pairs(titles: DataFrame, partners_per_shard: int) -> DataFrame:
+
+def _short_signatures(titles: DataFrame) -> list[DataFrame]:
     """A signature names the shared words, and how many others the shorter title has."""
     size = F.col("size")
-    hashed = (
-        titles.where(size.between(1, _MAX_SHORT_WORDS))
-        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
-        .withColumn("whole", F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)))
-    )
 
     def signatures(left_out: int, differences: int, only_in_shorter: int) -> Column:
         enough_shared = size - left_out >= _SHARED_PER_DIFFERENCE * differences
@@ -59,9 +76,51 @@ def _short_pairs(titles: DataFrame, partners_per_shard: int) -> DataFrame:
     cases = [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1)]
     as_longer = F.concat(*(signatures(own, own + other, other) for own, other in cases))
     as_shorter = F.concat(*(signatures(own, 2 * own, own) for own in (0, 1)))
-    longer, shorter = (hashed.withColumn("signature", F.explode(role)) for role in (as_longer, as_shorter))
-    pairs = _sharing_a_signature(longer, shorter, F.struct("size", "title"), partners_per_shard)
-    return _similar(pairs, word_set("longer.title"), word_set("shorter.title"))
+    return [_signed(titles.where(size.between(1, _MAX_SHORT_WORDS)), role) for role in (as_longer, as_shorter)]
+
+
+def _long_signatures(titles: DataFrame) -> list[DataFrame]:
+    """A title is dealt out once for each number of parts that it or a longer partner calls for.
+
+    Two titles meet only under a number that is one's own.
+    """
+    size = F.col("size")
+    longest_partner = size + F.floor(size / _SHARED_PER_DIFFERENCE)
+    lengths = F.greatest(size, F.lit(_MAX_SHORT_WORDS + 1)), longest_partner
+    fewest, most = (F.floor(length / _WORDS_PER_PART) + 1 for length in lengths)
+    parts = (
+        _rarest_words(titles.where(size >= _MIN_WORDS_BESIDE_LONG))
+        .withColumn("parts", F.explode(F.sequence(fewest, most)))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("hashes", F.filter("hashes", lambda word: F.pmod(word, F.col("parts")) == F.col("part")))
+    )
+    own, tags = F.col("parts") == fewest, ("word", "parts", "part", "offered_as_own")
+    seeking = parts.withColumn("offered_as_own", F.explode(F.array_distinct(F.array(F.lit(True), ~own))))
+    return [
+        _signed(seeking, F.concat(_subset_hashes(0), _subset_hashes(1)), *tags),
+        _signed(parts.withColumn("offered_as_own", own), _subset_hashes(0), *tags),
+    ]
+
+
+def _rarest_words(titles: DataFrame) -> DataFrame:
+    """One more of each title's words than a partner may lack, by rarity within the company, unless they are unique."""
+    keys = ["word", "company"]
+    mentions = titles.select("number", "company", "size", F.explode("hashes").alias("word"))
+    counts = mentions.groupBy(*keys).count()
+    rarest_first = Window.partitionBy("number").orderBy("count", "word")
+    may_lack = F.floor(F.col("size") / (_SHARED_PER_DIFFERENCE + 1))
+    rarest = (
+        salted_join(mentions, counts, hot_keys(counts, keys, "count"), "number")
+        .withColumn("rarer_words", F.row_number().over(rarest_first) - 1)
+        .where((F.col("rarer_words") <= may_lack) & (F.col("count") > 1))
+    )
+    return materialize(rarest.join(titles.select("number", "hashes"), "number"), "rare-words")
+
+
+def _signed(titles: DataFrame, subsets: Column, *tags: str) -> DataFrame:
+    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    each = titles.withColumn("whole", whole).withColumn("subset", F.explode(subsets))
+    return each.select("number", F.xxhash64("company", "subset", *tags).alias("signature"))
 
 
 def _subset_hashes(left_out: int) -> Column:
@@ -76,36 +135,6 @@ def _subset_hashes(left_out: int) -> Column:
     return F.transform(removed, lambda words: F.col("whole").bitwiseXOR(words))
 
 
-def _long_pairs(titles: DataFrame, partners_per_shard: int) -> DataFrame:
-    """Rarity is measured within the company, so the words of its boilerplate come last."""
-    keys = ["signature", "company"]
-    mentions = titles.where(F.col("size") >= _MIN_WORDS_BESIDE_LONG).withColumn("signature", F.explode("words"))
-    counts = mentions.groupBy(*keys).count()
-    rarest_first = Window.partitionBy("company", "title").orderBy("count", "signature")
-    may_lack = F.floor(F.col("size") / (_SHARED_PER_DIFFERENCE + 1))
-    rarest = materialize(
-        salted_join(mentions, counts, hot_keys(counts, keys, "count"), "title")
-        .withColumn("rarer_words", F.row_number().over(rarest_first) - 1)
-        .where((F.col("rarer_words") <= may_lack) & (F.col("count") > 1)),
-        "rare-words",
-    )
-    pairs = _sharing_a_signature(rarest, rarest, F.struct("size", "title", "words"), partners_per_shard)
-    return _similar(pairs.where(F.col("longer.size") > _MAX_SHORT_WORDS), F.col("longer.words"), F.col("shorter.words"))
-
-
-def _sharing_a_signature(longer: DataFrame, shorter: DataFrame, title: Column, partners_per_shard: int) -> DataFrame:
-    keys = ["signature", "company"]
-    crowded = hot_keys(shorter.groupBy(*keys).count(), keys, "count", partners_per_shard)
-    sides = longer.select(*keys, title.alias("longer")), shorter.select(*keys, title.alias("shorter"))
-    return salted_join(*sides, crowded, "longer.title").where(F.col("longer") > F.col("shorter"))
-
-
-def _similar(pairs: DataFrame, a: Column, b: Column) -> DataFrame:
-    similarity = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    titles = (F.col(role)["title"].alias(role) for role in ("longer", "shorter"))
-    return pairs.select("company", *titles, similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
-
-
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of stored titles, within each company, that are rewordings of one another."""
     return similar_titles(read_cleaned(spark, data_dir))

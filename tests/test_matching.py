@@ -9,7 +9,7 @@ import pytest
 from jobtide.matching.employers import group_aliases
 from jobtide.matching.places import roll_up_places
 from jobtide.matching.reposts import find_reposts
-from jobtide.matching.titles import similar_titles
+from jobtide.matching.titles import candidate_pairs, numbered_titles, similar_titles
 from jobtide.matching.vacancies import group_vacancies
 from jobtide.operators.cleaning import clean_postings
 from tests.rows import frame, posting, tuples
@@ -82,6 +82,15 @@ def test_all_similar_titles_are_found_at_every_length(spark, partners_per_shard)
     assert tuples(similar_titles(cleaned, partners_per_shard)) == expected
 
 
+@pytest.mark.parametrize("boilerplate, vocabulary, per_title", [(0, 100, 0.1), (12, 3_000, 10)])
+def test_long_titles_of_common_words_make_few_candidates(spark, boilerplate, vocabulary, per_title):
+    draw = random.Random(17)
+    numbers = ([*range(-boilerplate, 0), *draw.sample(range(vocabulary), 16 - boilerplate)] for _ in range(4_000))
+    titles = [" ".join(f"w{number + boilerplate}" for number in title) for title in numbers]
+    candidates = candidate_pairs(numbered_titles(clean_postings(postings_with(spark, "title", titles))))
+    assert candidates.count() < per_title * len(titles)
+
+
 def test_place_chains_follow_long_paths_and_stop_before_repeating(spark):
     parents = dict(pairwise(f"p{number}" for number in range(40))) | {"p39": "p30", "twig": "p33", "leaf": "top"}
     chains = {}
