@@ -1,46 +1,52 @@
 """The edit history of the adverts, which the upsert overwrites but the feed remembers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators.dedup import ORDER_IN_RUN, keep_first
+from jobtide.operators.joins import ROWS_PER_SHARD
+from jobtide.operators.running import apply_in_order, with_preceding
 from jobtide.operators.validation import valid_records
 from jobtide.schemas import CONTENT, HIT_KEY
-from jobtide.sources.scratch import scratch_folder
+from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table
 
 HISTORY = "history"
 
+_TIMELINE = ["ending", "run_id"]
 
-def versions(hits: DataFrame) -> DataFrame:
+
+def versions(hits: DataFrame, rows_per_block: int = ROWS_PER_SHARD) -> DataFrame:
     """One row per stretch of runs in which an advert's content stays the same, with its period of validity.
 
-    Hits are first reduced to one per advert and run, so even the most repeated advert brings no
-    more rows to its window than there are runs.
+    Hits are first reduced to one per advert and run. An advert that very many runs saw is then
+    worked through in blocks.
     """
     sightings = valid_records(hits).select("ad_id", *HIT_KEY, "fetched_at", F.struct(*CONTENT).alias("content"))
-    observations = keep_first(sightings, ["ad_id", "run_id"], ORDER_IN_RUN)
-
-    advert = Window.partitionBy("ad_id")
-    by_run = advert.orderBy("run_id")
-    starts = observations.withColumns(
-        {
-            "place": F.row_number().over(by_run),
-            "past_the_end": F.count("*").over(advert) + 1,
-            "changed": ~F.col("content").eqNullSafe(F.lag("content").over(by_run)),
-        }
-    ).where("changed")
-    return starts.select(
+    observations = materialize(keep_first(sightings, ["ad_id", "run_id"], ORDER_IN_RUN).drop(*ORDER_IN_RUN), "seen")
+    endings = observations.select("ad_id").distinct().withColumn("ending", F.lit(True))
+    events = observations.withColumn("ending", F.lit(False)).unionByName(endings, allowMissingColumns=True)
+    changes = apply_in_order(events, ["ad_id"], _TIMELINE, _changes, rows_per_block)
+    return changes.where(F.col("version") > 0).select(
         "ad_id",
-        F.row_number().over(by_run).cast("bigint").alias("version"),
-        "content.*",
-        (F.coalesce(F.lead("place").over(by_run), "past_the_end") - F.col("place")).alias("runs"),
-        F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(by_run).alias("valid_to"),
+        "version",
+        "ended.content.*",
+        (F.col("place") - F.col("ended.place")).alias("runs"),
+        F.col("ended.fetched_at").alias("valid_from"),
+        F.col("fetched_at").alias("valid_to"),
     )
 
 
+def _changes(events: DataFrame) -> DataFrame:
+    """The events at which the content changes or the history ends, each with the version that it has ``ended``."""
+    one, latest = F.lit(1), F.struct("run_id", "content")
+    placed = with_preceding(events, ["ad_id"], _TIMELINE, sums={"place": one}, maxima={"previous": latest})
+    changes = placed.where(~F.col("content").eqNullSafe(F.col("previous.content"))).drop("previous")
+    ended = F.struct("place", "fetched_at", "content")
+    return with_preceding(changes, ["ad_id"], _TIMELINE, sums={"version": one}, maxima={"ended": ended})
+
+
 def publish_history(hits: DataFrame, root: str) -> Store:
     """Write the versions of all adverts as the table ``history`` under ``root``."""
     store = Store(hits.sparkSession, root)

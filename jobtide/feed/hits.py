@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.aggregates import count_positions, position_block
-from jobtide.operators.dedup import ORDER_IN_RUN, first_arrivals, keep_first
+from jobtide.operators.dedup import ORDER_IN_RUN, keep_first
 from jobtide.operators.key_sets import KeySet
 from jobtide.operators.validation import check_records, last_valid_hits, oversized_values
 from jobtide.schemas import CONTENT, HIT_KEY, PAGE_KEY, RAW_FIELDS
@@ -13,8 +13,17 @@ from jobtide.sources.tables import read_table
 
 
 def first_copies(hits: DataFrame) -> DataFrame:
-    """The first hit of each raw id in each run, unchanged, with the number of its ``copies``."""
-    return first_arrivals(hits.select(*HIT_KEY, "query", *RAW_FIELDS).distinct(), F.count("*").alias("copies"))
+    """The first hit of each raw id in each run, unchanged, with the number of its ``copies``.
+
+    The text is shuffled once. Copies are counted from the key columns, and joined where it already lies.
+    """
+    keys = ["run_id", "id_key"]
+    # Unlike a null id, this key joins.
+    id_key = F.coalesce(F.concat(F.lit("="), "id"), F.lit("")).alias("id_key")
+    keyed = hits.select(*HIT_KEY, "query", *RAW_FIELDS, id_key)
+    copies = keyed.groupBy(*keys).agg(F.count_distinct(*ORDER_IN_RUN).alias("copies"))
+    counted = keep_first(keyed, keys, ORDER_IN_RUN).join(copies.hint("shuffle_hash"), keys)
+    return counted.select(*HIT_KEY, "query", *RAW_FIELDS, "copies")
 
 
 def overlong_hits(hits: DataFrame) -> DataFrame:

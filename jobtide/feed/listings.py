@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.aggregates import sum_if
-from jobtide.operators.pairs import explode_pairs
+from jobtide.operators.pairs import explode_pairs, pair_up
 from jobtide.operators.validation import valid_records
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
@@ -80,8 +80,7 @@ def term_overlap(hits: DataFrame) -> DataFrame:
     terms = term_sets.withColumn("query", F.explode("terms")).groupBy("query").agg(
         F.sum("count").alias("ads"), sum_if(F.size("terms") == 1, "count").alias("exclusive")
     )
-    term_list = terms.agg(F.sort_array(F.collect_list(F.struct("query", "ads", "exclusive"))).alias("terms"))
-    pairs = explode_pairs(term_list, "terms", "a", "b").select(
+    pairs = pair_up(terms, "query", "a", "b").select(
         *(F.col(side)[name].alias(f"{name}_{side}") for name in terms.columns for side in "ab")
     )
     shared = (

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from jobtide.defaults import MAX_PAGES
 from jobtide.functions.aggregates import count_positions, position_block
-from jobtide.operators.paging import NO_FIELDS, flatten_results, page_states, parse_pages, run_failures
+from jobtide.operators.paging import (
+    NO_FIELDS,
+    flatten_results,
+    page_states,
+    parse_pages,
+    parse_with_marked_strings,
+    run_failures,
+)
 from jobtide.schemas import PAGE_KEY
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
@@ -15,19 +22,23 @@ _TYPE_BY_FIRST_CHARACTER = {" ": "string", "{": "object", "[": "array", "t": "bo
 
 
 def flat_feed(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """One hit per result of every page that ingest reads, even where another page fails its run."""
-    states = page_states(parse_pages(pages.where(F.col("page") <= max_pages)), max_pages)
-    return flatten_results(states.where(F.col("state") == "read"))
+    """One hit per result of every page that ingest reads, even where another page fails its run.
 
+    One aggregation per term both drops repeated pages and finds the empty one, so the text is
+    shuffled once. A term brings at most ``max_pages`` different pages to it.
+    """
+    parsed, count = parse_pages(pages.where(F.col("page") <= max_pages)), F.col("result_count")
+    terms = parsed.groupBy("run_id", "query_rank").agg(
+        F.collect_set(F.when(count > 0, F.struct("page", "query", "fetched_at", "results"))).alias("pages"),
+        F.min(F.when(count == 0, F.col("page"))).alias("end"),
+    )
+    filled = terms.select("run_id", "query_rank", "end", F.inline("pages"))
+    return flatten_results(filled.where(F.col("end").isNull() | (F.col("page") < F.col("end"))))
 
-def field_drift(pages: DataFrame) -> DataFrame:
-    """Every key that results carry, per JSON type: how often, and from which day to which.
 
-    Results are read as maps of text, in which ``5`` and ``"5"`` would look alike. So a space is
-    put after every quote first: strings then start with one, and elsewhere JSON ignores it.
-    """
-    spaced = pages.withColumn("body", F.replace("body", F.lit('"'), F.lit('" ')))
-    results = parse_pages(spaced, "map<string, string>", results_key=" results").select(
+def field_drift(pages: DataFrame) -> DataFrame:
+    """Every key that results carry, per JSON type: how often, and from which day to which."""
+    results = parse_with_marked_strings(pages, "map<string, string>").select(
         *PAGE_KEY, F.to_date("fetched_at").alias("day"), F.posexplode("results").alias("pos", "result")
     )
     # One null entry more per result counts the results themselves, in the same pass over the bodies.

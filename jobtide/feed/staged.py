@@ -7,6 +7,7 @@ from jobtide.defaults import SOURCE
 from jobtide.operators.dedup import keep_last
 from jobtide.operators.validation import check_records, file_quality, is_header, split_records, valid_records
 from jobtide.schemas import CONTENT, RAW_FIELDS, RECORD_KEY
+from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import read_table
 
 
@@ -26,11 +27,16 @@ def preview(records: DataFrame, size: int = 5) -> DataFrame:
 
 
 def typed_batches(records: DataFrame, source: str = SOURCE) -> DataFrame:
-    """Per file and advert, the last accepted record as a posting, and how many it ``superseded``."""
-    distinct = records.select(*RECORD_KEY, "csv_text").where(~is_header()).distinct()
-    accepted = valid_records(split_records(distinct)).select("file_id", "ad_id", "record_no", *CONTENT)
-    latest = keep_last(accepted, ["file_id", "ad_id"], ["record_no"], (F.count("*") - 1).alias("superseded"))
-    return latest.select("file_id", "ad_id", "record_no", F.lit(source).alias("source"), *CONTENT, "superseded")
+    """Per file and advert, the last accepted record as a posting, and how many it ``superseded``.
+
+    Records are split once and their text is shuffled once. The others are counted by their numbers alone.
+    """
+    keys = ["file_id", "ad_id"]
+    checked = valid_records(split_records(records.where(~is_header())))
+    accepted = materialize(checked.select(*keys, "record_no", *CONTENT), "accepted")
+    others = accepted.groupBy(*keys).agg((F.count_distinct("record_no") - 1).alias("superseded"))
+    latest = keep_last(accepted, keys, ["record_no"]).join(others.hint("shuffle_hash"), keys)
+    return latest.select(*keys, "record_no", F.lit(source).alias("source"), *CONTENT, "superseded")
 
 
 def preview_staging_files(spark: SparkSession, data_dir: str) -> DataFrame:

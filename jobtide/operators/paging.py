@@ -33,18 +33,29 @@ def parse_pages(pages: DataFrame, result_type: str = SEARCH_RESULT, results_key:
 
     A page fails, and both columns are null, if it has an error status or its body is not exactly
     one JSON object. ``from_json`` stops at the first closing brace and ignores the rest, so the
-    body is parsed inside an envelope that only closes properly if nothing trails it.
+    body is parsed as the first element of an array whose second must then be a seal. The seal is
+    the body's hash, which no body can bring along itself.
     """
-    envelope = F.concat(F.lit('{"bodies": ['), "body", F.lit('], "closed": true}'))
-    schema = f"bodies array<struct<`{results_key}`: array<{result_type}>>>, closed boolean, malformed string"
-    parsed = with_computed_once(pages, "_parsed", F.when(~http_error(), F.from_json(envelope, schema, _STRICT_JSON)))
+    sealed = pages.withColumn("_seal", F.xxhash64("body").cast("string"))
+    envelope = F.concat(F.lit('{"bodies": ['), "body", F.lit(', {"seal": "'), "_seal", F.lit('"}]}'))
+    schema = f"bodies array<struct<`{results_key}`: array<{result_type}>, seal: string>>, malformed string"
+    parsed = with_computed_once(sealed, "_parsed", F.when(~http_error(), F.from_json(envelope, schema, _STRICT_JSON)))
 
-    body = F.get("_parsed.bodies", 0)
-    whole = F.col("_parsed.malformed").isNull() & F.col("_parsed.closed")
-    sound = whole & (F.size("_parsed.bodies") == 1) & body.isNotNull()
+    body, seal = F.get("_parsed.bodies", 0), F.get("_parsed.bodies", 1)["seal"]
+    sound = F.col("_parsed.malformed").isNull() & (seal == F.col("_seal")) & body.isNotNull()
     count = F.coalesce(F.array_size(body[results_key]), F.lit(0)).cast("bigint")
     outcome = {"results": F.when(sound, body[results_key]), "result_count": F.when(sound, count)}
-    return parsed.withColumns(outcome).drop("body", "_parsed")
+    return parsed.withColumns(outcome).drop("body", "_seal", "_parsed")
+
+
+def parse_with_marked_strings(pages: DataFrame, result_type: str) -> DataFrame:
+    """Like ``parse_pages``, but every key and every string starts with a space.
+
+    Read as text, ``5`` and ``"5"`` would look alike. So a space is put after every quote first,
+    which JSON ignores everywhere but inside a string.
+    """
+    spaced = pages.withColumn("body", F.replace("body", F.lit('"'), F.lit('" ')))
+    return parse_pages(spaced, result_type, results_key=" results")
 
 
 def page_states(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:

@@ -3,9 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.running import cut_into_blocks, with_preceding
+
+PAIRS_PER_TASK = 1_000_000
+
 
 def explode_pairs(rows: DataFrame, items: str, first: str, second: str) -> DataFrame:
     """One row for every two elements of the array ``items``, the earlier as ``first``, the later as ``second``."""
     later = F.slice(items, F.col("_index") + 2, F.size(items))
     firsts = rows.select("*", F.posexplode(items).alias("_index", first))
     return firsts.withColumn(second, F.explode(later)).drop(items, "_index")
+
+
+def pair_up(entries: DataFrame, order: str, first: str, second: str) -> DataFrame:
+    """Every two entries as structs, the earlier by ``order`` as ``first``. No task holds them all.
+
+    Entries are numbered, and each asks for its successors by number.
+    """
+    blocks = cut_into_blocks(entries, [order])
+    size, place = blocks.count(), F.col("_place")
+    placed = with_preceding(blocks, [], [order], sums={"_place": F.lit(1)}).select(place, F.struct(*entries.columns))
+    earlier = placed.toDF("_place", first).where(place < size - 1).repartition(size * size // PAIRS_PER_TASK + 1, place)
+    asking = earlier.select(first, F.explode(F.sequence(place + 1, F.lit(size - 1))).alias("_place"))
+    return asking.join(placed.toDF("_place", second), "_place").drop("_place")

@@ -44,12 +44,13 @@ class Vocabulary:
     def _tag_by_join(self, rows: DataFrame, text: str) -> DataFrame:
         """A term's first word is a whole word of every text it matches. Terms without one join on ''."""
         texts = rows.groupBy(text).agg(F.count("*").alias("_rows"))
-        anchors = F.array_union(_lower_words(text), F.array(F.lit("")))
-        probes = texts.select(F.col(text).alias("text"), _mark_boundaries(text).alias("marked"), anchors.alias("all"))
         terms = self._terms.withColumn("anchor", F.coalesce(F.get(_lower_words("term"), 0), F.lit("")))
+        wordless = [] if terms.where(F.col("anchor") == "").isEmpty() else [F.lit("")]
+        anchors = F.array_union(_lower_words(text), F.array(*wordless))
+        marked = texts.select(F.col(text).alias("text"), _mark_boundaries(text).alias("marked"), anchors.alias("all"))
+        probes = marked.select("text", "marked", F.explode("all").alias("anchor"))
         labels = (
-            probes.withColumn("anchor", F.explode("all"))
-            .join(terms, "anchor")
+            salted_join(probes, terms, hot_keys(probes.groupBy("anchor").count(), ["anchor"], "count"), "text")
             .where(F.col("marked").contains(F.col("marked_term")))
             .groupBy(F.col("text").alias(text))
             .agg(F.sort_array(F.collect_set("label")).alias("_labels"))

@@ -56,9 +56,11 @@ def test_a_change_set_tells_null_from_empty(spark):
     ]
 
 
-def test_content_that_comes_back_is_a_new_version(spark):
+@pytest.mark.parametrize("rows_per_block", [1, 1000])
+def test_content_that_comes_back_is_a_new_version(spark, rows_per_block):
     hits = [hit(run_id + 1, "1", title=title) for run_id, title in enumerate(["A", " A", "B", "A"])]
-    assert tuples(versions(frame(spark, "search_hits", hits)), "version", "title", "runs", "valid_to") == [
+    history = versions(frame(spark, "search_hits", hits), rows_per_block)
+    assert tuples(history, "version", "title", "runs", "valid_to") == [
         (1, "A", 2, april(3)),
         (2, "B", 1, april(4)),
         (3, "A", 1, None),

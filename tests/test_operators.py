@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators.components import connected_components
 from jobtide.operators.dedup import first_arrivals
-from jobtide.operators.joins import hot_keys, salted_join
+from jobtide.operators.joins import MAX_BROADCAST_LOOKUP, hot_keys, lookup_join, salted_join
 from jobtide.operators.key_sets import KeySet
 from jobtide.operators.paging import union_feeds
 from jobtide.operators.pairs import explode_pairs
@@ -58,6 +58,14 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     assert tuples(salted_join(rows, other, hot, "n", how)) == tuples(rows.join(other, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("size", [None, MAX_BROADCAST_LOOKUP + 1], ids=["broadcast", "salted"])
+def test_a_lookup_equals_the_plain_join_at_any_size(spark, how, size):
+    rows = spark.range(30_000).select("id", F.least("id", F.lit(5)).alias("key"))
+    lookup = frame(spark, "key bigint, value bigint", [(1, 10), (5, 50), (9, 90)])
+    assert tuples(lookup_join(rows, lookup, "key", how, size)) == tuples(rows.join(lookup, "key", how))
+
+
 @pytest.mark.parametrize(
     "ids, max_broadcast",
     [([], 0), ([-1, 3, 300], 3), ([-1, 3, 4, 255], 2), ([3, 300, 600], 1), ([3, 2**40, -(2**63)], 1)],
