@@ -1,6 +1,10 @@
 """Finding the keys of a batch in a far larger table, without shuffling that table."""
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+from heapq import nlargest
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.joins import MAX_BROADCAST_KEYS
@@ -8,6 +12,11 @@ from jobtide.operators.joins import MAX_BROADCAST_KEYS
 # The widths, in bits, of the ranges that a large set is summarised by. The finest that fits is used.
 RANGE_BITS = (8, 16, 24, 32)
 
+# A scan is told of this many spans of ids. They are worked out from this many cells, of one of these widths.
+MAX_SPANS = 32
+MAX_CELLS = 16_384
+CELL_BITS = (12, 24, 36, 50)
+
 
 class KeySet:
     """Keys to keep in, or remove from, other tables.
@@ -15,22 +24,22 @@ class KeySet:
     ``keys`` is read more than once, so it should be stored or cached. Its first column is an
     integer id without nulls.
 
-    Ids grow over time and a batch mostly names recent ones, which this exploits twice. The span
-    of the ids is pushed to the scan, so that old files are skipped. And where there are more than
-    ``max_broadcast`` keys, the ranges that they fall in are broadcast in their place, so that only
-    the rows in those ranges go on to a shuffle join.
+    Ids grow over time and a batch mostly names recent ones, which this exploits twice. The spans
+    in which the ids lie are pushed to the scan, which skips the rest of a table that is laid out
+    by id. And where there are more than ``max_broadcast`` keys, the ranges that they fall in are
+    broadcast in their place, so that only the rows in those ranges go on to a shuffle join.
     """
 
     def __init__(self, keys: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS):
         self._id = F.col(keys.columns[0])
-        self.size, lowest, highest = keys.agg(F.count("*"), F.min(self._id), F.max(self._id)).first()
-        self._in_span = self._id.between(lowest, highest)
+        self._cells = self._find_cells(keys)
+        self.size = sum(count for _, _, count in self._cells)
         self._keys = F.broadcast(keys) if self.size <= max_broadcast else keys
         self._ranges = None if self.size <= max_broadcast else self._find_ranges(max_broadcast)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        rows = rows.where(self._in_span)
+        rows = rows.where(self._in_spans)
         return self._join_keys(self._join_ranges(rows, "left_semi") if self._ranges else rows, "left_semi")
 
     def remove(self, rows: DataFrame) -> DataFrame:
@@ -42,6 +51,27 @@ class KeySet:
         near_misses = self._join_keys(self._join_ranges(rows, "left_semi"), "left_anti")
         return self._join_ranges(rows, "left_anti").unionByName(near_misses)
 
+    def _find_cells(self, keys: DataFrame) -> list[tuple[int, int, int]]:
+        """The lowest id, highest id and number of keys in each occupied cell. The widest cells always fit."""
+        for bits in CELL_BITS:
+            by_cell = keys.groupBy(F.shiftright(self._id, bits).alias("_cell"))
+            summaries = by_cell.agg(F.min(self._id), F.max(self._id), F.count("*")).drop("_cell")
+            if len(cells := summaries.take(MAX_CELLS + 1)) <= MAX_CELLS:
+                break
+        return sorted(cells)
+
+    @cached_property
+    def _in_spans(self) -> Column:
+        """True from the lowest id to the highest, except in the widest gaps between them."""
+        if not self._cells:
+            return F.lit(False)
+        gaps = [(below, above) for (_, below, _), (above, _, _) in pairwise(self._cells)]
+        wide = [(below, above) for below, above in gaps if above - below > 1 << CELL_BITS[0]]
+        widest = sorted(nlargest(MAX_SPANS - 1, wide, key=lambda gap: gap[1] - gap[0]))
+        edges = [self._cells[0][0], *(edge for gap in widest for edge in gap), self._cells[-1][1]]
+        spans = (f"`{self._keys.columns[0]}` BETWEEN {low}L AND {high}L" for low, high in zip(edges[::2], edges[1::2]))
+        return F.expr(" OR ".join(spans))
+
     def _find_ranges(self, max_broadcast: int) -> tuple[int, DataFrame] | None:
         for bits in RANGE_BITS:
             ranges = self._keys.select(F.shiftright(self._id, bits).alias("_range")).distinct()

@@ -13,7 +13,7 @@ from jobtide.functions.text import is_blank, trimmed
 from jobtide.operators.dedup import keep_last
 from jobtide.operators.key_sets import KeySet
 from jobtide.operators.projection import with_computed_once
-from jobtide.schemas import HIT_KEY, RAW_FIELDS, RECORD_KEY
+from jobtide.schemas import FILE_ORDER, HIT_KEY, RAW_FIELDS
 
 # A file or run is loaded whole or, if any of its valid records does not fit the table, not at all.
 COMMITTED = "committed"
@@ -48,6 +48,12 @@ def split_records(records: DataFrame) -> DataFrame:
     return split.withColumns({"field_count": F.size("_fields").cast("bigint"), **fields}).drop("_fields")
 
 
+def with_file_origin(records: DataFrame) -> DataFrame:
+    """Add as null what only the reader of plain files knows: ``file_time``, ``file_name`` and ``blank_line``."""
+    kinds = {"file_time": "timestamp_ntz", "file_name": "string", "blank_line": "boolean"}
+    return records.withColumns({name: F.lit(None).cast(kinds[name]) for name in kinds if name not in records.columns})
+
+
 def check_records(records: DataFrame) -> DataFrame:
     """Type the six raw fields, and say whether each record can be loaded.
 
@@ -110,8 +116,9 @@ def file_quality(checked: DataFrame) -> DataFrame:
 
     Repeated records count once. Headers count nowhere, so a file with only a header gets zeros.
     """
-    flags = checked.select(*RECORD_KEY, *_quality_flags(~is_header())).distinct()
-    return _count_flags(flags.drop("record_no"), "file_id")
+    blank = (~is_header() & F.col("blank_line")).alias("blank_lines")
+    flags = with_file_origin(checked).select(*FILE_ORDER, "record_no", *_quality_flags(~is_header()), blank).distinct()
+    return _count_flags(flags.drop("record_no"), *reversed(FILE_ORDER))
 
 
 def loadable(checked: DataFrame, quality: DataFrame, unit: str) -> DataFrame:
@@ -143,8 +150,8 @@ def _quality_flags(counted: Column) -> list[Column]:
     return [(counted & condition).alias(name) for name, condition in conditions.items()]
 
 
-def _count_flags(flags: DataFrame, unit: str) -> DataFrame:
-    counts = flags.groupBy(unit).agg(*(F.count_if(name).alias(name) for name in flags.columns if name != unit))
+def _count_flags(flags: DataFrame, *unit: str) -> DataFrame:
+    counts = flags.groupBy(*unit).agg(*(F.count_if(name).alias(name) for name in flags.columns if name not in unit))
     return counts.withColumn("outcome", F.when(F.col("oversized_rows") > 0, ROLLED_BACK).otherwise(COMMITTED))
 
 

@@ -11,9 +11,10 @@ from jobtide.defaults import SOURCE
 from jobtide.operators.key_sets import KeySet
 from jobtide.operators.running import cut_into_blocks, with_preceding
 from jobtide.operators.upsert import batch_from_files
-from jobtide.operators.validation import split_records
+from jobtide.operators.validation import split_records, with_file_origin
 from jobtide.plans.load import FILE_QUALITY, screened_files
-from jobtide.sources.postings import POSTINGS, apply_batch, open_table
+from jobtide.schemas import FILE_ORDER
+from jobtide.sources.postings import POSTINGS, apply_batch, open_table, table_size
 from jobtide.sources.scratch import cached, scratch_folder
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table, table_path
@@ -22,18 +23,21 @@ LEDGER = "ledger"
 
 
 def load_backlog(records: DataFrame, table: Store, through_file: int | None = None, source: str = SOURCE) -> None:
-    """Load the staged files that the table's ledger lacks, up to ``through_file`` if that is given.
+    """Load the staged files that the table's ledger lacks, or only the numbered ones up to ``through_file``.
 
-    The table and the ledger are committed together, so after a failure neither shows the attempt.
+    The ledger knows a file by its number or else its path, so one that is written anew is not loaded
+    again. The table and the ledger are committed together: after a failure neither shows the attempt.
     """
-    pending = records if through_file is None else records.where(F.col("file_id") <= through_file)
+    pending = with_file_origin(records)
+    if through_file is not None:
+        pending = pending.where(F.col("file_name").isNull() & (F.col("file_id") <= through_file))
     if LEDGER in table:
         pending = KeySet(table.read(LEDGER).select("file_id")).remove(pending)
 
     with screened_files(pending) as (accepted, quality):
         if LEDGER in table and quality.isEmpty():
             return
-        table.append(LEDGER, _ledger_entries(accepted, quality, table))
+        table.append(LEDGER, _ledger_entries(accepted, quality, table), "file_id")
         table.upsert(FILE_QUALITY, quality, ["file_id"])
         apply_batch(table, batch_from_files(accepted, source))
     table.commit()
@@ -41,21 +45,22 @@ def load_backlog(records: DataFrame, table: Store, through_file: int | None = No
 
 def _ledger_entries(accepted: DataFrame, quality: DataFrame, table: Store) -> DataFrame:
     """What each file will do to the table, which none of them has been applied to yet."""
-    with cached(accepted.groupBy("ad_id").agg(F.min("file_id").alias("file_id"))) as first_named:
+    first_file = F.min(F.struct(*FILE_ORDER))["file_id"].alias("file_id")
+    with cached(accepted.groupBy("ad_id").agg(first_file)) as first_named:
         known = table.read(POSTINGS, only=KeySet(first_named.select("ad_id")))
         inserted = first_named.join(known, "ad_id", "left_anti").groupBy("file_id").agg(F.count("*").alias("inserted"))
         named = accepted.groupBy("file_id").agg(F.count_distinct("ad_id").alias("named"))
-        per_file = quality.select("file_id", "outcome").join(named, "file_id", "left").join(inserted, "file_id", "left")
-        in_blocks = cut_into_blocks(per_file.fillna(0), ["file_id"])
+        per_file = quality.select(*FILE_ORDER, "outcome").join(named, "file_id", "left")
+        in_blocks = cut_into_blocks(per_file.join(inserted, "file_id", "left").fillna(0), FILE_ORDER)
 
-    running = with_preceding(in_blocks, [], ["file_id"], sums={"inserted_earlier": F.col("inserted")})
-    stored_rows = table.read(POSTINGS).agg(F.count("*")).scalar()
+    running = with_preceding(in_blocks, [], FILE_ORDER, sums={"inserted_earlier": F.col("inserted")})
     return running.select(
         "file_id",
         "outcome",
         "inserted",
         (F.col("named") - F.col("inserted")).alias("matched"),
-        (stored_rows + F.col("inserted_earlier") + F.col("inserted")).alias("table_rows"),
+        (table_size(table).rows + F.col("inserted_earlier") + F.col("inserted")).alias("table_rows"),
+        "file_name",
     )
 
 
@@ -67,4 +72,4 @@ def resume_interrupted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     for through_file in (midway, None):
         table = open_table(spark, root, table_path(data_dir, "job_postings"))
         load_backlog(split_records(archive), table, through_file)
-    return Store(spark, root).read(LEDGER)
+    return Store(spark, root).read(LEDGER).drop("file_name")

@@ -28,12 +28,12 @@ log = logging.getLogger(__name__)
 def sound_runs(pages: DataFrame, store: Store, max_pages: int = MAX_PAGES) -> Iterator[tuple[DataFrame, int]]:
     """Yield the hits of the runs that reach no failed page, and the number of runs that do.
 
-    Those are recorded in the store's ``failed_runs``. Every body is parsed once, and only the
+    Those are added to the store's ``failed_runs``. Every body is parsed once, and only the
     counts of its results are shuffled. Repeated pages stay in, as deduplication follows anyway.
     """
     within_cap = pages.where(F.col("page") <= max_pages).drop("country", "landed_at")
     with cached(parse_pages(within_cap)) as parsed, cached(page_states(parsed.drop("results"), max_pages)) as states:
-        failed = KeySet(store.replace(FAILED_RUNS, run_failures(states)).select("run_id"))
+        failed = KeySet(store.upsert(FAILED_RUNS, run_failures(states), ["run_id"]).select("run_id"))
         if failed.size:
             log.warning("%d runs reach a failed page; see %s in %s", failed.size, FAILED_RUNS, store.root)
         ignored = KeySet(states.where(F.col("state") == "ignored").select(*PAGE_KEY))

@@ -38,7 +38,7 @@ def upsert_months(table: Store, batch: DataFrame) -> DataFrame:
     stored = read_months(table)
     with cached(batch):
         matches = materialize(KeySet(batch.select("ad_id")).keep(stored), "matches")
-        changes = materialize(_differences(matches, changed_postings(matches, batch, highest_id(stored))), "changes")
+        changes = materialize(_with_months(matches, changed_postings(matches, batch, highest_id(stored))), "changes")
 
     named_months = changes.select(F.explode(F.array_compact(F.array("month", "old_month")))).distinct()
     # At most one name per calendar month is collected.
@@ -64,15 +64,10 @@ def month_balance(before: DataFrame, changes: DataFrame, after: DataFrame) -> Da
     return reduce(DataFrame.unionByName, labelled).groupBy("month").agg(*counts)
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``after`` that are new or changed, with their ``month`` and any ``old_month``."""
-    row, old = F.struct(*TRACKED_COLUMNS), F.col("old")
-    months = {
-        "month": month_or_undated("posted_at"),
-        "old_month": F.when(old.isNotNull(), month_or_undated(old["posted_at"])),
-    }
-    paired = after.join(before.select("ad_id", row.alias("old")), "ad_id", "left")
-    return paired.where(~row.eqNullSafe(old)).withColumns(months).drop("old")
+def _with_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``after`` with their ``month``, and with the ``old_month`` of those that ``before`` has."""
+    month = month_or_undated("posted_at")
+    return after.withColumn("month", month).join(before.select("ad_id", month.alias("old_month")), "ad_id", "left")
 
 
 def _replace_months(table: Store, months: Iterable[str], postings: DataFrame) -> None:

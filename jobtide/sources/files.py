@@ -41,6 +41,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_over(spark: SparkSession, source: str, target: str) -> None:
+    """Make a file the new content of ``target``, in one step where the file system can."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    old, new = (_resolve(spark, qualified(spark, path))[1] for path in (source, target))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)

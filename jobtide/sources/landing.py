@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.schemas import SEARCH_PAGES, TABLES
 
-# By default Spark silently skips files written more than a week before the newest, as late ones may be.
-MAX_FILE_AGE = "3650d"
+# Spark silently skips files that are dated too long before the newest. No file time is this far from another.
+ANY_FILE_AGE = f"{2**62}ms"
 
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -24,5 +24,5 @@ def stream_deliveries(spark: SparkSession, landing: str, table: str) -> DataFram
     A delivery is a folder of Parquet files that is written elsewhere and then moved in. All its
     files thus reach the same micro-batch, which keeps a run whole however many files it spans.
     """
-    reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge=MAX_FILE_AGE)
+    reader = spark.readStream.schema(TABLES[table]).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
     return reader.parquet(landing)

@@ -1,16 +1,26 @@
 """The postings table as a data set of a ``Store``, which also holds the ledgers of its loads."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators.key_sets import KeySet
-from jobtide.operators.upsert import TRACKED_POSTINGS, changed_postings, highest_id
+from jobtide.operators.upsert import TRACKED_POSTINGS, changed_postings
 from jobtide.schemas import POSTING_COLUMNS
-from jobtide.sources.scratch import cached, materialize
+from jobtide.sources.scratch import cached
 from jobtide.sources.store import Store
 
 POSTINGS = "postings"
 
 
+class TableSize(NamedTuple):
+    """The number of postings, and the highest ``id`` in use or 0."""
+
+    rows: int
+    highest_id: int
+
+
 def open_table(spark: SparkSession, root: str, start_from: str | None = None) -> Store:
     """Open the table under ``root`` for a load.
 
@@ -18,9 +28,10 @@ def open_table(spark: SparkSession, root: str, start_from: str | None = None) ->
     """
     table = Store(spark, root)
     if POSTINGS in table:
-        return table
-    if start_from is None:
+        table.set_schema(POSTINGS, TRACKED_POSTINGS)
+    elif start_from is None:
         table.register_empty(POSTINGS, TRACKED_POSTINGS)
+        table.notes(POSTINGS).update(rows=0, highest_id=0)
     else:
         table.register(POSTINGS, start_from, TRACKED_POSTINGS)
     return table
@@ -31,23 +42,28 @@ def read_postings(table: Store) -> DataFrame:
     return table.read(POSTINGS).select(*POSTING_COLUMNS)
 
 
-def read_for_report(table: Store) -> DataFrame:
-    """The postings, cheap to scan many times: any change sets are applied once, into scratch space."""
-    postings = read_postings(table)
-    return materialize(postings, "postings") if table.has_change_sets(POSTINGS) else postings
+def table_size(table: Store) -> TableSize:
+    """The size that the last load noted. Only a table that has had none is scanned for it."""
+    if not (notes := table.notes(POSTINGS)):
+        measures = F.count("*").alias("rows"), F.zeroifnull(F.max("id")).alias("highest_id")
+        notes.update(table.read(POSTINGS).agg(*measures).first().asDict())
+    return TableSize(**notes)
 
 
 def apply_batch(table: Store, batch: DataFrame, rewrite: bool = False) -> None:
     """Upsert a batch with one row per advert. Readers see it once the caller commits.
 
-    A table's first load writes the merged table whole, and so does one with ``rewrite``. Any other
-    writes only the postings that it changes.
+    A table's first load writes it whole, in ranges of ``ad_id``, and so does one with ``rewrite``.
+    Any other reads only the ranges that it names, and writes only the postings that it changes.
     """
-    last_id = highest_id(table.read_with_superseded(POSTINGS))
+    rows, last_id = table_size(table)
+    whole = rewrite or table.version == 0
     with cached(batch):
         adverts = KeySet(batch.select("ad_id"))
-        changes = changed_postings(table.read(POSTINGS, only=adverts), batch, last_id)
-        if rewrite or table.version == 0:
-            table.replace(POSTINGS, changes.unionByName(adverts.remove(table.read(POSTINGS))))
+        changes = changed_postings(table.read(POSTINGS, only=adverts), batch, F.lit(last_id).cast("bigint"), whole)
+        if whole:
+            written = table.replace(POSTINGS, changes.unionByName(adverts.remove(table.read(POSTINGS))), "ad_id")
         else:
-            table.upsert(POSTINGS, changes, ["ad_id"])
+            written = table.upsert(POSTINGS, changes, ["ad_id"])
+    added, highest = written.where(F.col("id") > last_id).agg(F.count("*"), F.max("id")).first()
+    table.notes(POSTINGS).update(rows=rows + added, highest_id=highest if added else last_id)

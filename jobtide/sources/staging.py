@@ -1,24 +1,28 @@
 """Staging CSV, the hand-over between ingest and load: the six raw fields of each advert, in order.
 
-There are two layouts, and both are read into the same columns: ``file_id``, ``record_no``,
-``staged_at`` and the raw fields.
+There are three layouts. All are read into ``file_id``, ``record_no``, ``staged_at`` and the raw fields.
 
-* *Folders*: ``run_id=N/`` or ``file_id=N/`` holds the parts of one staged file, each with a header.
-* *Bundles*: a few large files hold the records of many staged files, each preceded by its origin.
+* *Numbered files*: ``file_id=N.csv``, or a folder ``file_id=N/`` or ``run_id=N/`` of parts that each
+  have a header. A higher number is a later file, whenever it was written.
+* *Loose files*: any other CSV file. It is known by its path, which is kept as ``file_name`` and
+  hashed to give its ``file_id``. Its ``file_time`` only orders it among the loose files of one load.
+* *Bundles*: a few large files hold the records of many numbered ones, each preceded by its origin.
   This suits a backlog of very many small files.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import utc_wall_clock
-from jobtide.functions.text import blank_to_null
-from jobtide.operators.running import BLOCK, with_preceding
-from jobtide.schemas import HIT_KEY, RAW_FIELDS, RAW_RECORD, RECORD_KEY
+from jobtide.operators.validation import is_header, split_records
+from jobtide.schemas import FILE_ORDER, HIT_KEY, RAW_FIELDS, RAW_RECORD, RECORD_KEY
 from jobtide.session import session_defaults
 from jobtide.sources.csv_files import csv_reader, csv_writer
+from jobtide.sources.landing import ANY_FILE_AGE
+from jobtide.sources.scratch import materialize
 
-_FILE_ID_IN_PATH = r"/(?:run|file)_id=(-?[0-9]+)/[^/]+$"
+_NUMBER_IN_PATH = r"/(?:run|file)_id=(-?[0-9]+)(?:/[^/]+|\.csv)$"
+_LINES = {"recursiveFileLookup": True, "lineSep": "\n"}
 
 
 def write_staging(hits: DataFrame, path: str) -> None:
@@ -27,37 +31,52 @@ def write_staging(hits: DataFrame, path: str) -> None:
     Ranges of the arrival order go to different tasks, so a large run becomes several parts
     whose names sort in that order.
     """
-    # Small runs cost by their files, not their bytes, so the ranges must not be coalesced by size.
-    ranges = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = hits.repartitionByRange(ranges, *HIT_KEY).sortWithinPartitions(*HIT_KEY)
+    in_order = hits.repartitionByRange(_writers(hits), *HIT_KEY).sortWithinPartitions(*HIT_KEY)
     csv_writer(in_order.select("run_id", *RAW_FIELDS)).partitionBy("run_id").save(path)
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """The records of staging folders, numbered from 1 within each. A missing path is an error.
+def write_plain_files(records: DataFrame, path: str) -> None:
+    """Write archived ``staging_records`` as they were handed in: one file each, in a folder ``file_id=N``."""
+    headers = records.select("file_id", F.lit(0), F.lit(",".join(RAW_FIELDS)))
+    lines = records.where(~is_header()).select(*RECORD_KEY, "csv_text").union(headers).dropDuplicates(RECORD_KEY)
+    in_order = lines.repartition(_writers(lines), "file_id").sortWithinPartitions(*RECORD_KEY)
+    in_order.drop("record_no").write.partitionBy("file_id").text(path)
 
-    ``staged_at`` is the time, in UTC, at which a part was last written. A CSV file outside such a
-    folder is a staged file of its own, with that time in epoch milliseconds as its ``file_id``.
-    """
+
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """The records of numbered and loose files; see ``staged_records``. A missing path is an error."""
     # Spark would otherwise start a task for every folder, just to list it.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     with session_defaults(spark, listing):
-        parts = csv_reader(spark, RAW_RECORD).option("recursiveFileLookup", True).load(path)
-
-    part_path = F.col("_metadata.file_path")
-    file_id = blank_to_null(F.regexp_extract(part_path, _FILE_ID_IN_PATH, 1)).cast("bigint")
-    written_at = F.col("_metadata.file_modification_time")
-    records = parts.select(
-        *RAW_FIELDS,
-        F.coalesce(file_id, F.unix_millis(written_at)).alias("file_id"),
-        utc_wall_clock(written_at).alias("staged_at"),
-        # Shorter names first, so that part 10 follows part 9.
-        F.struct(F.length(part_path), part_path).alias(BLOCK),
-        # One task reads a part from start to end, so this rises with the records, on a retry too.
-        F.monotonically_increasing_id().alias("line"),
+        lines = spark.read.options(**_LINES).text(path)
+    return staged_records(_with_part(lines))
+
+
+def stream_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that are moved into ``folder``. Give each batch to ``staged_records``."""
+    return _with_part(spark.readStream.options(**_LINES, maxFileAge=ANY_FILE_AGE).text(folder))
+
+
+def staged_records(lines: DataFrame) -> DataFrame:
+    """The records that scanned lines make up, numbered from 1 within each file.
+
+    A blank line is a record too, which is why Spark's CSV reader will not do. A file without
+    records is there as its header, with number 0. ``staged_at`` is the time, in UTC, at which a
+    part was last written. The files are scanned once.
+    """
+    records = materialize(_join_lines(lines), "staged")
+    parts = records.groupBy("file_id", "part").agg(F.max("record_no").alias("records"))
+    # Shorter names first, so that part 10 follows part 9.
+    file, in_order = Window.partitionBy("file_id"), Window.partitionBy("file_id").orderBy(F.length("part"), "part")
+    offsets = parts.select(
+        "part",
+        (F.sum("records").over(in_order) - F.col("records")).alias("earlier"),
+        (F.sum("records").over(file) == 0).alias("bare"),
     )
-    numbered = with_preceding(records, ["file_id"], ["line"], sums={"earlier": F.lit(1)})
-    return numbered.select("file_id", (F.col("earlier") + 1).alias("record_no"), "staged_at", *RAW_FIELDS)
+    placed = records.join(offsets, "part").where(~is_header() | F.col("bare"))
+    numbered = placed.withColumn("record_no", F.col("earlier") + F.col("record_no"))
+    blank = (F.col("csv_text") == "").alias("blank_line")
+    return split_records(numbered).select(*RECORD_KEY, "staged_at", *RAW_FIELDS, "file_name", "file_time", blank)
 
 
 def write_bundles(records: DataFrame, path: str) -> None:
@@ -69,3 +88,34 @@ def read_bundles(spark: SparkSession, path: str) -> DataFrame:
     """The records of bundles, headers included. A missing path is an error."""
     schema = f"file_id bigint, record_no bigint, staged_at timestamp_ntz, {RAW_RECORD}"
     return csv_reader(spark, schema, header=False).option("lineSep", "\n").load(path)
+
+
+def _writers(rows: DataFrame) -> int:
+    """Small files cost by their number, not their bytes, so their writers must not be coalesced by size."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _with_part(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("staged_at"),
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Each part's records, numbered from its header. A line goes on with the record before it if a quote is open."""
+    # One task reads a split from start to end, so this number rises with the lines, on a retry too.
+    counted = lines.withColumn("line", F.monotonically_increasing_id())
+    so_far = Window.partitionBy("part").orderBy("split", "line").rowsBetween(Window.unboundedPreceding, 0)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    starting = counted.withColumn("starts", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+    numbered = starting.withColumn("record_no", F.count_if("starts").over(so_far) - 1)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"], "\n")
+    records = numbered.groupBy("part", "record_no", "staged_at").agg(F.rtrim(joined, F.lit("\r")).alias("csv_text"))
+
+    number = F.regexp_extract("part", _NUMBER_IN_PATH, 1).try_cast("bigint")
+    loose = number.isNull()
+    origin = F.when(loose, F.col("staged_at")), F.when(loose, F.col("part")), F.coalesce(number, F.xxhash64("part"))
+    return records.withColumns(dict(zip(FILE_ORDER, origin)))

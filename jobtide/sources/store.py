@@ -35,6 +35,7 @@ class _DataSet:
     folders: list[str]
     schema: str | None = None
     key: list[str] = field(default_factory=list)
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 class Store:
@@ -66,6 +67,10 @@ class Store:
         """The schema that a data set was registered with."""
         return self._find(name).schema
 
+    def notes(self, name: str) -> dict[str, int]:
+        """Figures about a data set, for its writer to fill in. They are committed with it, until it is replaced."""
+        return self._find(name).notes
+
     def has_change_sets(self, name: str) -> bool:
         """Whether reading a data set takes more than a scan of one folder."""
         return len(self._find(name).folders) > 1
@@ -82,10 +87,6 @@ class Store:
             base = base.join(keys, data_set.key, "left_anti") if only else KeySet(keys).remove(base)
         return changed.unionByName(base)
 
-    def read_with_superseded(self, name: str) -> DataFrame:
-        """The rows of a data set, including those that change sets have replaced. This needs no join."""
-        return reduce(DataFrame.unionByName, self._layers(self._find(name)))
-
     def new_folder(self, label: str) -> str:
         """An unused path to write to. It becomes a data set through ``register``."""
         return f"{self.root}/data/{label}-{uuid.uuid4().hex}"
@@ -100,13 +101,20 @@ class Store:
         files.make_folder(self.spark, folder)
         self.register(name, folder, schema)
 
+    def set_schema(self, name: str, schema: str) -> None:
+        """Read a Parquet data set with this schema from now on. Columns that its files lack are null."""
+        self._find(name).schema = schema
+
     def unregister(self, name: str) -> None:
         """Leave a data set out of the next commit. Its files stay for readers of earlier states."""
         self._data_sets.pop(name, None)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the whole content of a data set, and return the rows as written."""
-        folder, written = self._write(name, rows)
+    def replace(self, name: str, rows: DataFrame, ranged_by: str | None = None) -> DataFrame:
+        """Write the whole content of a data set, and return the rows as written.
+
+        With ``ranged_by``, each file holds one sorted range of that column, so a lookup skips the others.
+        """
+        folder, written = self._write(name, _in_ranges(rows, ranged_by))
         self.register(name, folder, written.schema.toDDL())
         return written
 
@@ -115,19 +123,11 @@ class Store:
 
         They are stored as a change set, so the cost follows the size of the batch, not of the data set.
         """
-        if name not in self:
-            return self.replace(name, rows)
-        folder, written = self._write(name, rows)
-        data_set = self._data_sets[name]
-        data_set.folders.append(self._relative(folder))
-        data_set.key = list(key)
-        if len(data_set.folders) - 1 > MAX_CHANGE_SETS:
-            self._compact(name, data_set)
-        return written
+        return self._add(name, rows, list(key), key[0])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a data set that has no key, and return them as written."""
-        return self.upsert(name, rows, key=[])
+    def append(self, name: str, rows: DataFrame, ranged_by: str) -> DataFrame:
+        """Add rows to a data set that has no key but is looked up by ``ranged_by``, and return them as written."""
+        return self._add(name, rows, [], ranged_by)
 
     def commit(self) -> None:
         """Publish all writes at once. Raises ``FileExistsError`` if another writer came first."""
@@ -151,13 +151,26 @@ class Store:
         unused = written - in_use - {folder.rpartition("/")[0] for folder in in_use}
         return [f"{self.root}/commits/{commit}" for commit in older] + sorted(unused)
 
-    def _compact(self, name: str, data_set: _DataSet) -> None:
+    def _add(self, name: str, rows: DataFrame, key: list[str], ranged_by: str) -> DataFrame:
+        """A change set is only sorted, which lets a lookup skip its pages. It gets its ranges once it is merged."""
+        rows = rows.sortWithinPartitions(ranged_by)
+        if name not in self:
+            return self.replace(name, rows)
+        folder, written = self._write(name, rows)
+        if not written.isEmpty():
+            data_set = self._data_sets[name]
+            data_set.folders.append(self._relative(folder))
+            data_set.key = key
+            if len(data_set.folders) - 1 > MAX_CHANGE_SETS:
+                self._compact(name, data_set, ranged_by)
+        return written
+
+    def _compact(self, name: str, data_set: _DataSet, ranged_by: str) -> None:
         base, *changes = self._layers(data_set)
-        if reduce(DataFrame.unionByName, changes).count() >= MAX_CHANGED_SHARE * base.count():
-            self.replace(name, self.read(name))
-        else:
-            folder, _ = self._write(name, _merge_change_sets(changes, data_set.key))
-            data_set.folders[1:] = [self._relative(folder)]
+        into_base = reduce(DataFrame.unionByName, changes).count() >= MAX_CHANGED_SHARE * base.count()
+        merged = self.read(name) if into_base else _merge_change_sets(changes, data_set.key)
+        folder, _ = self._write(name, _in_ranges(merged, ranged_by))
+        data_set.folders[0 if into_base else 1 :] = [self._relative(folder)]
 
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = self.new_folder(name)
@@ -190,6 +203,10 @@ class Store:
         return {folder for data_set in data_sets for folder in self._paths(data_set)}
 
 
+def _in_ranges(rows: DataFrame, column: str | None) -> DataFrame:
+    return rows.repartitionByRange(column).sortWithinPartitions(column) if column else rows
+
+
 def _merge_change_sets(changes: list[DataFrame], key: list[str]) -> DataFrame:
     """Each key's rows from the last change set that has it; without a key, the rows of all."""
     if not key or len(changes) == 1:

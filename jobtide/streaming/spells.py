@@ -5,12 +5,14 @@ Here a batch stores its sightings and rebuilds the spells of the adverts that it
 run can extend a spell or join two at any time.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.defaults import PAGE_SIZE
+from jobtide.operators.joins import ROWS_PER_SHARD
 from jobtide.operators.key_sets import KeySet
+from jobtide.operators.running import apply_in_order, with_preceding
 from jobtide.operators.validation import valid_records
 from jobtide.sources.store import Store
 from jobtide.streaming.replay import replay
@@ -34,17 +36,22 @@ def daily_sightings(hits: DataFrame) -> DataFrame:
     )
 
 
-def spells(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+def spells(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS, rows_per_block: int = ROWS_PER_SHARD) -> DataFrame:
     """Each advert's sightings, split wherever it went unseen for more than ``max_gap_days``.
 
-    Repeated sightings change nothing. An advert's window holds about one row per run that saw it.
+    Repeated sightings change nothing. An advert that very many runs saw is worked through in blocks.
     """
-    timeline = Window.partitionBy("ad_id").orderBy("first_seen")
-    seen_until = F.max("last_seen").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    after_gap = F.col("first_seen") > seen_until + F.make_dt_interval(F.lit(max_gap_days))
+
+    def with_spell(rows: DataFrame) -> DataFrame:
+        seen = with_preceding(rows, ["ad_id"], ["first_seen"], maxima={"seen_until": F.col("last_seen")})
+        after_gap = F.col("first_seen") > F.col("seen_until") + F.make_dt_interval(F.lit(max_gap_days))
+        marked = seen.withColumn("returned", F.when(after_gap, F.col("first_seen")))
+        order = ["first_seen", "seen_until"]
+        named = with_preceding(marked, ["ad_id"], order, maxima={"last_return": F.col("returned")})
+        return named.withColumn("spell", F.coalesce("returned", "last_return"))
+
     return (
-        sightings.withColumn("after_gap", after_gap)
-        .withColumn("spell", F.count_if("after_gap").over(timeline))
+        apply_in_order(sightings, ["ad_id"], ["first_seen"], with_spell, rows_per_block)
         .groupBy("ad_id", "spell")
         .agg(
             F.min("first_seen").alias("first_seen"),
@@ -58,7 +65,7 @@ def spells(sightings: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
 
 def update_spells(hits: DataFrame, store: Store, max_gap_days: int = MAX_GAP_DAYS) -> None:
     """Commit a batch of hits: their sightings, and new spells in place of those of their adverts."""
-    added = store.append(SIGHTINGS, daily_sightings(hits))
+    added = store.append(SIGHTINGS, daily_sightings(hits), "ad_id")
     history = store.read(SIGHTINGS, only=KeySet(added.select("ad_id").distinct()))
     store.upsert(RESULT, spells(history, max_gap_days), ["ad_id"])
     store.commit()

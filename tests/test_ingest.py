@@ -11,6 +11,7 @@ from tests.rows import frame, page, result, tuples
 
 def test_only_a_single_json_object_is_a_sound_body(spark):
     failing = [*FAILED_BODIES, "{}]}", "{},{}", '{"a": NaN}', '"text"', "5"]
+    failing += ['{}], "x": [1', '{"id":"9"}], "tags": ["a"', '{}, {"seal": "0"}]}', '{}], "bodies": [1']
     pages = [page(1, number, body=body) for number, body in enumerate(failing + EMPTY_BODIES)]
     counts = [count for _, count in tuples(parse_pages(frame(spark, "search_pages", pages)), "page", "result_count")]
     assert counts == [None] * len(failing) + [0] * len(EMPTY_BODIES)
@@ -62,3 +63,10 @@ def test_ingest_stages_first_copies_and_only_reports_a_failed_run(spark, tmp_pat
     ]
     assert [folder.name for folder in Path(urlparse(output.folder(STAGING)).path).glob("run_id=*")] == ["run_id=1"]
     assert tuples(output.read(FAILED_RUNS)) == [(2, 1, 1, "data analyst", 429, "http_error", 1, 2)]
+
+
+def test_a_later_ingest_keeps_the_earlier_failures(spark, tmp_path):
+    for day, status in enumerate([500, 200, 429], 1):
+        write_landed_pages(frame(spark, "search_pages", [page(day, 1, status=status)]), f"{tmp_path}/day-{day}")
+        output = ingest(spark, f"{tmp_path}/day-{day}", f"{tmp_path}/output")
+    assert tuples(output.read(FAILED_RUNS), "run_id", "status") == [(1, 500), (3, 429)]

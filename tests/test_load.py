@@ -1,6 +1,10 @@
+import os
 import random
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from jobtide.operators.upsert import batch_from_hits
@@ -9,12 +13,14 @@ from jobtide.plans.backlog import LEDGER, load_backlog
 from jobtide.plans.load import FILE_QUALITY, LoadCounters, load_files, load_runs, load_staging_files
 from jobtide.plans.month_folders import create_month_table, read_months, upsert_months
 from jobtide.plans.rebuild import rebuild_table
+from jobtide.session import session_defaults
 from jobtide.sources import store as store_module
-from jobtide.sources.postings import POSTINGS, open_table, read_for_report, read_postings
+from jobtide.sources.postings import POSTINGS, open_table, read_postings, table_size
+from jobtide.sources.staging import read_staging
 from jobtide.sources.store import Store
 from jobtide.sources.tables import table_path
 from tests.awkward_tables import awkward_tables
-from tests.rows import april, bag, exact, frame, hit, posting, staged_file, tuples, write_tables
+from tests.rows import HEADER, april, bag, exact, frame, hit, posting, staged_file, tuples, write_tables
 
 
 @pytest.fixture
@@ -80,8 +86,8 @@ def test_an_update_overwrites_blindly_and_loading_again_changes_nothing(spark, r
     assert tuples(reopen().read(FILE_QUALITY).where("outcome = 'rolled_back'"), "file_id") == [(3,)]
 
     load_files(staged, reopen(), rewrite=rewrite)
-    assert tuples(read_for_report(reopen())) == tuples(loaded)
-    assert reopen().has_change_sets(POSTINGS) != rewrite
+    assert tuples(read_postings(reopen())) == tuples(loaded)
+    assert not reopen().has_change_sets(POSTINGS) and table_size(reopen()) == (3, ids[3])
 
 
 def test_a_late_run_brings_created_at_forward_but_overwrites_nothing_newer(spark, reopen):
@@ -97,6 +103,66 @@ def test_a_late_run_brings_created_at_forward_but_overwrites_nothing_newer(spark
     ]
 
 
+def test_a_file_is_undone_by_no_run_or_file_that_the_table_has_passed(spark, reopen):
+    load_runs(frame(spark, "search_hits", [hit(5, "2", title="Run 5")]), reopen())
+    load_backlog(records(spark, staged_file(2, "2,File 2,,Bari,,u")), reopen())
+    for run_id in (3, 5):
+        load_runs(frame(spark, "search_hits", [hit(run_id, "2", title="Late or repeated")]), reopen())
+    load_backlog(records(spark, staged_file(1, "1,File 1,,Bari,,u", "2,File 1,,Bari,,u")), reopen())
+    assert tuples(read_postings(reopen()), "ad_id", "title") == [(1, "File 1"), (2, "File 2")]
+
+    load_runs(frame(spark, "search_hits", [hit(6, "2", title="Run 6")]), reopen())
+    assert tuples(read_postings(reopen()), "ad_id", "title") == [(1, "File 1"), (2, "Run 6")]
+
+
+def test_a_small_load_neither_reads_nor_rewrites_the_ranges_that_it_does_not_name(spark, tmp_path):
+    stored = write_tables(tmp_path / "stored", job_postings=[posting(1_000 * n) for n in range(400)])
+    table = open_table(spark, f"{tmp_path}/table", table_path(stored, "job_postings"))
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load_files(records(spark), table)
+    ranges = [Path(urlparse(path).path) for path in sorted(table.read(POSTINGS).inputFiles())]
+    contents = {path: path.read_bytes() for path in ranges[1:-1]}
+    assert contents
+    # The rows of the middle ranges are deliberately destroyed, so that reading any of them fails.
+    for path, content in contents.items():
+        rows_end = len(content) - pq.read_metadata(path).serialized_size - 8
+        path.write_bytes(content[:4] + b"\xff" * (rows_end - 4) + content[rows_end:])
+        path.with_name(f".{path.name}.crc").unlink()
+
+    batch = frame(spark, "search_hits", [hit(1, "0"), hit(1, "399000", 1), hit(1, "400000", 2)])
+    for _ in range(2):
+        load_runs(batch, open_table(spark, table.root))
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    postings = open_table(spark, table.root).read(POSTINGS)
+    added = {Path(urlparse(path).path) for path in postings.inputFiles()} - set(ranges)
+    assert sum(pq.read_metadata(path).num_rows for path in added) == 3
+    assert table_size(open_table(spark, table.root)).rows == postings.count() == 401
+
+
+def test_plain_files_are_told_apart_by_their_paths_whatever_their_times(spark, tmp_path, reopen):
+    def drop(name, record, seconds=0):
+        (tmp_path / "drop").mkdir(exist_ok=True)
+        (tmp_path / "drop" / name).write_text(f"{HEADER}\n{record}\n")
+        os.utime(tmp_path / "drop" / name, (0, seconds))
+
+    drop("a.csv", "3,From a,,Bari,,u")
+    drop("b.csv", f"4,{'x' * 256},,Bari,,u")
+    load_backlog(read_staging(spark, f"{tmp_path}/drop"), reopen())
+    drop("c.csv", "3,From c,,Bari,,u")
+    drop("a.csv", "3,From a,,Bari,,u", seconds=99)
+    load_backlog(read_staging(spark, f"{tmp_path}/drop"), reopen())
+
+    ledger = tuples(reopen().read(LEDGER), "file_name", "outcome", "inserted", "matched")
+    assert [(Path(name).name, *rest) for name, *rest in ledger] == [
+        ("a.csv", "committed", 1, 0),
+        ("b.csv", "rolled_back", 0, 0),
+        ("c.csv", "committed", 0, 1),
+    ]
+    assert tuples(read_postings(reopen()).where("ad_id > 2"), "ad_id", "title") == [(3, "From c")]
+
+
 def test_a_source_label_must_fit_the_table(spark):
     with pytest.raises(ValueError, match="longer than 50"):
         batch_from_hits(valid_records(frame(spark, "search_hits", [])), source="x" * 51)
@@ -129,7 +195,7 @@ def test_a_backlog_resumes_after_a_failure_and_skips_what_the_ledger_has(spark,
     assert read_postings(reopen()).count() == 3
 
     load_backlog(records(spark, staged_file(1, "9,Would show if loaded again,,Bari,,u"), *rest), reopen())
-    assert tuples(reopen().read(LEDGER)) == [
+    assert tuples(reopen().read(LEDGER).drop("file_name")) == [
         (1, "committed", 1, 1, 3),
         (2, "committed", 0, 0, 3),
         (3, "rolled_back", 0, 0, 3),

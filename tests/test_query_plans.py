@@ -63,12 +63,18 @@ def test_pairs_and_histories_need_no_cross_join_and_no_python(plan, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan(name))
 
 
-def test_an_upsert_reads_stored_text_only_from_newer_runs(spark, sample_dir, explain):
+@pytest.mark.parametrize("name", ["dedup_first_arrival", "latest_typed_records", "flatten_search_results"])
+def test_text_is_shuffled_once(plan, name):
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(name))
+    assert sum(bool(re.search(r"\b(min|max|buf|title|csv_text|results|body)#", columns)) for columns in shuffled) == 1
+
+
+def test_an_upsert_reads_stored_text_only_from_runs_that_are_not_older(spark, sample_dir, explain):
     stored = spark.read.schema(TRACKED_POSTINGS).parquet(table_path(sample_dir, "job_postings"))
     batch = batch_from_hits(valid_records(frame(spark, "search_hits", [hit(7, "1")])))
     changes = changed_postings(stored, batch, highest_id(stored))
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", explain(changes))
-    assert ["GreaterThan(last_run_id,7)" in filters for filters, columns in scans if "url" in columns] == [True]
+    assert ["OrEqual(last_run_id,7)" in filters for filters, columns in scans if "url" in columns] == [True]
 
 
 def test_keys_are_broadcast_only_up_to_the_limit(spark, explain):

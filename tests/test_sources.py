@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from jobtide.operators.key_sets import KeySet
-from jobtide.schemas import RAW_FIELDS
+from jobtide.schemas import FILE_ORDER, RAW_FIELDS
+from jobtide.session import session_defaults
 from jobtide.sources import csv_files, files
 from jobtide.sources import store as store_module
 from jobtide.sources.landing import read_landed_pages, write_landed_pages
@@ -118,13 +119,25 @@ def test_loose_files_are_staged_in_the_order_in_which_they_were_written(spark, t
     newer.write_bytes(b"header\n3,B,Acme,Bari,,u3,extra")
     os.utime(older, (0, 1_711_951_200))
     os.utime(newer, (0, 1_711_951_201))
-    assert tuples(read_staging(spark, str(tmp_path)), "file_id", "record_no", "staged_at", "id", "redirect_url") == [
-        (1_711_951_200_000, 1, april(1), "1", "u1"),
-        (1_711_951_200_000, 2, april(1), "2", None),
-        (1_711_951_201_000, 1, april(1, seconds=1), "3", "u3"),
+    records = read_staging(spark, str(tmp_path)).orderBy(*FILE_ORDER, "record_no")
+    assert records.select("record_no", "staged_at", "id", "redirect_url").collect() == [
+        (1, april(1), "1", "u1"),
+        (2, april(1), "2", None),
+        (1, april(1, seconds=1), "3", "u3"),
     ]
 
 
+def test_a_file_is_scanned_once_in_splits_and_keeps_its_blank_lines(spark, tmp_path):
+    (tmp_path / "file_id=1.csv").write_text(HEADER + '\n1,"A\n\n""B""\r\n",,Bari,,u\n' * 30 + "\n")
+    (tmp_path / "file_id=2.csv").write_text(HEADER)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        records = read_staging(spark, str(tmp_path))
+
+    assert not any(path.endswith(".csv") for path in records.inputFiles())
+    expected = [(1, n, 'A\n\n"B"\r\n' if n % 2 else None, not n % 2) for n in range(1, 61)]
+    assert tuples(records, "file_id", "record_no", "title", "blank_line") == [*expected, (2, 0, "title", False)]
+
+
 @pytest.mark.parametrize("read", [read_staging, read_bundles, read_landed_pages])
 def test_a_missing_input_is_an_error(spark, tmp_path, read):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
