@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.estimates import ages, distinct, phrases
 from jobtide.feed import history, hits, listings, pages, reconcile, staged
-from jobtide.market import companies, rankings, skills, summary, table_quality, trends
+from jobtide.market import companies, rankings, salaries, skills, summary, table_quality, trends
 from jobtide.matching import employers, places, reposts, titles, vacancies
 from jobtide.models import city_demand, long_listings, role_families, standard_titles, title_clusters
 from jobtide.plans import backlog, database, exports, ingest, load, month_folders, quarantine, rebuild, refresh, report
-from jobtide.streaming import alerts, daily_load, market, monitors, spells
+from jobtide.streaming import alerts, daily_load, drop_folder, market, monitors, spells
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +30,7 @@ QUERIES: dict[str, Query] = {
         month_folders.refresh_month_folders,
         alerts.stream_new_regional_ads,
         daily_load.stream_daily_load,
+        drop_folder.stream_drop_folder,
         market.stream_daily_trend,
         market.stream_top_companies,
         monitors.stream_fetch_health,
@@ -47,6 +48,7 @@ QUERIES: dict[str, Query] = {
         rankings.top_titles,
         rankings.top_titles_per_city,
         rankings.rising_and_falling_titles,
+        salaries.salary_benchmarks,
         skills.skill_demand_by_month,
         skills.skill_pair_lift,
         summary.geo_month_totals,

@@ -15,18 +15,19 @@ from jobtide.plans.ingest import STAGING, ingest
 from jobtide.plans.load import load_files
 from jobtide.plans.rebuild import rebuild_table
 from jobtide.plans.refresh import refresh_market
-from jobtide.plans.report import publish_report
+from jobtide.plans.report import export_report, publish_report
 from jobtide.schemas import JOB_POSTINGS
 from jobtide.session import build_session
-from jobtide.sources.jdbc import PostingsDatabase
+from jobtide.sources.jdbc import PostingsDatabase, read_properties
 from jobtide.sources.landing import stream_deliveries
-from jobtide.sources.postings import POSTINGS, open_table, read_for_report
+from jobtide.sources.postings import POSTINGS, open_table, read_postings
 from jobtide.sources.scratch import materialize
 from jobtide.sources.staging import read_bundles, read_staging
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table
 from jobtide.streaming.alerts import start_regional_alerts
 from jobtide.streaming.daily_load import start_daily_load
+from jobtide.streaming.drop_folder import start_drop_folder
 from jobtide.streaming.market import start_daily_trend, start_top_companies
 from jobtide.streaming.monitors import start_fetch_health, start_reject_rates, start_term_completion
 from jobtide.streaming.spells import start_listing_spells
@@ -44,7 +45,7 @@ _WATCHES = {
 
 _ARGUMENTS = {
     "landing": {"help": "folder that the collectors write to"},
-    "staging": {"help": "staging CSV: one file, or a folder of run_id=N or file_id=N folders"},
+    "staging": {"help": "staging CSV: one file, or a folder of them"},
     "table": {"help": "folder of the postings table"},
     "postings": {"help": "folder of the postings table, or the JDBC url of its database"},
     "output": {"help": "folder to publish in"},
@@ -56,6 +57,8 @@ _ARGUMENTS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "time of the report (default: now)"},
     "--bundled": {"action": "store_true", "help": "each record is preceded by its file, number and time"},
     "--every": {"help": "keep running, with this pause between batches, e.g. '5 minutes'"},
+    "--export-to": {"help": "also keep the report's CSV files at fixed paths in this folder"},
+    "--jdbc-properties": {"help": "properties file with the database's user, password and other settings"},
     "--max-pages": {"type": int, "default": MAX_PAGES, "help": "last page of a search term to read"},
     "--source": {"default": SOURCE, "help": "label for the rows that are loaded"},
     "--start-from": {"help": "Parquet postings that a new table starts with"},
@@ -69,7 +72,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest landed responses, load them and publish the report."""
     table = open_table(spark, args.table, args.start_from)
     print(refresh_market(args.landing, table, args.output, args.as_of or datetime.now(), args.source, args.max_pages))
-    _print_folders(Store(spark, args.output))
+    _hand_over(Store(spark, args.output), args)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +84,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     """Upsert staging CSV into the postings table."""
     records = _staged_records(spark, args)
     if _is_database(args.postings):
-        database = PostingsDatabase(spark, args.postings, ad_id_column=args.ad_id_column)
+        database = _database(spark, args)
         if not database.exists():
             database.create(spark.read.schema(JOB_POSTINGS).parquet(*filter(None, [args.start_from])))
         print(load_database(records, database, args.source))
@@ -98,10 +101,10 @@ def _backlog(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the market report, and print the folders of its parts."""
     if _is_database(args.postings):
-        postings = materialize(PostingsDatabase(spark, args.postings, ad_id_column=args.ad_id_column).read(), "table")
+        postings = materialize(_database(spark, args).read(), "table")
     else:
-        postings = read_for_report(Store(spark, args.postings))
-    _print_folders(publish_report(postings, args.output, args.as_of or datetime.now()))
+        postings = read_postings(Store(spark, args.postings))
+    _hand_over(publish_report(postings, args.output, args.as_of or datetime.now()), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +113,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     start_daily_load(hits, args.table, args.start_from, args.source, args.every).awaitTermination()
 
 
+def _drop_folder(spark: SparkSession, args: Namespace) -> None:
+    """Load the staging CSV that has been dropped since the last time, and export the table at fixed paths."""
+    settings = args.as_of or datetime.now(), args.start_from, args.source, args.every
+    start_drop_folder(spark, args.staging, args.table, args.output, *settings).awaitTermination()
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Bring one of the live results up to date with the deliveries that have landed."""
     start, streamed, fixed_tables = _WATCHES[args.result]
@@ -141,18 +150,30 @@ def _is_database(postings: str) -> bool:
     return postings.startswith("jdbc:")
 
 
-def _print_folders(store: Store) -> None:
-    for name in store.names():
-        print(f"{name}: {store.folder(name)}")
+def _database(spark: SparkSession, args: Namespace) -> PostingsDatabase:
+    properties = read_properties(spark, args.jdbc_properties) if args.jdbc_properties else {}
+    return PostingsDatabase(spark, args.postings, ad_id_column=args.ad_id_column, properties=properties)
+
+
+def _hand_over(report: Store, args: Namespace) -> None:
+    if args.export_to:
+        export_report(report, args.export_to)
+    for name in report.names():
+        print(f"{name}: {report.folder(name)}")
+
 
+_LOADING = ["--start-from", "--source"]
+_REPORTING = ["--as-of", "--export-to"]
+_CONNECTING = ["--ad-id-column", "--jdbc-properties"]
 
 _JOBS: dict[str, tuple[Callable[[SparkSession, Namespace], None], list[str]]] = {
-    "refresh": (_refresh, ["landing", "table", "output", "--as-of", "--start-from", "--source", "--max-pages"]),
+    "refresh": (_refresh, ["landing", "table", "output", *_LOADING, *_REPORTING, "--max-pages"]),
     "ingest": (_ingest, ["landing", "output", "--max-pages"]),
-    "load": (_load, ["staging", "postings", "--bundled", "--start-from", "--source", "--ad-id-column"]),
-    "backlog": (_backlog, ["staging", "table", "--bundled", "--start-from", "--source", "--through-file"]),
-    "report": (_report, ["postings", "output", "--as-of", "--ad-id-column"]),
-    "stream": (_stream, ["landing", "table", "--every", "--start-from", "--source"]),
+    "load": (_load, ["staging", "postings", "--bundled", *_LOADING, *_CONNECTING]),
+    "backlog": (_backlog, ["staging", "table", "--bundled", *_LOADING, "--through-file"]),
+    "report": (_report, ["postings", "output", *_REPORTING, *_CONNECTING]),
+    "stream": (_stream, ["landing", "table", "--every", *_LOADING]),
+    "drop-folder": (_drop_folder, ["staging", "table", "output", "--every", "--as-of", *_LOADING]),
     "watch": (_watch, ["result", "landing", "output", "--every", "--tables"]),
     "rebuild": (_rebuild, ["data_dir", "table", "moment"]),
     "query": (_query, ["name", "data_dir", "--to"]),

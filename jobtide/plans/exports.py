@@ -9,6 +9,7 @@ from jobtide.defaults import REPORT_TIME, SUMMARY_LIST_SIZE, UNDATED
 from jobtide.market.summary import FIGURES, summarize
 from jobtide.operators.cleaning import clean_postings
 from jobtide.schemas import REPORT_COLUMNS
+from jobtide.sources import files
 from jobtide.sources.csv_files import csv_reader, csv_writer
 from jobtide.sources.scratch import scratch_folder
 from jobtide.sources.store import Store
@@ -17,6 +18,7 @@ from jobtide.sources.tables import read_table
 CLEANED = "cleaned"
 SUMMARY = "summary"
 
+_PART_NAME = "part-{:05d}.csv"
 _TOP_LISTS = ("top_cities", "top_titles")
 _TOP_LIST_TYPE = "array<struct<name: string, count: bigint>>"
 
@@ -28,6 +30,25 @@ def write_export(store: Store, name: str, rows: DataFrame) -> None:
     store.register(name, folder, rows.schema.toNullable().toDDL())
 
 
+def export_in_place(rows: DataFrame, folder: str) -> None:
+    """Write rows as ``part-00000.csv`` and so on in ``folder``, for readers that need the same paths every time.
+
+    The parts are written aside, and then each takes the place of its namesake. No path is ever
+    removed: a part that a larger export left keeps only its header. Unlike a ``Store``, this can
+    show a reader old and new parts together.
+    """
+    spark = rows.sparkSession
+    draft = f"{files.make_temporary_folder(spark, folder, '_draft')}/parts"
+    csv_writer(rows).save(draft)
+    parts = files.list_names(spark, draft)
+    present = set(files.list_names(spark, folder))
+    while _PART_NAME.format(len(parts)) in present:
+        parts.append(f"header-{len(parts)}")
+        files.write_text(spark, f"{draft}/{parts[-1]}", ",".join(rows.columns) + "\n")
+    for number, part in enumerate(parts):
+        files.move_over(spark, f"{draft}/{part}", f"{folder}/{_PART_NAME.format(number)}")
+
+
 def read_export(store: Store, name: str) -> DataFrame:
     """Read a CSV data set with the schema it was written with. Empty text is ''."""
     return csv_reader(store.spark, store.schema(name)).load(store.folder(name)).fillna("")

@@ -13,7 +13,15 @@ from jobtide.market.rankings import rank_cities, rank_companies, rank_titles
 from jobtide.market.summary import FIGURES
 from jobtide.market.trends import count_by_day, count_by_month, in_region
 from jobtide.operators.cleaning import clean_postings
-from jobtide.plans.exports import CLEANED, SUMMARY, cleaned_rows, read_export, summary_row, write_export
+from jobtide.plans.exports import (
+    CLEANED,
+    SUMMARY,
+    cleaned_rows,
+    export_in_place,
+    read_export,
+    summary_row,
+    write_export,
+)
 from jobtide.sources.scratch import scratch_folder
 from jobtide.sources.store import Store
 from jobtide.sources.tables import read_table
@@ -59,6 +67,15 @@ def publish_report(postings: DataFrame, root: str, as_of: datetime = REPORT_TIME
     return report
 
 
+def export_report(report: Store, folder: str) -> None:
+    """Copy each part of a published report to ``folder/NAME/``, where it keeps its paths from run to run."""
+    for name in report.names():
+        rows = read_export(report, name)
+        # A ranking or series is a few rows, which a spreadsheet wants in one file and in order.
+        short = rows if name == CLEANED else rows.coalesce(1).sortWithinPartitions(rows.columns[0])
+        export_in_place(short, f"{folder}/{name}")
+
+
 def report_figures(report: Store) -> DataFrame:
     """Every number of a published report, as ``(section, label, value)``."""
     headline = read_export(report, SUMMARY).withColumn("section", F.lit(SUMMARY))

@@ -23,15 +23,19 @@ STATE_DEFAULTS = {
 
 
 def start_stream(
-    rows: DataFrame, output: str, apply: Callable[[DataFrame, int], None], interval: str | None = None
+    rows: DataFrame,
+    output: str,
+    apply: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+    checkpoint: str = "_checkpoint",
 ) -> StreamingQuery:
-    """Pass each batch of new or updated rows to ``apply``, resuming from the checkpoint under ``output``.
+    """Pass each batch of new or updated rows to ``apply``, resuming from the ``checkpoint`` under ``output``.
 
     With an ``interval`` such as ``"5 minutes"`` the stream runs until it is stopped. Without one
     it works off what has landed and ends, which suits a scheduled job.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_checkpoint")
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{output}/{checkpoint}")
     spark = rows.sparkSession
     settings = dict(STATE_DEFAULTS)
     if is_single_process(spark):

@@ -37,10 +37,30 @@ def test_loading_into_a_new_database_table_and_reporting_from_it(spark, tmp_path
     assert read_summary(Store(spark, f"{tmp_path}/report")).first().companies_distinct == 2
 
 
+def test_a_database_user_comes_from_a_properties_file(spark, tmp_path):
+    (tmp_path / "adverts.csv").write_text(f"{HEADER}\n2,Tester,Beta,Bari,,u\n")
+    # These credentials are made up for the test.
+    (tmp_path / "db.properties").write_text("# Loader\nuser = loader\npassword = not-a-secret\n")
+    with embedded_database(spark, f"{tmp_path}/database") as database:
+        main(["load", f"{tmp_path}/adverts.csv", database.url, "--jdbc-properties", f"{tmp_path}/db.properties"])
+        assert tuples(spark.read.jdbc(database.url, "loader.job_postings"), "ad_id") == [(2,)]
+
+
+def test_a_report_keeps_its_paths_in_a_named_folder(spark, tmp_path):
+    listings = []
+    for city in ("Bari", "Pisa"):
+        (tmp_path / "adverts.csv").write_text(f"{HEADER}\n2,Tester,Beta,{city},,u\n")
+        main(["load", f"{tmp_path}/adverts.csv", f"{tmp_path}/table"])
+        main(["report", f"{tmp_path}/table", f"{tmp_path}/report", *AS_OF, "--export-to", f"{tmp_path}/latest"])
+        assert (tmp_path / "latest/cities/part-00000.csv").read_text() == f"rank,city,count\n1,{city},1\n"
+        listings.append(sorted(tmp_path.glob("latest/*/*.csv")))
+    assert listings[0] == listings[1] and len(listings[0]) == 8
+
+
 def test_a_backlog_of_bundles_stops_where_it_is_told(spark, tmp_path):
     (tmp_path / "bundle.csv").write_text("".join(f"{n},1,2024-04-01 06:00:00,{n},Tester,,Bari,,u\n" for n in (1, 2)))
     main(["backlog", f"{tmp_path}/bundle.csv", f"{tmp_path}/table", "--bundled", "--through-file", "1"])
-    assert tuples(Store(spark, f"{tmp_path}/table").read("ledger")) == [(1, "committed", 1, 0, 1)]
+    assert tuples(Store(spark, f"{tmp_path}/table").read("ledger")) == [(1, "committed", 1, 0, 1, None)]
 
 
 def test_watching_a_result_that_needs_fixed_tables(spark, tmp_path):

@@ -1,7 +1,6 @@
 """The streams batch by batch: each is restarted for every delivery, and made to repeat a batch."""
 
 import os
-import time
 from datetime import date
 from functools import partial
 
@@ -14,11 +13,12 @@ from jobtide.sources.postings import read_postings
 from jobtide.sources.store import Store
 from jobtide.streaming.alerts import read_announcements, start_regional_alerts, stream_new_regional_ads
 from jobtide.streaming.daily_load import start_daily_load
+from jobtide.streaming.drop_folder import file_account, start_drop_folder
 from jobtide.streaming.market import start_daily_trend, start_top_companies
 from jobtide.streaming.monitors import start_fetch_health, start_reject_rates, start_term_completion
 from jobtide.streaming.runner import RESULT, STATE_DEFAULTS
-from jobtide.streaming.spells import start_listing_spells
-from tests.rows import april, deliver, exact, frame, hit, page, posting, result, tuples
+from jobtide.streaming.spells import daily_sightings, spells, start_listing_spells
+from tests.rows import HEADER, april, deliver, exact, frame, hit, page, posting, result, tuples
 
 
 class Stream:
@@ -130,22 +130,54 @@ def test_a_running_ranking_follows_edits_but_not_late_hits(spark, tmp_path):
 
 
 def test_a_delivery_that_was_written_long_before_it_landed_is_not_skipped(stream):
-    spells = stream("search_hits", start_listing_spells)
-    spells.receive(hit(9, "1"))
-    deliver(spells.landing, "search_hits", [hit(1, "2")])
-    a_month_ago = time.time() - 30 * 86_400
-    os.utime(spells.landing / "delivery-1" / "rows.parquet", (a_month_ago, a_month_ago))
-    assert tuples(spells.resume().read(RESULT), "ad_id") == [(1,), (2,)]
+    listed = stream("search_hits", start_listing_spells)
+    listed.receive(hit(9, "1"))
+    deliver(listed.landing, "search_hits", [hit(1, "2")])
+    os.utime(listed.landing / "delivery-1" / "rows.parquet", (0, 0))
+    assert tuples(listed.resume().read(RESULT), "ad_id") == [(1,), (2,)]
 
 
 def test_a_late_run_joins_two_spells(stream):
-    spells = stream("search_hits", start_listing_spells)
+    listed = stream("search_hits", start_listing_spells)
     bystander = (2, april(1), april(1), 1, 2)
-    store = spells.receive(hit(1, "1", 9), hit(1, "2", 1), hit(7, "1", 0, page=2))
+    store = listed.receive(hit(1, "1", 9), hit(1, "2", 1), hit(7, "1", 0, page=2))
     assert tuples(store.read(RESULT)) == [(1, april(1), april(1), 1, 10), (1, april(7), april(7), 1, 51), bystander]
 
-    spells.receive(hit(4, "1", 20), hit(1, "1", 5, query_rank=1))
-    assert tuples(spells.repeat_last_batch().read(RESULT)) == [(1, april(1), april(7), 3, 6), bystander]
+    listed.receive(hit(4, "1", 20), hit(1, "1", 5, query_rank=1))
+    assert tuples(listed.repeat_last_batch().read(RESULT)) == [(1, april(1), april(7), 3, 6), bystander]
+
+
+def test_the_spells_of_an_advert_do_not_depend_on_blocks(spark):
+    days = [day for day in range(1, 60) if day % 15 < 9]
+    hits = [hit(3 * day + run, "1", fetched_at=april(day)) for day in days for run in range(3)]
+    found = spells(daily_sightings(frame(spark, "search_hits", hits)), rows_per_block=10)
+    expected = [(april(1), april(8), 24), *((april(day), april(day + 8), 27) for day in (15, 30, 45))]
+    assert tuples(found, "first_seen", "last_seen", "runs") == expected
+
+
+def test_dropped_files_are_loaded_once_in_any_order_and_the_exports_keep_their_paths(spark, tmp_path):
+    drop, table, exports = (tmp_path / name for name in ("drop", "table", "exports"))
+
+    def receive(files):
+        for name, records in files.items():
+            (drop / name).parent.mkdir(exist_ok=True)
+            (drop / name).write_text("".join(f"{line}\n" for line in [HEADER, *records]))
+            os.utime(drop / name, (0, 0) if "=1" in name else None)
+        start_drop_folder(spark, str(drop), str(table), str(exports)).awaitTermination()
+        return set(exports.glob("*/*.csv"))
+
+    paths = receive({"file_id=2.csv": ["1,Second,,Bari,,u", "", "x"], "file_id=3.csv": []})
+    again = ["9,Would show if loaded again,,Bari,,u"]
+    late = ["1,First,,Bari,,u", "2,First,,Bari,,u"]
+    assert receive({"file_id=1.csv": late, "file_id=2.csv": again, "again/file_id=3.csv": again}) >= paths
+
+    assert tuples(file_account(Store(spark, str(table)), str(exports))) == [
+        (1, "committed", 0, 0, 1, 2),
+        (2, "committed", 2, 1, 1, 2),
+        (3, "committed", 0, 0, 0, 2),
+    ]
+    exported = spark.read.csv(f"{exports}/cleaned", header=True)
+    assert tuples(exported, "ad_id", "title") == [("1", "Second"), ("2", "First")]
 
 
 def test_an_advert_is_announced_once_per_region_by_the_batch_that_first_shows_it(spark, stream):
