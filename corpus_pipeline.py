@@ -5,6 +5,8 @@ with all their columns. A row without ``doc_id`` never stays, and of rows that s
 one with the greatest text does. A null text counts as empty, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.llm.corpus import one_row_per_id, read_corpus_table, stored, without_ids
@@ -13,6 +15,7 @@ from jobtide.llm.exact_dedup import exact_copies
 from jobtide.llm.near_dedup import near_duplicates
 from jobtide.llm.packing import packing_plan
 from jobtide.llm.quality import labelled_good, resample
+from jobtide.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return without_ids(one_row_per_id(docs), stored(rejected.select("doc_id"), "rejected"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
