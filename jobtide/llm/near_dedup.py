@@ -147,7 +147,9 @@ def _undecided(
     divided = _in_divided_buckets(labelled, block_shingles)
     crowded = stored(divided.where("crowded").select("doc_id", "component_id").distinct(), "crowded")
     shared = stored(_shared_shingles(profiles.join(crowded, "doc_id"), similarity), "shared")
-    bounded = divided.join(shared, "doc_id", "left").withColumn("shared", F.coalesce("shared", "n_shingles"))
+    # The bound knows only the members of crowded buckets, so it holds only there.
+    bound = F.when(F.col("crowded"), F.col("shared")).otherwise(F.col("n_shingles"))
+    bounded = divided.join(shared, "doc_id", "left").withColumn("shared", bound)
     hopeful = bounded.where(similarity.reached(F.col("shared"), F.col("n_shingles"), F.greatest("shared", "smallest")))
     return _in_divided_buckets(hopeful.select(*labelled.columns, "shared"), block_shingles)
 

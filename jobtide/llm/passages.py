@@ -27,8 +27,8 @@ SHARD_BYTES = 2 << 20
 BYTES_PER_WORD = 7
 BYTES_PER_RUN = 128
 
-# Takes a shard's passages, in corpus order within each home, with their doc ids and the window's
-# width. Says for each window of each passage whether it is a repeat.
+# Takes a shard's passages, in corpus order, with their doc ids and the window's width.
+# Says for each window of each passage whether it is a repeat.
 Index = Callable[[pa.Array, np.ndarray, int], np.ndarray]
 
 PASSAGES = "doc_id bigint, start int, count int, slice bigint, sliced boolean, text binary"
@@ -39,7 +39,7 @@ def with_repeated_spans(texts: DataFrame, windows: Windows, index: Index, shard_
     """Add ``spans``: in order, the maximal ``(start, end)`` that repeated windows cover, in words or bytes."""
     search = partial(
         map_groups,
-        order=["slice", "doc_id", "start"],
+        order=["slice"],
         function=partial(_search_shard, windows=windows, index=index),
         schema=VERDICTS,
         batch_bytes=shard_bytes,
@@ -95,6 +95,7 @@ def _passages(texts: pa.Array, rows: np.ndarray, starts: np.ndarray, counts: np.
 
 def _search_shard(shard: pa.RecordBatch, windows: Windows, index: Index) -> Columns:
     """Runs of repeated windows, without text, and each undecided window of a sliced home, with its text."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     doc_ids, offsets = shard["doc_id"].to_numpy(), offsets_of(shard["count"].to_numpy())
     repeated, passage = index(shard["text"], doc_ids, windows.width), owners(offsets)
     firsts, counts = runs(passage, repeated)

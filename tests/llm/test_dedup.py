@@ -15,7 +15,7 @@ from jobtide.llm.substring_dedup import remove_repeated_words, repeated_word_rem
 from jobtide.llm.suffix_dedup import remove_repeated_bytes, repeated_byte_removal
 from tests.llm import brute_force
 from tests.llm.texts import by_id, documents, prose, replaced
-from tests.rows import tuples
+from tests.rows import frame, tuples
 
 
 def patchwork(seed):
@@ -74,6 +74,13 @@ def test_repeated_bytes_are_those_of_brute_force(spark, width, shard_bytes):
     assert by_id(found) == brute_force.repeated_bytes(texts, width)
 
 
+def test_the_first_of_many_copies_stays_when_their_slices_share_a_shard(spark):
+    texts = {n: " ".join(prose(n % 3, 20)) for n in range(300)}
+    for shard_bytes in (5_000, 9_000):
+        found = remove_repeated_words(documents(spark, texts), shard_bytes=shard_bytes)
+        assert by_id(found) == brute_force.repeated_words(texts, 20)
+
+
 def test_word_removal_on_realistic_documents(spark, small_dir, small_texts):
     expected = brute_force.repeated_words(small_texts, 20)
     assert by_id(repeated_word_removal(spark, small_dir)) == {
@@ -105,3 +112,13 @@ def test_no_link_is_lost_in_a_crowded_family_on_the_threshold(spark, monkeypatch
     found = near_duplicates(documents(spark, texts), Similarity(0.85), block_shingles=1_500)
 
     assert by_id(found) == brute_force.similar_components(texts, 85) and dealt
+
+
+def test_a_text_that_is_hopeless_in_a_crowded_bucket_stays_in_its_others(spark):
+    crowd = range(near_dedup.CROWDED_MEMBERS + 1)
+    profiles = documents(spark, {n: prose(n, 50) for n in crowd} | {99: replaced(prose(0, 50), [49])})
+    seats = [(1, n, 46) for n in crowd] + [(2, 0, 46), (2, 99, 46)]
+    members = frame(spark, "bucket bigint, doc_id bigint, n_shingles bigint", seats)
+    unlinked = frame(spark, "doc_id bigint, component_id bigint", [])
+    undecided = near_dedup._undecided(members, unlinked, profiles, Similarity(), near_dedup.BLOCK_SHINGLES)
+    assert tuples(undecided, "bucket", "doc_id") == [(2, 0), (2, 99)]
