@@ -38,15 +38,14 @@ def export_in_place(rows: DataFrame, folder: str) -> None:
     show a reader old and new parts together.
     """
     spark = rows.sparkSession
-    draft = f"{files.make_temporary_folder(spark, folder, '_draft')}/parts"
-    csv_writer(rows).save(draft)
-    parts = files.list_names(spark, draft)
-    present = set(files.list_names(spark, folder))
-    while _PART_NAME.format(len(parts)) in present:
-        parts.append(f"header-{len(parts)}")
-        files.write_text(spark, f"{draft}/{parts[-1]}", ",".join(rows.columns) + "\n")
-    for number, part in enumerate(parts):
-        files.move_over(spark, f"{draft}/{part}", f"{folder}/{_PART_NAME.format(number)}")
+    with files.draft_folder(spark, folder) as draft:
+        csv_writer(rows).mode("append").save(draft)
+        parts, present = files.list_names(spark, draft), set(files.list_names(spark, folder))
+        while _PART_NAME.format(len(parts)) in present:
+            parts.append(f"header-{len(parts)}")
+            files.write_text(spark, f"{draft}/{parts[-1]}", ",".join(rows.columns) + "\n")
+        for number, part in enumerate(parts):
+            files.move_over(spark, f"{draft}/{part}", f"{folder}/{_PART_NAME.format(number)}")
 
 
 def read_export(store: Store, name: str) -> DataFrame:

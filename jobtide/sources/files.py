@@ -1,6 +1,8 @@
 """Small file operations through Hadoop's file systems, so that every path Spark reads works here."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +79,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new, hidden folder in ``parent`` for the length of one block."""
+    folder = make_temporary_folder(spark, parent, "_draft")
+    try:
+        yield folder
+    finally:
+        file_system, location = _resolve(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

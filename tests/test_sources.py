@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from jobtide.operators.key_sets import KeySet
+from jobtide.plans.exports import export_in_place
 from jobtide.schemas import FILE_ORDER, RAW_FIELDS
 from jobtide.session import session_defaults
 from jobtide.sources import csv_files, files
@@ -142,3 +143,11 @@ def test_a_file_is_scanned_once_in_splits_and_keeps_its_blank_lines(spark, tmp_p
 def test_a_missing_input_is_an_error(spark, tmp_path, read):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read(spark, f"{tmp_path}/missing")
+
+
+def test_a_smaller_export_empties_the_parts_it_does_not_need_and_touches_no_other_file(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    for parts in (2, 1):
+        export_in_place(spark.range(parts, 2 * parts, numPartitions=parts), str(tmp_path))
+    contents = {path.name: path.read_text() for path in tmp_path.glob("[!.]*")}
+    assert contents == {"notes.txt": "mine", "part-00000.csv": "id\n1\n", "part-00001.csv": "id\n"}
