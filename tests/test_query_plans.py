@@ -5,6 +5,7 @@ import re
 import pytest
 
 from jobtide.catalog import QUERIES
+from jobtide.feed import staged
 from jobtide.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_small
 from jobtide.operators.key_sets import KeySet
 from jobtide.operators.upsert import TRACKED_POSTINGS, batch_from_hits, changed_postings, highest_id
@@ -44,8 +45,10 @@ def test_a_response_is_parsed_once(plan, name):
 
 
 @pytest.mark.parametrize("name", ["preview_staging_files", "latest_typed_records", "load_quality_counts"])
-def test_a_staged_record_is_split_once(plan, name):
-    assert plan(name).count("regexp_extract_all(") == 1
+def test_a_staged_record_is_split_once(plan, explain, monkeypatch, name):
+    steps, store = [], staged.materialize
+    monkeypatch.setattr(staged, "materialize", lambda rows, label: steps.append(explain(rows)) or store(rows, label))
+    assert "".join([plan(name), *steps]).count("regexp_extract_all(") == 1
 
 
 @pytest.mark.parametrize("name", ["top_titles_per_city", "rising_and_falling_titles", "preview_staging_files"])
