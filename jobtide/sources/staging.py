@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import utc_wall_clock
+from jobtide.operators.joins import lookup_join
 from jobtide.operators.validation import is_header, split_records
 from jobtide.schemas import FILE_ORDER, HIT_KEY, RAW_FIELDS, RAW_RECORD, RECORD_KEY
 from jobtide.session import session_defaults
@@ -73,7 +74,7 @@ def staged_records(lines: DataFrame) -> DataFrame:
         (F.sum("records").over(in_order) - F.col("records")).alias("earlier"),
         (F.sum("records").over(file) == 0).alias("bare"),
     )
-    placed = records.join(offsets, "part").where(~is_header() | F.col("bare"))
+    placed = lookup_join(records, offsets, "part").where(~is_header() | F.col("bare"))
     numbered = placed.withColumn("record_no", F.col("earlier") + F.col("record_no"))
     blank = (F.col("csv_text") == "").alias("blank_line")
     return split_records(numbered).select(*RECORD_KEY, "staged_at", *RAW_FIELDS, "file_name", "file_time", blank)
