@@ -69,7 +69,8 @@ def find_homes(texts: DataFrame, windows: Windows, hot_anchor_runs: int = HOT_AN
             yield _pack(found, (anchors >> 32) % buckets)
 
     def by_document(batch: pa.RecordBatch) -> Columns:
-        shared = _with_homes(_unpack(batch), windows.within_document)
+        each_bucket = (batch.slice(first, size) for first, size in zip(*runs(batch["bucket"].to_numpy())))
+        shared = np.concatenate([_with_homes(_unpack(bucket), windows.within_document) for bucket in each_bucket])
         return _pack(shared, mix(shared["doc_id"]) % buckets)
 
     packed = "bucket bigint, runs binary"
