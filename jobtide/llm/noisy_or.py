@@ -11,16 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from jobtide.llm.arrays import ALPHANUMERIC, fold_text, offsets_of, owners, split_tokens, text_bytes
+from jobtide.llm.arrays import ALPHANUMERIC, fold_text, owners, split_tokens, text_bytes
 
 FEATURE_BITS = 22
 # A word counts whole, and by its first bytes, which carry over to forms that training has not seen.
 PREFIXES = (None, 4, 6, 8)
 
-# Features are kept if this many offensive documents have them, and by a G-test far more than chance would.
-MIN_DOCUMENTS = 2
-MIN_EVIDENCE = 12.0
 STEPS = 150
 STEP_SIZE = 0.3
 WEIGHT_DECAY = 0.001
@@ -55,24 +53,28 @@ class NoisyOr(NamedTuple):
     bias: float
 
     @classmethod
-    def fit(cls, batches: list[pa.Array], labels: np.ndarray) -> "NoisyOr":
-        """Learn from batches of texts and a boolean for each text. Without offensive ones, nothing will offend."""
-        features = _telling_features(batches, labels)
-        if not len(features):
-            return cls(features, np.zeros(0), INITIAL_BIAS)
-        column = np.full(1 << FEATURE_BITS, -1, np.int32)
-        column[features] = np.arange(len(features))
-
-        columns, sentences, documents = [], [], []
-        for texts, first_document in zip(batches, offsets_of([len(texts) for texts in batches])):
-            bags = Bags.of(texts)
-            found, wordy = column[bags.features], bags.wordy()
-            numbers = np.cumsum(wordy) - 1 + sum(map(len, documents))
-            columns.append(found[found >= 0])
-            sentences.append(numbers[bags.sentence[np.nonzero(found >= 0)[1]]])
-            documents.append(bags.document[wordy] + first_document)
-        *weights, bias = _maximise(*map(np.concatenate, (columns, sentences, documents)), labels, len(features))
-        return cls(features, np.array(weights), bias)
+    def fit(cls, features: np.ndarray, sentences: pa.Table) -> "NoisyOr":
+        """Maximise the penalised likelihood of the labels by Adam, with no weight below 0.
+
+        A row of ``sentences(doc_id, toxic, repeats, columns)`` stands for ``repeats`` sentences of
+        one document that have the ``features`` at these indices, and no others.
+        """
+        _, firsts, document = np.unique(sentences["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+        toxic, repeats = sentences["toxic"].to_numpy()[firsts] == 1, sentences["repeats"].to_numpy()
+        column, sentence = (part(sentences["columns"]).to_numpy() for part in (pc.list_flatten, pc.list_parent_indices))
+
+        parameters = np.append(np.zeros(len(features)), INITIAL_BIAS)
+        momentum, scale = np.zeros((2, len(parameters)))
+        for step in range(1, STEPS + 1):
+            hazards = np.logaddexp(0, parameters[-1] + np.bincount(sentence, parameters[column], len(document)))
+            totals = np.bincount(document, repeats * hazards).clip(1e-9, 50)
+            blame = np.where(toxic, -1 / np.expm1(totals), 1)[document] * repeats * -np.expm1(-hazards)
+            penalty = np.append(WEIGHT_DECAY * parameters[:-1], parameters[-1] - INITIAL_BIAS)
+            gradient = np.append(np.bincount(column, blame[sentence], len(features)), blame.sum()) + penalty
+            momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
+            parameters -= STEP_SIZE * (1 - step / STEPS) * momentum / (np.sqrt(scale) + 1e-9)
+            parameters[:-1] = parameters[:-1].clip(0)
+        return cls(features, parameters[:-1], parameters[-1])
 
     def table(self) -> np.ndarray:
         """The weight of every possible feature."""
@@ -97,39 +99,3 @@ def sentence_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     return edges, np.searchsorted(edges, bounds)
-
-
-def _telling_features(batches: list[pa.Array], labels: np.ndarray) -> np.ndarray:
-    """Leaving the others out keeps the model from learning its few offensive documents by their rare words."""
-    seen = np.zeros((2, 1 << FEATURE_BITS), np.int32)
-    for texts, first_document in zip(batches, offsets_of([len(texts) for texts in batches])):
-        bags = Bags.of(texts)
-        pairs = np.sort((bags.document[bags.sentence] + first_document) << FEATURE_BITS | bags.features, axis=None)
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        cells = labels[pairs >> FEATURE_BITS].astype(np.int64) << FEATURE_BITS | pairs & (1 << FEATURE_BITS) - 1
-        np.add.at(seen.ravel(), cells, np.int32(1))
-
-    features = np.flatnonzero(seen[1] >= MIN_DOCUMENTS)
-    sizes = np.bincount(labels, minlength=2)[:, None]
-    observed = np.stack([seen[:, features], sizes - seen[:, features]])
-    expected = observed.sum(1, keepdims=True) * sizes / max(len(labels), 1)
-    evidence = 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum((0, 1))
-    return features[(observed[0, 1] > expected[0, 1]) & (evidence >= MIN_EVIDENCE)]
-
-
-def _maximise(
-    column: np.ndarray, sentence: np.ndarray, document: np.ndarray, labels: np.ndarray, columns: int
-) -> np.ndarray:
-    """The weights, none below 0, and last the bias, by Adam on the penalised likelihood of the labels."""
-    parameters = np.append(np.zeros(columns), INITIAL_BIAS)
-    momentum, scale = np.zeros((2, columns + 1))
-    for step in range(1, STEPS + 1):
-        hazards = np.logaddexp(0, parameters[-1] + np.bincount(sentence, parameters[column], len(document)))
-        totals = np.bincount(document, hazards, len(labels)).clip(1e-9, 50)
-        blame = np.where(labels, -1 / np.expm1(totals), 1)[document] * -np.expm1(-hazards)
-        penalty = np.append(WEIGHT_DECAY * parameters[:-1], parameters[-1] - INITIAL_BIAS)
-        gradient = np.append(np.bincount(column, blame[sentence], columns), blame.sum()) + penalty
-        momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
-        parameters -= STEP_SIZE * (1 - step / STEPS) * momentum / (np.sqrt(scale) + 1e-9)
-        parameters[:-1] = parameters[:-1].clip(0)
-    return parameters

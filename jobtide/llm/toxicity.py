@@ -1,6 +1,7 @@
 """Scoring documents for toxicity and locating the sentences to blame, from document labels alone.
 
 The model, in ``jobtide.llm.noisy_or``, is fitted on a bounded sample of the labelled documents.
+The executors choose its features and reduce the sample to them, so no text leaves the cluster.
 Scoring is one scan of all texts, without a shuffle.
 """
 
@@ -11,16 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.arrays import lists, pieces_between, runs, text_bytes
+from jobtide.llm.arrays import lists, offsets_of, pieces_between, runs, text_bytes
 from jobtide.llm.corpus import bounded_sample, read_corpus_table, stored, texts_by_id
 from jobtide.llm.noisy_or import Bags, NoisyOr, sentence_edges
-from jobtide.llm.tasks import BATCH_BYTES, Columns, map_partitions
+from jobtide.llm.tasks import Columns, map_batches, map_partitions
 
 THRESHOLD = 0.7
 SENTENCE_THRESHOLD = 0.5
 MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TRAINING_BYTES = 24 << 20
 
+# A feature is kept if this many toxic documents have it, and by a G-test far more than chance would.
+MIN_DOCUMENTS = 2
+MIN_EVIDENCE = 12.0
+
 SCORES = "doc_id bigint, score double, offending array<struct<sentence: bigint, score: double, text: string>>"
 
 
@@ -30,7 +35,8 @@ def train_toxicity(
     """Fit the model to ``labels(doc_id, toxic)``, on a random sample of each of the two classes.
 
     A class's sample holds at most ``max_documents`` whole texts of together at most ``max_bytes``.
-    Labels other than 0 and 1 are ignored, and of a document's conflicting labels 1 counts.
+    Labels other than 0 and 1 are ignored, and of a document's conflicting labels 1 counts. Without
+    documents of both classes, no word comes to count against a sentence.
     """
     texts = texts_by_id(docs)
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -42,11 +48,9 @@ def train_toxicity(
         first = bounded_sample(sizes.where(F.col("toxic") == label), max_documents).toArrow()
         drawn.append(first.filter(np.cumsum(first["size"].to_numpy()) <= max_bytes))
     chosen = docs.sparkSession.createDataFrame(pa.concat_tables(drawn), sizes.schema)
-    sample = texts.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
-
-    parts = zip(*runs(np.cumsum(sample["size"].to_numpy()) // BATCH_BYTES))
-    batches = [sample["text"].slice(first, size).combine_chunks() for first, size in parts]
-    return NoisyOr.fit(batches, sample["toxic"].to_numpy() == 1)
+    sample = stored(texts.join(F.broadcast(chosen), "doc_id"), "sample")
+    features = _telling_features(sample, *map(len, drawn))
+    return NoisyOr.fit(features, _reduced_sentences(sample, features).toArrow().sort_by("doc_id"))
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, sentence_threshold: float = SENTENCE_THRESHOLD) -> DataFrame:
@@ -83,6 +87,46 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _telling_features(sample: DataFrame, clean_documents: int, toxic_documents: int) -> np.ndarray:
+    """Leaving the others out keeps the model from learning its few toxic documents by their rare words."""
+
+    def count_documents(batch: pa.RecordBatch) -> Columns:
+        bags = Bags.of(batch["text"])
+        pairs = np.sort(bags.features << 32 | bags.document[bags.sentence], axis=None)
+        pairs = pairs[runs(pairs)[0]]
+        firsts, documents = runs(pairs >> 32)
+        return pairs[firsts] >> 32, documents, np.add.reduceat(batch["toxic"].to_numpy()[pairs & 0xFFFFFFFF], firsts)
+
+    counted = map_batches(sample, count_documents, "feature bigint, documents bigint, toxic bigint")
+    totals = counted.groupBy("feature").agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
+    having, toxic, everything = F.col("documents"), F.col("toxic"), clean_documents + toxic_documents
+    cells = [
+        (observed, margin * size / everything)
+        for size, with_it in ((toxic_documents, toxic), (clean_documents, having - toxic))
+        for observed, margin in ((with_it, having), (size - with_it, everything - having))
+    ]
+    evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
+    in_excess = (toxic >= MIN_DOCUMENTS) & (toxic * everything > having * toxic_documents)
+    return np.sort(totals.where(in_excess & (evidence >= MIN_EVIDENCE)).select("feature").toArrow()[0].to_numpy())
+
+
+def _reduced_sentences(sample: DataFrame, features: np.ndarray) -> DataFrame:
+    """One row for each sentence that has any of the features, and one per document for all its others."""
+
+    def reduce(batch: pa.RecordBatch) -> Columns:
+        bags = Bags.of(batch["text"])
+        word, kind = np.nonzero(np.isin(bags.features, features, kind="table").T)
+        firsts, sizes = runs(bags.sentence[word])
+        marked = bags.document[bags.sentence[word[firsts]]]
+        others = np.bincount(bags.document[bags.wordy()], None, len(batch)) - np.bincount(marked, None, len(batch))
+        labelled = batch.select(["doc_id", "toxic"]).take(np.append(marked, np.arange(len(batch))))
+        columns = np.searchsorted(features, bags.features[kind, word])
+        repeats, offsets = np.append(np.ones_like(marked), others), offsets_of(np.pad(sizes, (0, len(batch))))
+        return *labelled.columns, repeats, lists(columns, offsets)
+
+    return map_batches(sample, reduce, "doc_id bigint, toxic int, repeats int, columns array<int>")
+
+
 def _offending(texts: pa.Array, scores: np.ndarray, threshold: float) -> pa.Array:
     edges, offsets = sentence_edges(texts)
     found = np.flatnonzero(scores >= threshold)
