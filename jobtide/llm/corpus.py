@@ -5,6 +5,8 @@ empty one. A row without ``doc_id`` cannot be referred to, and is left out. Rows
 ``doc_id`` are one document, with the greatest of their texts. An empty table gives an empty result.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,18 +37,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """All columns, without null ids, and of the rows that share an id only one with the greatest text.
+def one_row_per_id(rows: DataFrame, key: str = "doc_id", greatest: Sequence[str] = ("text",)) -> DataFrame:
+    """All columns, without null ids, and of the rows that share an id only one with the ``greatest`` values.
 
     Only the ids are read to find out, and only the repeated rows are grouped.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    repeated = named.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    named = rows.where(F.col(key).isNotNull())
+    repeated = named.groupBy(key).count().where(F.col("count") > 1).select(key)
     if not (size := repeated.count()):
         return named
-    chosen = F.max_by(F.struct("*"), F.struct("text")).alias("row")
-    merged = lookup_join(named, repeated, "doc_id", "left_semi", size).groupBy("doc_id").agg(chosen).select("row.*")
-    return merged.unionByName(lookup_join(named, repeated, "doc_id", "left_anti", size)).select(*_quoted(docs))
+    chosen = F.max_by(F.struct("*"), F.struct(*greatest)).alias("row")
+    merged = lookup_join(named, repeated, key, "left_semi", size).groupBy(key).agg(chosen).select("row.*")
+    return merged.unionByName(lookup_join(named, repeated, key, "left_anti", size)).select(*_quoted(rows))
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
