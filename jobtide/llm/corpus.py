@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators.joins import broadcast_if_small, lookup_join
 from jobtide.session import session_defaults
+from jobtide.sources import files
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import table_path
 
@@ -22,13 +23,23 @@ TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+WORTH_SPREADING = range(4 << 20, 128 << 20)
+
 # Shuffles are as large as the corpus here, too large to keep until the next garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of the corpus tables in a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """Scan one of the corpus tables in a data folder.
+
+    A single file of modest size is as a rule one row group, which would keep only one core busy.
+    Documents that come that way are dealt out to all cores.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(TABLES[name]).parquet(path)
+    if name == "documents" and len(table.inputFiles()) == 1 and files.size(spark, path) in WORTH_SPREADING:
+        return table.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return table
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
