@@ -25,8 +25,12 @@ TABLES = {
 
 WORTH_SPREADING = range(4 << 20, 128 << 20)
 
-# Shuffles are as large as the corpus here, too large to keep until the next garbage collection.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_DEFAULTS = {
+    # Shuffles are as large as the corpus here, too large to keep until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is buffered several times, all of them outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,7 +48,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows into shared storage, and let Spark free the shuffles that led to them."""
-    with session_defaults(rows.sparkSession, FREE_SHUFFLES):
+    with session_defaults(rows.sparkSession, STEP_DEFAULTS):
         return materialize(rows, label)
 
 
