@@ -27,6 +27,7 @@ from jobtide.llm.corpus import only_ids, read_corpus_table, stored, texts_by_id,
 from jobtide.llm.odd_sketches import Similarity, estimate_similarity, minhash_samples, odd_bits, odd_sketches
 from jobtide.llm.tasks import Columns, map_batches, map_groups
 from jobtide.operators.components import connected_components
+from jobtide.operators.dedup import keep_first
 from jobtide.operators.joins import hot_keys, lookup_join, salted_join
 
 REPORTED_SIMILARITY = Similarity(threshold=0.85)
@@ -145,7 +146,9 @@ def _undecided(
     """The members that may yet link two components, with ``shared``, a bound on their overlap with any other."""
     labelled = _label(members.select("bucket", "doc_id", "n_shingles"), components)
     divided = _in_divided_buckets(labelled, block_shingles)
-    crowded = stored(divided.where("crowded").select("doc_id", "component_id").distinct(), "crowded")
+    if divided.where("crowded").isEmpty():
+        return divided.withColumn("shared", F.col("n_shingles"))
+    crowded = divided.where("crowded").select("doc_id", "component_id").distinct()
     shared = stored(_shared_shingles(profiles.join(crowded, "doc_id"), similarity), "shared")
     # The bound knows only the members of crowded buckets, so it holds only there.
     bound = F.when(F.col("crowded"), F.col("shared")).otherwise(F.col("n_shingles"))
@@ -155,21 +158,26 @@ def _undecided(
 
 
 def _in_divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
-    """The members of the buckets that span several components, with what dealing them out needs to know."""
+    """The members of the buckets that span several components, with what dealing them out needs to know.
+
+    Similar texts meet in many bands. Of the buckets that have the very same members, one is enough.
+    """
     parts = members.groupBy("bucket", "component_id").agg(
         F.count("*").alias("members"),
         F.sum(F.least(F.col("n_shingles") + MEMBER_SHINGLES, F.lit(block_shingles))).alias("load"),
         F.min("n_shingles").alias("smallest"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("roster"),
     )
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component_id", "load").alias("largest"),
         F.min("smallest").alias("smallest"),
+        F.bit_xor("roster").alias("roster"),
         (F.sum("members") > CROWDED_MEMBERS).alias("crowded"),
         F.ceil(F.sum("load") / block_shingles).alias("blocks"),
         F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("outsider_blocks"),
     )
-    divided = stored(buckets.where(F.col("outsider_blocks") > 0), "buckets")
-    return stored(lookup_join(members, divided, "bucket"), "members")
+    divided = keep_first(buckets.where(F.col("outsider_blocks") > 0), ["roster", "largest"], ["bucket"])
+    return stored(lookup_join(members, stored(divided.drop("roster"), "buckets"), "bucket"), "members")
 
 
 def _shared_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
