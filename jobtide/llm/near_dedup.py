@@ -10,11 +10,11 @@ three passes, none of which makes a row for every pair:
    its largest component, meets every block. So no candidate is ever passed over.
 
 Before the last two passes, crowded buckets lose the members that cannot reach the threshold with
-any other component, because too few of their shingles occur there. That rules out, in linear time,
+anyone, because too many of their shingles are theirs alone. That rules out, in linear time,
 the many documents that merely share a template or a common passage.
 """
 
-from functools import cache, partial
+from functools import lru_cache, partial
 from hashlib import sha256
 
 import numpy as np
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm.arrays import lists, owners, runs
+from jobtide.llm.arrays import lists, offsets_of, owners, runs
 from jobtide.llm.corpus import only_ids, read_corpus_table, stored, texts_by_id, without_ids
 from jobtide.llm.odd_sketches import Similarity, estimate_similarity, minhash_samples, odd_bits, odd_sketches
 from jobtide.llm.tasks import Columns, map_batches, map_groups
@@ -36,6 +36,8 @@ BLOCK_SHINGLES = 200_000
 # What a member costs a block besides its shingles, which bounds the members of a block as well.
 MEMBER_SHINGLES = 50
 CROWDED_MEMBERS = 32
+SHINGLES_PER_SHARD = 1_000_000
+REMEMBERED_SETS = 256
 
 SIGNATURES = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>, buckets array<bigint>"
 LINKS = "a bigint, b bigint"
@@ -143,18 +145,18 @@ def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _undecided(
     members: DataFrame, components: DataFrame, profiles: DataFrame, similarity: Similarity, block_shingles: int
 ) -> DataFrame:
-    """The members that may yet link two components, with ``shared``, a bound on their overlap with any other."""
+    """The members that may yet link two components."""
     labelled = _label(members.select("bucket", "doc_id", "n_shingles"), components)
     divided = _in_divided_buckets(labelled, block_shingles)
-    if divided.where("crowded").isEmpty():
-        return divided.withColumn("shared", F.col("n_shingles"))
-    crowded = divided.where("crowded").select("doc_id", "component_id").distinct()
-    shared = stored(_shared_shingles(profiles.join(crowded, "doc_id"), similarity), "shared")
+    crowd = divided.where("crowded").select("doc_id", "n_shingles").distinct()
+    if not (shingles := crowd.agg(F.sum("n_shingles")).first()[0]):
+        return divided
+    private = _private_shingles(only_ids(profiles, crowd), similarity, shingles // SHINGLES_PER_SHARD + 1)
+    shared = F.col("n_shingles") - F.zeroifnull("private")
     # The bound knows only the members of crowded buckets, so it holds only there.
-    bound = F.when(F.col("crowded"), F.col("shared")).otherwise(F.col("n_shingles"))
-    bounded = divided.join(shared, "doc_id", "left").withColumn("shared", bound)
-    hopeful = bounded.where(similarity.reached(F.col("shared"), F.col("n_shingles"), F.greatest("shared", "smallest")))
-    return _in_divided_buckets(hopeful.select(*labelled.columns, "shared"), block_shingles)
+    hopeful = ~F.col("crowded") | similarity.reached(shared, F.col("n_shingles"), F.greatest(shared, "smallest"))
+    left = lookup_join(divided, stored(private, "private"), "doc_id", "left").where(hopeful)
+    return _in_divided_buckets(left.select(*labelled.columns), block_shingles)
 
 
 def _in_divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -180,18 +182,29 @@ def _in_divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
     return stored(lookup_join(members, stored(divided.drop("roster"), "buckets"), "bucket"), "members")
 
 
-def _shared_shingles(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(doc_id, shared)``: how many of a document's shingles occur in another component among these."""
+def _private_shingles(docs: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
+    """``(doc_id, private)``: how many of a document's shingles no other of these has.
 
-    def explode(batch: pa.RecordBatch) -> Columns:
+    A batch sends each of its shingles once, packed by shard, so a frequent one costs no more than any other.
+    """
+
+    def deal(batch: pa.RecordBatch) -> Columns:
         hashes, offsets = similarity.hashed_shingles(batch["text"])
-        return *batch.select(["doc_id", "component_id"]).take(owners(offsets)).columns, hashes.view(np.int64)
+        distinct, first_use, uses = np.unique(hashes, return_index=True, return_counts=True)
+        shard, holders = (distinct >> 32) * shards >> 32, batch["doc_id"].take(owners(offsets)[first_use])
+        firsts, sizes = runs(shard)
+        parts = distinct.view(np.int64), holders, uses == 1
+        return shard[firsts], *(lists(part, offsets_of(sizes)) for part in parts)
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        hashes, holders, alone = (column.flatten().to_numpy(False) for column in batch.columns[1:])
+        _, first, senders = np.unique(hashes, return_index=True, return_counts=True)
+        return np.unique(holders[first[(senders == 1) & alone[first]]], return_counts=True)
 
-    texts = docs.select("doc_id", "component_id", "text")
-    uses = stored(map_batches(texts, explode, "doc_id bigint, component bigint, shingle bigint"), "shingles")
-    spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("spread")).where("spread")
-    marked = lookup_join(uses, stored(spread, "spread-shingles"), "shingle", "left")
-    return marked.groupBy("doc_id").agg(F.count("spread").alias("shared"))
+    packed = "shard bigint, hashes array<bigint>, holders array<bigint>, alone array<boolean>"
+    dealt = map_batches(docs.select("doc_id", "text"), deal, packed)
+    counted = map_groups(dealt, ["shard"], count, "doc_id bigint, private bigint", None, numbered_groups=shards)
+    return counted.groupBy("doc_id").agg(F.sum("private").alias("private"))
 
 
 def _within_blocks(members: DataFrame) -> DataFrame:
@@ -214,7 +227,7 @@ def _own_block(blocks: str) -> Column:
 
 def _seat(members: DataFrame, seeking: Column, *blocks: Column) -> DataFrame:
     tile = F.xxhash64("bucket", *blocks).alias("tile")
-    return members.select(tile, seeking.alias("seeking"), "doc_id", "component_id", "n_shingles", "shared")
+    return members.select(tile, seeking.alias("seeking"), "doc_id", "component_id", "n_shingles")
 
 
 def _link_tiles(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -223,11 +236,21 @@ def _link_tiles(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     return [a for a, _ in links], [b for _, b in links]
 
 
+def _shared_with_others(texts: pa.Array, component: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """How many of each text's shingles occur in another component, which bounds its overlap with any partner."""
+    hashes, offsets = similarity.hashed_shingles(texts)
+    order = np.argsort(hashes)
+    rows, (firsts, uses) = owners(offsets)[order], runs(hashes[order])
+    spread = np.minimum.reduceat(component[rows], firsts) < np.maximum.reduceat(component[rows], firsts)
+    return np.bincount(rows[np.repeat(spread, uses)], minlength=len(texts))
+
+
 def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> list[tuple[int, int]]:
     """Just enough links between components to join each seeker with all similar texts of its tile."""
     sketches = tile["sketch"].flatten().to_numpy().reshape(len(tile), -1)
-    sizes, shared, component = (tile[name].to_numpy().copy() for name in ("n_shingles", "shared", "component_id"))
-    full_set = cache(lambda row: similarity.shingles(tile["text"][row].as_buffer().to_pybytes()))
+    sizes, component = (tile[name].to_numpy().copy() for name in ("n_shingles", "component_id"))
+    shared = _shared_with_others(tile["text"], component, similarity) if len(tile) > CROWDED_MEMBERS else sizes
+    full_set = lru_cache(REMEMBERED_SETS)(lambda row: similarity.shingles(tile["text"][row].as_buffer().to_pybytes()))
     links = []
     for seeker in np.flatnonzero(tile["seeking"].to_numpy(False)).tolist():
         possible = similarity.reached(np.minimum(shared, shared[seeker]), sizes, sizes[seeker])
