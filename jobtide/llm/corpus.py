@@ -23,6 +23,7 @@ TABLES = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+NARROW_ROWS_PER_TASK = 50_000
 WORTH_SPREADING = range(4 << 20, 128 << 20)
 
 STEP_DEFAULTS = {
@@ -46,8 +47,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows into shared storage, and let Spark free the shuffles that led to them."""
+def stored(rows: DataFrame, label: str, size: int | None = None) -> DataFrame:
+    """Compute rows into shared storage, and let Spark free the shuffles that led to them.
+
+    A narrow table that is made from at most ``size`` rows gets only as many files as that calls for.
+    """
+    if size is not None:
+        rows = rows.coalesce(size // NARROW_ROWS_PER_TASK + 1)
     with session_defaults(rows.sparkSession, STEP_DEFAULTS):
         return materialize(rows, label)
 

@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.llm.corpus import only_ids, read_corpus_table, stored, texts_by_id
@@ -70,7 +70,8 @@ class Snapshot:
 
     def find(self, texts: DataFrame, incoming: DataFrame) -> DataFrame:
         """``(doc_id, keep_id)`` for those of the ``incoming`` documents whose text the snapshot has."""
-        claims = stored(self.positives(incoming).join(self._read("buckets", BUCKETS), "digest"), "claims")
+        matched = self.positives(incoming).join(self._read("buckets", BUCKETS), "digest")
+        claims = stored(matched, "claims", incoming.count())
         held = only_ids(texts_by_id(self.docs), claims.select(F.col("keep_id").alias("doc_id")))
         pairs = only_ids(texts, claims).join(claims, "doc_id").join(held.toDF("keep_id", "kept_text"), "keep_id")
         return pairs.where(F.col("text") == F.col("kept_text")).select("doc_id", "keep_id")
@@ -90,12 +91,14 @@ def screen_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = (), digest_bi
     texts = texts_by_id(batch)
     digest = F.shiftright(F.xxhash64("text"), 64 - digest_bits).alias("digest")
     digests = stored(texts.select("doc_id", digest, F.sha2("text", 256).alias("text_sha256")), "digests")
-    grouped = digests.join(_copies_within(texts, digests, digest), "doc_id", "left")
-    verdicts = stored(grouped.withColumn("keep_id", F.coalesce("keep_id", "doc_id")), "verdicts")
+    size = digests.count()
+    shared = stored(digests.groupBy("digest").count().where(F.col("count") > 1), "shared-digests", size)
+    grouped = digests.join(_copies_within(texts.select("*", digest), shared), "doc_id", "left")
+    verdicts = stored(grouped.withColumn("keep_id", F.coalesce("keep_id", "doc_id")), "verdicts", size)
     kept = F.col("doc_id") == F.col("keep_id")
     if snapshots:
         found = reduce(DataFrame.union, (snapshot.find(texts, verdicts.where(kept)) for snapshot in snapshots))
-        known = stored(found.groupBy("doc_id").agg(F.max("keep_id")).toDF("keep_id", "known_as"), "known")
+        known = stored(found.groupBy("doc_id").agg(F.max("keep_id")).toDF("keep_id", "known_as"), "known", size)
         verdicts = lookup_join(verdicts, known, "keep_id", "left")
         verdicts = verdicts.withColumn("keep_id", F.coalesce("known_as", "keep_id"))
         kept &= F.col("known_as").isNull()
@@ -114,7 +117,8 @@ def exact_copies(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
     first = screen_batch(upper, digest_bits=digest_bits)
     snapshot = Snapshot.write(scratch_folder(docs.sparkSession, "snapshot"), upper, first)
     verdicts = first.union(screen_batch(lower, [snapshot], digest_bits))
-    dropped = stored(verdicts.where(~F.col("kept")).groupBy("keep_id").agg(F.count("*").alias("dropped")), "sizes")
+    copies = verdicts.where(~F.col("kept"))
+    dropped = stored(copies.groupBy("keep_id").agg(F.count("*").alias("dropped")), "sizes", copies.count())
     sized = lookup_join(verdicts, dropped, "keep_id", "left")
     return sized.select("doc_id", "keep_id", (F.zeroifnull("dropped") + 1).alias("group_size"), "kept", "text_sha256")
 
@@ -124,10 +128,9 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies(read_corpus_table(spark, data_dir, "documents"))
 
 
-def _copies_within(texts: DataFrame, digests: DataFrame, digest: Column) -> DataFrame:
-    """``(doc_id, keep_id)`` for the documents that share their digest. Only their texts are grouped."""
-    shared = stored(digests.groupBy("digest").count().where(F.col("count") > 1), "shared-digests")
-    suspects = stored(lookup_join(texts.select("*", digest), shared.drop("count"), "digest", "left_semi"), "suspects")
+def _copies_within(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """``(doc_id, keep_id)`` for the documents with a ``shared`` digest. Only their texts are grouped."""
+    suspects = stored(lookup_join(texts, shared.drop("count"), "digest", "left_semi"), "suspects")
     groups = suspects.groupBy("digest", "text").agg(F.max("doc_id")).toDF("digest", "kept_text", "keep_id")
     pairs = salted_join(suspects, groups, hot_keys(shared, ["digest"], "count"), "doc_id")
     return pairs.where(F.col("text") == F.col("kept_text")).select("doc_id", "keep_id")

@@ -59,7 +59,7 @@ def near_duplicates(
     copies = stored(_with_first(wordy.select("doc_id", "digest"), "digest").where("doc_id <> first"), "copies")
     banded = without_ids(wordy, copies).select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     members = stored(_with_first(banded, "bucket"), "members")
-    candidates = stored(members.select("doc_id").distinct(), "candidates")
+    candidates = stored(members.select("doc_id").distinct(), "candidates", members.count())
     sketches = only_ids(signatures.select("doc_id", "n_shingles", "sketch"), candidates)
     profiles = stored(only_ids(texts, candidates).join(sketches, "doc_id"), "profiles")
 
@@ -96,12 +96,12 @@ def _sign(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key``, each with the lowest id among them as ``first``."""
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return lookup_join(rows, stored(groups.where(F.col("size") > 1).drop("size"), "firsts"), key)
+    return lookup_join(rows, stored(groups.where(F.col("size") > 1).drop("size"), "firsts", rows.count()), key)
 
 
 def _link_to_first(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that are similar to the first of one of their buckets. Only the likely pairs fetch texts."""
-    pairs = stored(members.where("doc_id <> first").select("doc_id", "first").distinct(), "pairs")
+    pairs = stored(members.where("doc_id <> first").select("doc_id", "first").distinct(), "pairs", members.count())
     hot = stored(hot_keys(pairs.groupBy("first").count(), ["first"], "count"), "hubs")
 
     def with_both(rows: DataFrame, column: str) -> DataFrame:
@@ -135,11 +135,13 @@ def _merge(components: DataFrame, merges: DataFrame) -> DataFrame:
         return components
     merged = _components(merges)
     renamed = lookup_join(components, merged.toDF("component_id", "into"), "component_id", "left")
-    return stored(merged.union(renamed.select("doc_id", F.coalesce("into", "component_id"))).distinct(), "components")
+    together = merged.union(renamed.select("doc_id", F.coalesce("into", "component_id")))
+    return stored(together.distinct(), "components", together.count())
 
 
 def _label(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labelled = lookup_join(rows, components, "doc_id", "left")
+    return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def _undecided(
@@ -147,19 +149,20 @@ def _undecided(
 ) -> DataFrame:
     """The members that may yet link two components."""
     labelled = _label(members.select("bucket", "doc_id", "n_shingles"), components)
-    divided = _in_divided_buckets(labelled, block_shingles)
-    crowd = divided.where("crowded").select("doc_id", "n_shingles").distinct()
+    size = members.count()
+    divided = _in_divided_buckets(labelled, size, block_shingles)
+    crowd = stored(divided.where("crowded").select("doc_id", "n_shingles").distinct(), "crowd", size)
     if not (shingles := crowd.agg(F.sum("n_shingles")).first()[0]):
         return divided
     private = _private_shingles(only_ids(profiles, crowd), similarity, shingles // SHINGLES_PER_SHARD + 1)
     shared = F.col("n_shingles") - F.zeroifnull("private")
     # The bound knows only the members of crowded buckets, so it holds only there.
     hopeful = ~F.col("crowded") | similarity.reached(shared, F.col("n_shingles"), F.greatest(shared, "smallest"))
-    left = lookup_join(divided, stored(private, "private"), "doc_id", "left").where(hopeful)
-    return _in_divided_buckets(left.select(*labelled.columns), block_shingles)
+    left = lookup_join(divided, stored(private, "private", size), "doc_id", "left").where(hopeful)
+    return _in_divided_buckets(left.select(*labelled.columns), size, block_shingles)
 
 
-def _in_divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
+def _in_divided_buckets(members: DataFrame, size: int, block_shingles: int) -> DataFrame:
     """The members of the buckets that span several components, with what dealing them out needs to know.
 
     Similar texts meet in many bands. Of the buckets that have the very same members, one is enough.
@@ -179,7 +182,7 @@ def _in_divided_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
         F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("outsider_blocks"),
     )
     divided = keep_first(buckets.where(F.col("outsider_blocks") > 0), ["roster", "largest"], ["bucket"])
-    return stored(lookup_join(members, stored(divided.drop("roster"), "buckets"), "bucket"), "members")
+    return stored(lookup_join(members, stored(divided.drop("roster"), "buckets", size), "bucket"), "members")
 
 
 def _private_shingles(docs: DataFrame, similarity: Similarity, shards: int) -> DataFrame:
