@@ -15,19 +15,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.corpus import stored
-from jobtide.operators.dedup import keep_first
+from jobtide.llm.corpus import one_row_per_id, stored
 from jobtide.operators.joins import lookup_join
 from jobtide.operators.projection import with_computed_once
 from jobtide.operators.running import apply_in_order, with_preceding
 
 # How mail programs end the line that introduces a quote, in English, French, German, Italian and Spanish.
-ATTRIBUTIONS = ("wrote", "writes", "a écrit", "schrieb[^\\n:]{0,100}", "ha scritto", "escribió")
+ATTRIBUTIONS = ("wrote", "writes", "a écrit", "schrieb[^:]{0,100}", "ha scritto", "escribió")
 # Shorter sentences say nothing about their origin, unless they are all of a quote.
-MIN_SENTENCE_CHARS = 16
-
-_MARKS = r"^[ \t>]*+"
-_ATTRIBUTION = rf"(?dm)^.{{0,200}}? (?:{'|'.join(ATTRIBUTIONS)}) ?:[ \t]*+\n(?=\s*+>)"
+MIN_SENTENCE_CHARS = 14
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
@@ -40,55 +36,66 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
     A message that quotes nothing known starts a conversation. A null text is empty, a null role
     stays null, a null time is the earliest, and equal times go by id. Rows without an id are left
-    out, and of rows that share one the earliest counts. Other columns are ignored, no text is cut
+    out, and of rows that share one the latest counts. Other columns are ignored, no text is cut
     short, and an empty table gives an empty result.
     """
-    named = messages.select("message_id", "sent_at", "role", "text").dropna(subset="message_id")
-    tidied = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"), _ATTRIBUTION, "")
-    unique = stored(keep_first(named, ["message_id"], ["sent_at"]).withColumn("text", tidied), "messages")
-    parsed = with_computed_once(unique, "lines", F.transform(F.split("text", "\n"), _parse_line))
-
-    parents = stored(_choose_parents(stored(_hashed_passages(parsed), "passages")), "parents")
+    parsed = stored(_parse(messages.select("message_id", "sent_at", "role", "text")), "messages")
+    unique = one_row_per_id(parsed, "message_id", ["sent_at", "text", "role", "passages"])
+    parents = stored(_choose_parents(unique.select("message_id", "sent_at", F.inline("passages"))), "parents")
     threaded = unique.select("message_id", "sent_at").join(_trace_roots(parents), "message_id", "left")
     threaded = stored(threaded.withColumn("conversation_id", F.coalesce("root", "message_id")), "threads")
     thread, order = ["conversation_id"], ["sent_at", "message_id"]
     turns = apply_in_order(
         threaded, thread, order, lambda rows: with_preceding(rows, thread, order, sums={"turn": F.lit(1)})
     )
-
-    own_lines = F.filter("lines", lambda line: line["level"] == 0)["text"]
-    bodies = parsed.select("message_id", "role", F.btrim(F.array_join(own_lines, "\n"), F.lit(" \t\n")).alias("text"))
     return (
-        bodies.join(turns, "message_id")
+        unique.select("message_id", "role", "text")
+        .join(turns, "message_id")
         .join(parents, "message_id", "left")
         .withColumn("depth", F.zeroifnull("depth"))
         .select("conversation_id", "turn", "message_id", "parent_id", "depth", "quote_level", "role", "text")
     )
 
 
+def _parse(messages: DataFrame) -> DataFrame:
+    """Reduce ``text`` to the author's own lines, and add the hashed ``passages`` of all levels of quotation."""
+    raw_lines = F.split(F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
+    split = with_computed_once(messages, "all_lines", F.transform(raw_lines, _parse_line))
+    lines = with_computed_once(split, "lines", F.filter("all_lines", lambda line, at: ~_introduces_quote(line, at)))
+    own_text = F.array_join(F.filter("lines", lambda line: line["level"] == 0)["raw"], "\n")
+    passages = F.flatten(F.transform(F.transform(F.array_distinct("lines.level"), _sentences), _hashed))
+    own = F.btrim(own_text, F.lit(" \t\n")).alias("text")
+    return lines.select("message_id", "sent_at", "role", own, passages.alias("passages"))
+
+
 def _parse_line(line: Column) -> Column:
     """A line's number of quote marks, and its text behind them."""
-    level = F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
-    text = F.regexp_replace(line, r"^[ \t]*+>[ \t>]*+", "")
-    return F.struct(level.alias("level"), text.alias("text"))
-
-
-def _hashed_passages(parsed: DataFrame) -> DataFrame:
-    """``(message_id, sent_at, level, hash, weight)`` for each level's whole passage and for its sentences."""
-
-    def continued(line: Column) -> Column:
-        is_part = (line["level"] == F.col("level")) & (F.btrim(line["text"], F.lit(" \t")) != "")
-        return F.when(is_part, line["text"]).otherwise("\n")
-
-    levels = parsed.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    passage = F.regexp_replace(F.lower(F.array_join(F.transform("lines", continued), " ")), r"\h{2,}+|[\h&&[^ ]]", " ")
-    sentences = F.array_remove(F.split(F.trim(passage), r" ?\n[ \n]*+|(?<=[.!?]) "), "")
-    split = with_computed_once(levels, "sentences", sentences)
-    telling = F.filter("sentences", lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS)
-    units = split.withColumn("unit", F.explode(F.array_union(telling, F.array(F.array_join("sentences", " ")))))
-    return units.where(F.col("unit") != "").select(
-        "message_id", "sent_at", "level", F.xxhash64("unit").alias("hash"), F.length("unit").alias("weight")
+    level = F.length(F.translate(F.regexp_extract(line, r"^[ \t>]*+", 0), " \t", ""))
+    return F.struct(level.alias("level"), F.ltrim(line, F.lit(" \t>")).alias("text"), line.alias("raw"))
+
+
+def _introduces_quote(line: Column, at: Column) -> Column:
+    quote_follows = F.greatest(*(F.get("all_lines", at + ahead)["level"] for ahead in (0, 1, 2))) > line["level"]
+    return quote_follows & line["text"].rlike(rf" (?:{'|'.join(ATTRIBUTIONS)}) ?:\s*$")
+
+
+def _sentences(level: Column) -> Column:
+    """A level's sentences, in lower case and without spaces. They run on across lines, but not across gaps."""
+    parts = F.transform(
+        "lines", lambda line: F.when((line["level"] == level) & (line["text"] != ""), line["text"]).otherwise("\n")
     )
+    passage = F.lower(F.array_join(parts, " "))
+    for old, new in [("\t", " "), ("\xa0", " "), (". ", ".\n"), ("! ", "!\n"), ("? ", "?\n"), (" ", "")]:
+        passage = F.replace(passage, F.lit(old), F.lit(new))
+    return F.struct(level.alias("level"), F.array_remove(F.split(passage, "\n"), "").alias("sentences"))
+
+
+def _hashed(passage: Column) -> Column:
+    """``(level, hash, weight)`` for a level's whole passage and for each of its longer sentences."""
+    telling = F.filter(passage["sentences"], lambda sentence: F.length(sentence) >= MIN_SENTENCE_CHARS)
+    units = F.array_remove(F.array_append(telling, F.array_join(passage["sentences"], "")), "")
+    hashed = F.transform(units, lambda unit: F.struct(passage["level"], F.xxhash64(unit), F.length(unit)))
+    return hashed.cast("array<struct<level: int, hash: bigint, weight: int>>")
 
 
 def _choose_parents(passages: DataFrame) -> DataFrame:

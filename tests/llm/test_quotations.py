@@ -50,7 +50,7 @@ def test_odd_rows_have_defined_results(spark):
         *[(1, None, None, long)] * 2,
         (2, 5, "user", f"{ANSWER}\n> {long}"),
         (3, 5, "user", f"> {ANSWER}"),
-        (3, 6, "user", "A later row with the same id."),
+        (3, 4, "user", "An earlier row with the same id."),
         (4, 5, "user", None),
         (5, 5, "user", f"{QUESTION}\n> {QUESTION}\n" + ">\n" * 5_000 + ">" * 5_000),
         (None, 1, "user", QUESTION),
