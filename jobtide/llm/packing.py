@@ -5,20 +5,19 @@ of bounded size, so that every group has the corpus's mix of lengths, and each g
 among near-equal sequences by multiway differencing. Only the lengths are shuffled for that.
 """
 
-from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from jobtide.llm.arrays import offsets_of, owners, pieces_between, ranges, runs, split_tokens, text_bytes
+from jobtide.llm.arrays import offsets_of, owners, pieces_between, ranges, runs, text_bytes
 from jobtide.llm.corpus import read_corpus_table, stored, texts_by_id
 from jobtide.llm.differencing import fill_windows
 from jobtide.llm.tasks import Columns, map_batches, map_groups
 from jobtide.llm.tokenizer_files import load_tokenizer, share_tokenizer, tokenizer_file
+from jobtide.llm.word_memo import WordMemo, encode_each
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
@@ -26,8 +25,6 @@ END_ID = 2
 
 ID_BYTES = 4
 PIECES_PER_GROUP = 8_192
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_BYTES = 32
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 PLACES = "doc_id bigint, start bigint, sequence_id bigint, offset bigint"
@@ -47,7 +44,7 @@ def cut_pieces(
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        data, byte_offsets = (_encode_by_word if by_word else _encode_whole)(batch["text"], definition.value)
+        data, byte_offsets = _encode(batch["text"], definition.value, by_word)
         ids = np.insert(data.view("<u4"), byte_offsets[1:] // ID_BYTES, end_id)
         doc_tokens = np.diff(byte_offsets) // ID_BYTES + 1
         counts = -(-doc_tokens // capacity)
@@ -96,33 +93,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_corpus_table(spark, data_dir, "documents"))
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    return [array("I", each.ids).tobytes() for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _encode_whole(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
+def _encode(texts: pa.Array, definition: str, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts' ids, and the offsets of the texts in them."""
-    return text_bytes(pa.array(_encode(load_tokenizer(definition), texts.to_pylist()), pa.binary()))
-
-
-def _encode_by_word(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    words, known = split_tokens(texts), _remembered_words(definition)
-    coded = words.strings().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(False).tolist()
-    encoded = list(map(known.get, distinct))
-    new = [index for index, ids in enumerate(encoded) if ids is None]
-    for index, ids in zip(new, _encode(load_tokenizer(definition), [distinct[index].decode() for index in new])):
-        encoded[index] = ids
-        if len(known) < MAX_REMEMBERED_WORDS and len(distinct[index]) <= MAX_REMEMBERED_BYTES:
-            known[distinct[index]] = ids
-    data, word_offsets = text_bytes(pa.array(encoded, pa.large_binary()).take(coded.indices))
-    return data, word_offsets[words.offsets]
+    if by_word:
+        return _word_memo(definition).encode(texts)
+    return text_bytes(pa.array(encode_each(load_tokenizer(definition), texts.to_pylist()), pa.binary()))
 
 
 @lru_cache(maxsize=1)
-def _remembered_words(_definition: str) -> dict[bytes, bytes]:
-    """The ids of the words that this process has met under a tokenizer."""
-    return {}
+def _word_memo(definition: str) -> WordMemo:
+    return WordMemo(load_tokenizer(definition))
 
 
 def _place(batch: pa.RecordBatch, capacity: int) -> Columns:

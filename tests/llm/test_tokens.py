@@ -3,8 +3,10 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -12,6 +14,7 @@ from jobtide.llm import packing, token_counts
 from jobtide.llm.packing import assemble_sequences, cut_pieces, pack_pieces, packed_pieces
 from jobtide.llm.token_counts import count_tokens, document_token_counts
 from jobtide.llm.tokenizer_files import tokenizer_file
+from jobtide.llm.word_memo import WordMemo
 from tests.llm.texts import by_id, documents
 
 # Made-up noise from what tokenizers treat specially.
@@ -47,6 +50,14 @@ def test_a_tokenizer_that_cuts_by_other_rules_is_refused(spark):
         count_tokens(documents(spark, ["a"]), tokenizer_file(packing.TOKENIZER))
 
 
+def test_remembered_words_stay_right_when_slots_collide_and_the_memo_overflows():
+    memo = WordMemo(Tokenizer.from_file(tokenizer_file(packing.TOKENIZER)), slot_bits=6, max_bytes=150_000)
+    for texts in [[""], *map(noise, (1, 1, 2, 3, 1))]:
+        data, offsets = memo.encode(pa.array(texts))
+        found = [data[first:end].view("<u4").tolist() for first, end in pairwise(offsets)]
+        assert found == encode(packing.TOKENIZER, texts)
+
+
 @pytest.mark.parametrize("name, by_word", [(packing.TOKENIZER, True), (token_counts.TOKENIZER, False)])
 def test_every_document_can_be_read_back_from_the_sequences(spark, name, by_word):
     texts = noise(2)
