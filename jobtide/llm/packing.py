@@ -63,9 +63,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_group: i
     depends on the pieces alone, not on their order: equal lengths go by ``doc_id`` and ``start``.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    group = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pieces.count() // pieces_per_group + 1))
-    lengths = pieces.select(group.alias("group"), "doc_id", "start", "length")
-    places = map_groups(lengths, ["group", "doc_id", "start"], lambda batch: _place(batch, capacity), PLACES, None)
+    groups, order = pieces.count() // pieces_per_group + 1, ["group", "doc_id", "start"]
+    lengths = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups))).select(*order, "length")
+    places = map_groups(lengths, order, lambda batch: _place(batch, capacity), PLACES, None, numbered_groups=groups)
     return pieces.join(places, ["doc_id", "start"])
 
 

@@ -83,14 +83,21 @@ def map_groups(
     schema: str,
     payload: str | None = "text",
     batch_bytes: int = BATCH_BYTES,
+    numbered_groups: int | None = None,
 ) -> DataFrame:
     """Like ``map_batches``, with batches that are sorted by ``order`` and consist of whole groups.
 
     The first column of ``order``, an integer, names the group. Callers bound the size of a group.
-    Small groups come many at a time, which spares them the cost of one call each.
+    Small groups come many at a time, which spares them the cost of one call each. Groups that are
+    numbered from 0 up to ``numbered_groups`` are dealt to the tasks in turn, whatever their bytes.
     """
     key = order[0]
-    grouped = rows.repartition(key).sortWithinPartitions(*order)
+    if numbered_groups is None:
+        dealt = rows.repartition(key)
+    else:
+        tasks = min(numbered_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = rows.repartitionById(tasks, rows[key].cast("int"))
+    grouped = dealt.sortWithinPartitions(*order)
     return map_partitions(
         grouped, lambda batches: map(function, _whole_groups(batches, key)), schema, payload, batch_bytes
     )
