@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobtide.llm.corpus import only_ids, read_corpus_table, stored, texts_by_id
 from jobtide.llm.fuse_filter import FuseFilter
 from jobtide.llm.tasks import ship_package
-from jobtide.operators.joins import hot_keys, lookup_join, salted_join
+from jobtide.operators.joins import broadcast_if_small, hot_keys, lookup_join, salted_join
 from jobtide.sources.scratch import scratch_folder
 
 DIGESTS_PER_SHARD = 50_000
@@ -69,10 +69,14 @@ class Snapshot:
         return met.applyInArrow(_screen, "doc_id bigint, digest bigint")
 
     def find(self, texts: DataFrame, incoming: DataFrame) -> DataFrame:
-        """``(doc_id, keep_id)`` for those of the ``incoming`` documents whose text the snapshot has."""
-        matched = self.positives(incoming).join(self._read("buckets", BUCKETS), "digest")
-        claims = stored(matched, "claims", incoming.count())
-        held = only_ids(texts_by_id(self.docs), claims.select(F.col("keep_id").alias("doc_id")))
+        """``(doc_id, keep_id)`` for those of the ``incoming`` documents whose text the snapshot has.
+
+        A modest batch is sent to the snapshot's scans, so that only the rows it claims are shuffled.
+        """
+        size = incoming.count()
+        matched = self._read("buckets", BUCKETS).join(broadcast_if_small(self.positives(incoming), size), "digest")
+        claims = stored(matched, "claims")
+        held = texts_by_id(only_ids(self.docs.select("doc_id", "text"), claims.select("keep_id").toDF("doc_id")))
         pairs = only_ids(texts, claims).join(claims, "doc_id").join(held.toDF("keep_id", "kept_text"), "keep_id")
         return pairs.where(F.col("text") == F.col("kept_text")).select("doc_id", "keep_id")
 

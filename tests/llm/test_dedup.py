@@ -60,6 +60,15 @@ def test_a_batch_is_screened_against_all_earlier_snapshots(spark, tmp_path):
     assert snapshots[0].positives(verdicts).count() < 30
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_a_snapshot_with_repeated_ids_gives_each_copy_once_by_either_join(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr("jobtide.operators.joins.MAX_BROADCAST_KEYS", max_broadcast)
+    docs = frame(spark, "doc_id bigint, text string, keep_id int", [(1, "a", 7), (1, "b", 7), (2, None, 7)] * 2)
+    snapshot = Snapshot.write(str(tmp_path), docs, screen_batch(docs))
+    verdicts = screen_batch(documents(spark, {10: "a", 11: "b", 12: ""}), [snapshot])
+    assert by_id(verdicts, "keep_id", "kept") == {10: (10, True), 11: (1, False), 12: (2, False)}
+
+
 @pytest.mark.parametrize("width, shard_bytes", [(20, 1_000), (3, 1 << 20)])
 def test_repeated_words_are_those_of_brute_force(spark, width, shard_bytes):
     texts = patchwork(width)
