@@ -10,7 +10,7 @@ There are three layouts. All are read into ``file_id``, ``record_no``, ``staged_
   This suits a backlog of very many small files.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import utc_wall_clock
@@ -63,19 +63,13 @@ def staged_records(lines: DataFrame) -> DataFrame:
 
     A blank line is a record too, which is why Spark's CSV reader will not do. A file without
     records is there as its header, with number 0. ``staged_at`` is the time, in UTC, at which a
-    part was last written. The files are scanned once.
+    part was last written. The files are scanned once, and a large one is shared out split by split.
     """
-    records = materialize(_join_lines(lines), "staged")
-    parts = records.groupBy("file_id", "part").agg(F.max("record_no").alias("records"))
-    # Shorter names first, so that part 10 follows part 9.
-    file, in_order = Window.partitionBy("file_id"), Window.partitionBy("file_id").orderBy(F.length("part"), "part")
-    offsets = parts.select(
-        "part",
-        (F.sum("records").over(in_order) - F.col("records")).alias("earlier"),
-        (F.sum("records").over(file) == 0).alias("bare"),
-    )
-    placed = lookup_join(records, offsets, "part").where(~is_header() | F.col("bare"))
-    numbered = placed.withColumn("record_no", F.col("earlier") + F.col("record_no"))
+    counted = materialize(_count_within_splits(lines), "staged")
+    placed = lookup_join(counted, _split_offsets(counted), "split")
+    in_part = F.col("started_before") + _records_started() - 1
+    kept = placed.where((in_part > 0) | F.col("bare")).withColumn("record_no", F.col("in_earlier_parts") + in_part)
+    numbered = _with_origin(_join_lines(kept))
     blank = (F.col("csv_text") == "").alias("blank_line")
     return split_records(numbered).select(*RECORD_KEY, "staged_at", *RAW_FIELDS, "file_name", "file_time", blank)
 
@@ -97,26 +91,64 @@ def _writers(rows: DataFrame) -> int:
 
 
 def _with_part(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        "value",
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("split"),
-        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("staged_at"),
+    part, start = F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_block_start").alias("start")
+    written = utc_wall_clock(F.col("_metadata.file_modification_time"))
+    return lines.select("value", F.struct(part, start).alias("split"), written.alias("staged_at"))
+
+
+def _count_within_splits(lines: DataFrame) -> DataFrame:
+    """Count each split's ``lines`` so far, and the ``even_lines``, which follow an even number of its quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    # One task reads a split from start to end, so this number rises with the lines, on a retry too.
+    marked = lines.withColumns({"line": F.monotonically_increasing_id(), "unpaired": quotes % 2})
+    so_far = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    sided = marked.withColumn("even", (F.sum("unpaired").over(so_far) - F.col("unpaired")) % 2 == 0)
+    counts = {"lines": F.count("*").over(so_far), "even_lines": F.count_if("even").over(so_far)}
+    return sided.withColumns(counts).drop("line")
+
+
+def _records_started() -> Column:
+    """The even lines start records, unless their split begins inside quotes: then the others do."""
+    return F.when(F.col("in_quotes"), F.col("lines") - F.col("even_lines")).otherwise(F.col("even_lines"))
+
+
+def _split_offsets(counted: DataFrame) -> DataFrame:
+    """What each split must know of the others: whether it begins in quotes, and how many records precede it."""
+    totals = F.sum("unpaired").alias("unpaired"), F.count("*").alias("lines"), F.count_if("even").alias("even_lines")
+    splits = counted.groupBy("split").agg(*totals).withColumn("file_id", _file_id("split.part"))
+    file, part = Window.partitionBy("file_id"), Window.partitionBy("file_id", "split.part").orderBy("split.start")
+    # Shorter names first, so that part 10 follows part 9.
+    file_so_far = file.orderBy(F.length("split.part"), "split")
+    sided = splits.withColumn("in_quotes", (F.sum("unpaired").over(part) - F.col("unpaired")) % 2 == 1)
+    started = _records_started()
+    records = started - (F.col("split.start") == 0).cast("int")
+    return sided.select(
+        "split",
+        "in_quotes",
+        (F.sum(started).over(part) - started).alias("started_before"),
+        (F.sum(records).over(file_so_far) - F.sum(records).over(part)).alias("in_earlier_parts"),
+        (F.sum(records).over(file) == 0).alias("bare"),
     )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Each part's records, numbered from its header. A line goes on with the record before it if a quote is open."""
-    # One task reads a split from start to end, so this number rises with the lines, on a retry too.
-    counted = lines.withColumn("line", F.monotonically_increasing_id())
-    so_far = Window.partitionBy("part").orderBy("split", "line").rowsBetween(Window.unboundedPreceding, 0)
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    starting = counted.withColumn("starts", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
-    numbered = starting.withColumn("record_no", F.count_if("starts").over(so_far) - 1)
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"], "\n")
-    records = numbered.groupBy("part", "record_no", "staged_at").agg(F.rtrim(joined, F.lit("\r")).alias("csv_text"))
-
-    number = F.regexp_extract("part", _NUMBER_IN_PATH, 1).try_cast("bigint")
-    loose = number.isNull()
-    origin = F.when(loose, F.col("staged_at")), F.when(loose, F.col("part")), F.coalesce(number, F.xxhash64("part"))
+    """One row per record. Only the lines of the few records that span several are shuffled."""
+    record = ["split.part", "record_no", "staged_at"]
+    whole = (F.col("even") != F.col("in_quotes")) & (F.col("unpaired") == 0)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split.start", "lines", "value")))["value"], "\n")
+    records = lines.where(whole).select(*record, "value").union(lines.where(~whole).groupBy(*record).agg(joined))
+    return records.withColumn("csv_text", F.rtrim("value", F.lit("\r")))
+
+
+def _with_origin(records: DataFrame) -> DataFrame:
+    loose = _file_number("part").isNull()
+    origin = F.when(loose, F.col("staged_at")), F.when(loose, F.col("part")), _file_id("part")
     return records.withColumns(dict(zip(FILE_ORDER, origin)))
+
+
+def _file_number(path: str) -> Column:
+    return F.regexp_extract(path, _NUMBER_IN_PATH, 1).try_cast("bigint")
+
+
+def _file_id(path: str) -> Column:
+    return F.coalesce(_file_number(path), F.xxhash64(path))

@@ -1,3 +1,4 @@
+import csv
 import os
 import random
 import shutil
@@ -10,7 +11,7 @@ from jobtide.operators.key_sets import KeySet
 from jobtide.plans.exports import export_in_place
 from jobtide.schemas import FILE_ORDER, RAW_FIELDS
 from jobtide.session import session_defaults
-from jobtide.sources import csv_files, files
+from jobtide.sources import csv_files, files, staging
 from jobtide.sources import store as store_module
 from jobtide.sources.landing import read_landed_pages, write_landed_pages
 from jobtide.sources.scratch import scratch_folder
@@ -139,6 +140,25 @@ def test_a_file_is_scanned_once_in_splits_and_keeps_its_blank_lines(spark, tmp_p
     assert tuples(records, "file_id", "record_no", "title", "blank_line") == [*expected, (2, 0, "title", False)]
 
 
+def test_a_large_part_is_shared_out_although_quoted_lines_span_whole_splits(spark, tmp_path, monkeypatch):
+    steps, store = [], staging.materialize
+    monkeypatch.setattr(staging, "materialize", lambda rows, label: steps.append(store(rows, label)) or steps[-1])
+    # Made-up titles, some with more lines than a split holds, that look like records when read out of context.
+    titles = [f"title {n}" + '\n7,"x",\n' * (n % 5 == 0) * n for n in range(1, 61)]
+    (tmp_path / "file_id=3").mkdir()
+    for name, numbers in {"part-9.csv": range(1, 56), "part-10.csv": range(56, 61)}.items():
+        with open(tmp_path / "file_id=3" / name, "w", newline="") as part:
+            csv.writer(part).writerows([["a header\nof two lines"], *([n, titles[n - 1]] for n in numbers)])
+
+    as_if_huge = {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_defaults(spark, as_if_huge):
+        records = read_staging(spark, str(tmp_path))
+
+    assert tuples(records, "record_no", "id", "title") == [(n, str(n), title) for n, title in enumerate(titles, 1)]
+    lines_per_task = [row["count"] for row in steps[0].groupBy("_metadata.file_name").count().collect()]
+    assert max(lines_per_task) < 0.7 * sum(lines_per_task)
+
+
 @pytest.mark.parametrize("read", [read_staging, read_bundles, read_landed_pages])
 def test_a_missing_input_is_an_error(spark, tmp_path, read):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
