@@ -32,17 +32,22 @@ def classify_titles(postings: DataFrame, labels: DataFrame) -> DataFrame:
         .join(labels.select("ad_id", "role_family"), "ad_id", "left")
         .withColumn("split", split)
     )
-    evidence = _learn(titles.where(F.col("split") == "train").groupBy("title", "role_family").count())
-    distinct = postings.groupBy(folded("title").alias("title")).count()
-    common = hot_keys(distinct, ["title"], "count")
-    predicted = salted_join(titles, _predict(distinct, evidence), common, "ad_id", "left")
+    taught = F.when(F.col("split") == "train", F.col("role_family")).alias("role_family")
+    uses = materialize(titles.groupBy("title", taught).count(), "titles")
+    distinct = uses.groupBy("title").agg(F.sum("count").alias("count"))
+    predictions = _predict(distinct, _count_terms(uses.dropna(subset="role_family")))
+    predicted = salted_join(titles, predictions, hot_keys(distinct, ["title"], "count"), "ad_id", "left")
     return predicted.select("ad_id", "split", "predicted_family", "confidence")
 
 
-def _learn(examples: DataFrame) -> DataFrame:
-    """``(term, role_family, weight)``: what a term adds to the log odds of a family."""
+def _count_terms(examples: DataFrame) -> DataFrame:
+    """``(term, role_family, count)``: how many training postings of a family have a term."""
+    return materialize(_with_terms(examples).groupBy("term", "role_family").agg(F.sum("count").alias("count")), "terms")
+
+
+def _evidence(counts: DataFrame) -> DataFrame:
+    """``(term, role_family, weight)`` for each count: what the term adds to the log odds of the family."""
     count, is_prior = F.col("count"), F.col("term") == _ANY_TITLE
-    counts = materialize(_with_terms(examples).groupBy("term", "role_family").agg(F.sum(count).alias("count")), "terms")
     families = counts.where(is_prior).select("role_family", count.alias("in_family"))
     terms = counts.groupBy("term").agg(F.sum(count).alias("with_term"))
     labelled = families.agg(F.sum("in_family")).scalar()
@@ -52,8 +57,8 @@ def _learn(examples: DataFrame) -> DataFrame:
     return rates.select("term", "role_family", weight.alias("weight"))
 
 
-def _predict(titles: DataFrame, evidence: DataFrame) -> DataFrame:
-    matches = lookup_join(_with_terms(titles.select("title")), evidence, "term")
+def _predict(titles: DataFrame, counts: DataFrame) -> DataFrame:
+    matches = lookup_join(_with_terms(titles.select("title")), _evidence(counts), "term", size=counts.count())
     scores = matches.groupBy("title", "role_family").agg(F.sum("weight").alias("score"))
     best_first = F.sort_array(F.collect_list(F.struct("score", "role_family")), asc=False)
     ranked, best = scores.groupBy("title").agg(best_first.alias("all")), F.col("all")[0]
