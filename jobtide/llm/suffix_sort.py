@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from jobtide.llm.arrays import octets, stable_order
+from jobtide.llm.arrays import stable_order
 
 PERIOD = 32
 # Every residue modulo the period is a difference of two of these.
@@ -18,15 +18,18 @@ COVER = (0, 1, 2, 3, 7, 11, 19)
 BUCKET_SUFFIXES = 1 << 15
 
 _IN_COVER = np.isin(np.add.outer(np.arange(PERIOD), np.arange(PERIOD)) % PERIOD, COVER)
-_SHIFTS = np.argmax(_IN_COVER[:, None] & _IN_COVER, axis=2).ravel()
-_PLACES = np.searchsorted(COVER, np.arange(PERIOD))
+_SHIFTS = np.argmax(_IN_COVER[:, None] & _IN_COVER, axis=2)
+_PLACES = np.searchsorted([*COVER, *np.add(COVER, PERIOD)], np.arange(2 * PERIOD))
+# For each pair of residues, where their shift takes the first and the second, in samples from their period's start.
+_FIRST_SHIFTED = _PLACES[np.arange(PERIOD)[:, None] + _SHIFTS].ravel()
+_SECOND_SHIFTED = _PLACES[np.arange(PERIOD) + _SHIFTS].ravel()
 
 
 class SuffixSorter:
     """Holds a text and the ranks of its sample. The suffix array itself only ever exists a bucket at a time."""
 
     def __init__(self, data: np.ndarray):
-        self._octets = octets(data, ">", PERIOD + 8)
+        self._padded = np.concatenate([data, np.zeros(PERIOD + 8, np.uint8)])
         self._random = np.random.default_rng(0)
         self._ranks = self._rank_sample(len(data))
 
@@ -42,20 +45,28 @@ class SuffixSorter:
 
     def agree(self, order: np.ndarray, length: int) -> np.ndarray:
         """Whether each suffix but the first starts with the same ``length`` bytes, at least 8, as the one before."""
-        same = np.ones(len(order) - 1, bool)
+        prefixes, same = self._prefixes(order, length), np.ones(len(order) - 1, bool)
         for skipped in (*range(0, length - 8, 8), length - 8):
-            keys = self._eight_bytes(order + skipped)
+            keys = np.ndarray(len(order), np.uint64, prefixes, skipped, prefixes.strides)
             same &= keys[1:] == keys[:-1]
         return same
 
+    def _prefixes(self, positions: np.ndarray, length: int) -> np.ndarray:
+        """At least ``length`` bytes from each position, in whole words. One fetch costs far less than one per word."""
+        size = -(-length // 8) * 8
+        return np.ndarray(len(self._padded) - size + 1, f"V{size}", self._padded, strides=(1,))[positions]
+
     def _eight_bytes(self, positions: np.ndarray) -> np.ndarray:
-        return self._octets[positions].astype(np.uint64)
+        return self._prefixes(positions, 8).view(">u8").astype(np.uint64)
 
     def _sort_by_period(self, order: np.ndarray) -> np.ndarray:
         """Sort in place by the first ``PERIOD`` bytes, and mark the head of each run of ties."""
-        heads = np.arange(len(order)) == 0
-        for skipped in range(0, PERIOD, 8):
-            _sort_runs(order, heads, self._eight_bytes(order + skipped))
+        words = self._prefixes(order, PERIOD).view(">u8").reshape(-1, PERIOD // 8)
+        rows = np.arange(len(order))
+        heads = rows == 0
+        for keys in words.T:
+            _sort_runs(rows, heads, keys.astype(np.uint64).take(rows))
+        order[:] = order.take(rows)
         return heads
 
     def _rank_sample(self, size: int) -> np.ndarray:
@@ -80,8 +91,9 @@ class SuffixSorter:
             places, firsts = places[tied], np.flatnonzero(heads[tied])
             suffixes, sizes = order[places], np.diff(firsts, append=len(tied))
             pivots = np.repeat(suffixes[firsts + self._random.integers(sizes)], sizes)
-            shifts = _SHIFTS.take((suffixes & PERIOD - 1) * PERIOD + (pivots & PERIOD - 1))
-            own, pivot = (self._ranks.take(_sample_index(start + shifts)) for start in (suffixes, pivots))
+            residues = (suffixes & PERIOD - 1) * PERIOD + (pivots & PERIOD - 1)
+            own = self._ranks.take(suffixes // PERIOD * len(COVER) + _FIRST_SHIFTED.take(residues))
+            pivot = self._ranks.take(pivots // PERIOD * len(COVER) + _SECOND_SHIFTED.take(residues))
             sides = np.repeat(3 * firsts + 1, sizes) + np.sign(own - pivot)
             moved = stable_order(sides)
             order[places], heads = suffixes[moved], np.diff(sides[moved], prepend=-1) != 0
