@@ -4,25 +4,62 @@ Spark's defaults would trim values, escape quotes with a backslash and split rec
 breaks. With the options here any text is read back as written, except that '' becomes null.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+import uuid
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from pathlib import Path
+
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
+
+from jobtide.sources import files
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
+_RECORD_FORMAT = {
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+# What Spark calls a null in the name of a folder.
+_NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of UTF-8 CSV part files, each with a header. Finish it with ``save(folder)``."""
     return rows.write.format("csv").options(
-        header=True,
-        encoding="UTF-8",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=MAX_RECORDS_PER_FILE,
+        header=True, encoding="UTF-8", maxRecordsPerFile=MAX_RECORDS_PER_FILE, **_RECORD_FORMAT
     )
 
 
+def write_csv_folders(rows: DataFrame, key: str, path: str) -> None:
+    """Make ``path``, with a folder ``key=N`` of parts for each value of an integer column.
+
+    Each partition must be sorted by ``key`` first, and hold the same rows if it is computed again.
+
+    On a local or mounted disk, Hadoop without its native library starts a ``chmod`` process for
+    every folder, file and checksum, which costs far more than a small file's records. So there the
+    tasks store the lines themselves, in a draft that is published by a single move.
+    """
+    spark = rows.sparkSession
+    if files.local_path(spark, path) is None:
+        csv_writer(rows).partitionBy(key).save(path)
+        return
+    fields = [name for name in rows.columns if name != key]
+    folder = F.concat(F.lit(f"{key}="), F.coalesce(F.col(key).cast("string"), F.lit(_NULL_KEY)))
+    lines = rows.select(folder.alias("folder"), F.to_csv(F.struct(*fields), _RECORD_FORMAT).alias("line"))
+    with files.draft_folder(spark, files.qualified(spark, path).rpartition("/")[0]) as draft:
+        written = f"{draft}/folders"
+        files.make_folder(spark, written)
+        _store_lines(lines, ",".join(fields), files.local_path(spark, written), MAX_RECORDS_PER_FILE)
+        files.write_text(spark, f"{written}/_SUCCESS", "")
+        files.move(spark, written, path)
+
+
 def csv_reader(spark: SparkSession, schema: str, header: bool = True) -> DataFrameReader:
     """A reader that binds fields by position. Short records are padded with nulls, extra fields ignored.
 
@@ -33,3 +70,24 @@ def csv_reader(spark: SparkSession, schema: str, header: bool = True) -> DataFra
         .schema(schema)
         .options(header=header, multiLine=True, escape='"', charToEscapeQuoteEscaping='"')
     )
+
+
+def _store_lines(lines: DataFrame, header: str, root: str, lines_per_part: int) -> None:
+    """A part is hidden until it is whole, and every attempt gives it the same name, so a retry adds no copy."""
+
+    # Nested, so that it is sent by value and the executors need not have this package.
+    def store(partition: Iterator[Row]) -> None:
+        task = TaskContext.get().partitionId()
+        for name, rows in groupby(partition, itemgetter(0)):
+            folder = Path(root, name)
+            # Without parents: an executor that does not see the root must fail, not fill a disk of its own.
+            folder.mkdir(exist_ok=True)
+            remaining = (f"{line}\n" for _, line in rows)
+            for number, first in enumerate(remaining):
+                hidden = folder / f".{uuid.uuid4().hex}"
+                with hidden.open("x", encoding="utf-8", newline="") as part:
+                    part.write(f"{header}\n{first}")
+                    part.writelines(islice(remaining, lines_per_part - 1))
+                hidden.replace(folder / f"part-{task:05d}-{number:05d}.csv")
+
+    lines.foreachPartition(store)

@@ -18,6 +18,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path on a local or mounted disk; None for any other."""
+    file_system, location = _resolve(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if the folder does not exist."""
     file_system, location = _resolve(spark, folder)

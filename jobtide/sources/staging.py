@@ -10,6 +10,9 @@ There are three layouts. All are read into ``file_id``, ``record_no``, ``staged_
   This suits a backlog of very many small files.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +21,14 @@ from jobtide.operators.joins import lookup_join
 from jobtide.operators.validation import is_header, split_records
 from jobtide.schemas import FILE_ORDER, HIT_KEY, RAW_FIELDS, RAW_RECORD, RECORD_KEY
 from jobtide.session import session_defaults
-from jobtide.sources.csv_files import csv_reader, csv_writer
+from jobtide.sources.csv_files import csv_reader, write_csv_folders
 from jobtide.sources.landing import ANY_FILE_AGE
 from jobtide.sources.scratch import materialize
 
 _NUMBER_IN_PATH = r"/(?:run|file)_id=(-?[0-9]+)(?:/[^/]+|\.csv)$"
 _LINES = {"recursiveFileLookup": True, "lineSep": "\n"}
+# The offsets of a split that begins a file with records, as the only split of a small file does.
+_NO_OFFSETS = {"in_quotes": False, "started_before": 0, "in_earlier_parts": 0, "bare": False}
 
 
 def write_staging(hits: DataFrame, path: str) -> None:
@@ -33,7 +38,7 @@ def write_staging(hits: DataFrame, path: str) -> None:
     whose names sort in that order.
     """
     in_order = hits.repartitionByRange(_writers(hits), *HIT_KEY).sortWithinPartitions(*HIT_KEY)
-    csv_writer(in_order.select("run_id", *RAW_FIELDS)).partitionBy("run_id").save(path)
+    write_csv_folders(in_order.select("run_id", *RAW_FIELDS), "run_id", path)
 
 
 def write_plain_files(records: DataFrame, path: str) -> None:
@@ -46,11 +51,13 @@ def write_plain_files(records: DataFrame, path: str) -> None:
 
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """The records of numbered and loose files; see ``staged_records``. A missing path is an error."""
-    # Spark would otherwise start a task for every folder, just to list it.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with session_defaults(spark, listing):
-        lines = spark.read.options(**_LINES).text(path)
-    return staged_records(_with_part(lines))
+    # Spark would otherwise start a task for every folder, just to list it, and another for every few small files.
+    many_files = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    with session_defaults(spark, many_files):
+        return staged_records(_with_part(spark.read.options(**_LINES).text(path)))
 
 
 def stream_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +73,8 @@ def staged_records(lines: DataFrame) -> DataFrame:
     part was last written. The files are scanned once, and a large one is shared out split by split.
     """
     counted = materialize(_count_within_splits(lines), "staged")
-    placed = lookup_join(counted, _split_offsets(counted), "split")
+    offsets = materialize(_split_offsets(counted), "offsets")
+    placed = lookup_join(counted, offsets, "split", "left").fillna(_NO_OFFSETS)
     in_part = F.col("started_before") + _records_started() - 1
     kept = placed.where((in_part > 0) | F.col("bare")).withColumn("record_no", F.col("in_earlier_parts") + in_part)
     numbered = _with_origin(_join_lines(kept))
@@ -113,7 +121,10 @@ def _records_started() -> Column:
 
 
 def _split_offsets(counted: DataFrame) -> DataFrame:
-    """What each split must know of the others: whether it begins in quotes, and how many records precede it."""
+    """What each split must know of the others: whether it begins in quotes, and how many records precede it.
+
+    Splits with ``_NO_OFFSETS`` are left out, so the result does not grow with the number of small files.
+    """
     totals = F.sum("unpaired").alias("unpaired"), F.count("*").alias("lines"), F.count_if("even").alias("even_lines")
     splits = counted.groupBy("split").agg(*totals).withColumn("file_id", _file_id("split.part"))
     file, part = Window.partitionBy("file_id"), Window.partitionBy("file_id", "split.part").orderBy("split.start")
@@ -122,13 +133,14 @@ def _split_offsets(counted: DataFrame) -> DataFrame:
     sided = splits.withColumn("in_quotes", (F.sum("unpaired").over(part) - F.col("unpaired")) % 2 == 1)
     started = _records_started()
     records = started - (F.col("split.start") == 0).cast("int")
-    return sided.select(
+    offsets = sided.select(
         "split",
         "in_quotes",
         (F.sum(started).over(part) - started).alias("started_before"),
         (F.sum(records).over(file_so_far) - F.sum(records).over(part)).alias("in_earlier_parts"),
         (F.sum(records).over(file) == 0).alias("bare"),
     )
+    return offsets.where(reduce(or_, (F.col(name) != value for name, value in _NO_OFFSETS.items())))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
